@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally import schemas
-from chaintally.config import DEFAULT, GENESIS_TIME, HOUR
+from chaintally.config import COHORT_DAILY_FIRST, DEFAULT, GENESIS_TIME
 from chaintally.functions import columns as C
 from chaintally.operators import activity as A
+from chaintally.operators import cohorts as CO
 from chaintally.operators import distribution as D
 from chaintally.operators import economics as E
+from chaintally.operators import flows as FL
 from chaintally.operators import hours as H
 from chaintally.operators import legs as L
 from chaintally.operators import state as S
@@ -257,3 +259,98 @@ def economics_table(spark: SparkSession, base_dir: str, now: int | None = None)
 def market_cap_expanding_stddev(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir, now)
     return E.market_cap_stddev(E.supply_and_caps(ctx.state_sums, ctx.processed, ctx.cfg))
+
+
+# ----------------------------------------------------------------------------
+# Flow monitors
+
+
+def exchange_inflow_monitor(spark: SparkSession, base_dir: str, since_index: int = 0,
+                            min_coins: int | None = None) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return FL.exchange_inflows(ctx.ledger, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
+
+
+def large_outflows(spark: SparkSession, base_dir: str, min_coins: int | None = None,
+                   until: int | None = None) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return FL.outflows_to_untracked(ctx.transfers(0, until), ctx.tables.exceptional_list, min_coins)
+
+
+def propagate_tracked(spark: SparkSession, base_dir: str, until: int | None = None) -> DataFrame:
+    """The watch list grown along close-outs (runs the fixpoint eagerly)."""
+    ctx = LedgerContext(spark, base_dir)
+    return FL.propagate_tracked(FL.close_edges(ctx.transfers(0, until)), ctx.tables.exceptional_list)
+
+
+def watchlist_alert_job(spark: SparkSession, base_dir: str, min_coins: int | None = None,
+                        until: int | None = None) -> DataFrame:
+    """Propagate the watch list, then report large transfers to untracked addresses."""
+    ctx = LedgerContext(spark, base_dir)
+    transfers = ctx.transfers(0, until)
+    tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
+    return FL.outflows_to_untracked(transfers, tracked, min_coins)
+
+
+def watchlist_alerts_in_order(spark: SparkSession, base_dir: str, min_coins: int | None = None,
+                              until: int | None = None) -> DataFrame:
+    """Large transfers from addresses tracked at that moment to addresses untracked at that moment."""
+    ctx = LedgerContext(spark, base_dir)
+    transfers = ctx.transfers(0, until)
+    tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
+    return FL.tracked_at(transfers, tracked, min_coins)
+
+
+def tracked_registry_report(spark: SparkSession, base_dir: str, until: int | None = None) -> DataFrame:
+    """Owner, status, latest balance, account index and last txid of every tracked address."""
+    ctx = LedgerContext(spark, base_dir)
+    transfers = ctx.transfers(0, until)
+    tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
+    registry = R.load_address_registry(ctx.tables.exceptional_list)
+    snaps = R.account_snapshots(ctx.tables.account_snapshots)
+    latest = L.latest_transfer_legs(L.transfer_legs(transfers))
+    j = (
+        tracked.join(registry, "address", "left")
+        .join(snaps.select("address", "status", F.col("balance").alias("snap_balance")), "address", "left")
+        .join(latest.select("address", F.col("balance").alias("leg_balance"), "address_index",
+                            F.col("txid").alias("leg_txid")), "address", "left")
+    )
+    has_leg = F.col("leg_balance").isNotNull()
+    return j.select(
+        "address",
+        F.when(F.col("seed"), F.col("owner")).otherwise(F.lit("tracked")).alias("owner"),
+        F.when(F.col("seed"), F.col("url")).alias("url"),
+        "status",
+        F.when(has_leg, F.col("leg_balance")).otherwise(F.col("snap_balance")).cast(schemas.COINS).alias("balance"),
+        F.when(has_leg, F.col("address_index")).otherwise(F.lit(0)).cast("long").alias("account_index"),
+        F.when(has_leg, F.col("leg_txid")).alias("txid"),
+    )
+
+
+# ----------------------------------------------------------------------------
+# Valuation cohorts
+
+
+def _day_prices(ctx: LedgerContext) -> DataFrame:
+    return CO.day_prices(ctx.daily.rows, ctx.candles.rows, ctx.cfg)
+
+
+def value_at_last_move(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return CO.value_at_last_move(ctx.transfers(0, until), _day_prices(ctx))
+
+
+def snapshot_mvrv(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return CO.snapshot_mvrv(CO.value_at_last_move(ctx.transfers(0, until), _day_prices(ctx)), until)
+
+
+def cohort_mvrv(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return CO.cohort_mvrv(ctx.transfers(0, until), _day_prices(ctx), until, cfg=ctx.cfg)
+
+
+def cohort_mvrv_daily(spark: SparkSession, base_dir: str, first: int = COHORT_DAILY_FIRST,
+                      last: int = DEFAULT.now) -> DataFrame:
+    ctx = LedgerContext(spark, base_dir)
+    return CO.cohort_mvrv_daily(ctx.transfers(0, last), _day_prices(ctx), first, last, cfg=ctx.cfg)

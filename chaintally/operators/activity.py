@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chaintally import schemas
 from chaintally.config import DEFAULT, HOUR, ChainConfig
 from chaintally.functions.columns import hour_label, round_base_to_coins
+from chaintally.operators.hours import priced_labels_sql
 from chaintally.plans.joins import grid_side
 
 
@@ -129,3 +130,24 @@ def trailing_volume(native: DataFrame, seconds: int | None = None, cfg: ChainCon
     return native.select(
         "timestamp", F.sum("volume").over(w).cast("decimal(38,0)").alias("volume")
     )
+
+
+def _clean_cte() -> str:
+    from chaintally.sources.ledger import CLEAN_LEDGER_SQL
+    return f", clean AS ({CLEAN_LEDGER_SQL})\n"
+
+
+# Reference SQL (DuckDB): transactions per processed hour, 0 for empty hours.
+HOURLY_THROUGHPUT_SQL = priced_labels_sql(_clean_cte() + """
+SELECT p.t AS "timestamp",
+       (SELECT count(*) FROM clean c WHERE c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t)::BIGINT AS tph
+FROM priced p
+""")
+
+# Reference SQL: per asset and processed hour, count and SUM(amount) + SUM(close_amount).
+HOURLY_ASSET_METRICS_SQL = priced_labels_sql(_clean_cte() + """
+SELECT c.asset_id, p.t AS "timestamp", count(*)::BIGINT AS "count",
+       (sum(c.amount) + sum(c.close_amount))::DECIMAL(36,0) AS volume
+FROM priced p JOIN clean c ON c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t
+GROUP BY c.asset_id, p.t
+""")

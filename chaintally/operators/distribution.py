@@ -105,3 +105,74 @@ def circulating_supply(state: DataFrame, at, cfg: ChainConfig = DEFAULT) -> Data
 def exceptional_balances(state: DataFrame, exceptional: DataFrame) -> DataFrame:
     """State rows of the exceptional addresses (a listed address counts once)."""
     return state.join(exceptional.select("address").distinct(), "address", "left_semi")
+
+
+# Reference SQL (DuckDB), written as a replay: the state after every processed
+# label is rebuilt from all versions up to it, then counted.
+BALANCE_METRICS_SQL = """
+, clean AS ({clean}),
+pay AS (
+  SELECT c.* FROM clean c
+  WHERE c."type" = 'pay' AND c.sender_address_index IN (SELECT "index" FROM accounts)
+),
+legs AS (
+  SELECT "index", "timestamp", 1 AS rnk, sender_address_index AS id, sender_balance AS bal FROM pay
+  UNION ALL SELECT "index", "timestamp", 2, receiver_address_index, receiver_balance FROM pay
+  UNION ALL SELECT "index", "timestamp", 3, close_address_index, close_balance FROM pay
+),
+named AS (
+  SELECT l.*, a.address, (l."timestamp" // 3600 + 1) * 3600 AS hour
+  FROM legs l JOIN accounts a ON a."index" = l.id WHERE l.bal IS NOT NULL
+),
+legv AS (
+  SELECT address, hour, arg_max(bal, "index" * 4 + rnk) AS balance
+  FROM named WHERE hour IN (SELECT t FROM priced) GROUP BY address, hour
+),
+own AS (
+  SELECT address, 1560211200 AS hour, balance FROM genesis_balances
+  UNION ALL SELECT address, hour, balance FROM legv
+),
+blk AS (SELECT DISTINCT "timestamp", rewardspool_balance, feesink_balance FROM blocks),
+sysb AS (
+  SELECT p.t AS hour,
+    (SELECT arg_max(rewardspool_balance, "timestamp") FROM blk WHERE "timestamp" < p.t) AS rp,
+    (SELECT arg_max(feesink_balance, "timestamp") FROM blk WHERE "timestamp" < p.t) AS fs
+  FROM priced p
+),
+sysv AS (
+  SELECT s.address, s.hour, s.balance FROM (
+    SELECT '{pool}' AS address, hour, rp AS balance FROM sysb WHERE rp IS NOT NULL
+    UNION ALL SELECT '{sink}', hour, fs FROM sysb WHERE fs IS NOT NULL
+  ) s WHERE EXISTS (SELECT 1 FROM own o WHERE o.address = s.address AND o.hour <= s.hour)
+),
+versions AS (
+  SELECT address, hour, balance, 0 AS kind FROM own
+  UNION ALL SELECT address, hour, balance, 1 FROM sysv
+),
+state AS (
+  SELECT p.t, v.address, arg_max(v.balance, v.hour * 2 + v.kind) AS balance
+  FROM priced p JOIN versions v ON v.hour <= p.t GROUP BY p.t, v.address
+)
+SELECT t AS "timestamp",
+  count_if(balance > 1000000000)::BIGINT AS addresses_over_1k,
+  count_if(balance > 10000000000)::BIGINT AS addresses_over_10k,
+  count_if(balance > 100000000000)::BIGINT AS addresses_over_100k,
+  count_if(balance > 1000000000000)::BIGINT AS addresses_over_1m,
+  count_if(balance > 10000000000000)::BIGINT AS addresses_over_10m,
+  count_if(balance > 100000000000000)::BIGINT AS addresses_over_100m,
+  count(*)::BIGINT AS addresses_count,
+  round(avg(balance) FILTER (WHERE balance BETWEEN 1000000 AND 100000000000000) / 1000000, 2)::DECIMAL(24,2)
+    AS average_balance
+FROM state GROUP BY t
+"""
+
+
+def _balance_metrics_sql() -> str:
+    from chaintally.config import FEE_SINK, REWARDS_POOL
+    from chaintally.operators.hours import priced_labels_sql
+    from chaintally.sources.ledger import CLEAN_LEDGER_SQL
+    body = BALANCE_METRICS_SQL.replace("{clean}", CLEAN_LEDGER_SQL).replace("{pool}", REWARDS_POOL)
+    return priced_labels_sql(body.replace("{sink}", FEE_SINK))
+
+
+BALANCE_METRICS_SQL = _balance_metrics_sql()

@@ -141,3 +141,40 @@ def system_balances(labels: DataFrame, blocks: DataFrame, cfg: ChainConfig = DEF
         F.col("timestamp").cast("long"), "address", F.col("block_timestamp").cast("long"),
         F.col("balance").cast(schemas.BASE),
     )
+
+
+# Reference SQL (DuckDB): a CTE ``priced`` of the processed labels (t, price),
+# built label by label: closed labels, their daily or candle price, cut before
+# the first unpriced label.
+PRICED_LABELS_CTE = """
+WITH
+daily AS ({daily}),
+candles AS ({candles}),
+bounds AS (
+  SELECT least(1576368000, max("timestamp")) AS hi FROM ledger_txns
+  WHERE "timestamp" BETWEEN 1560211200 AND 1576368000
+),
+labels AS (SELECT unnest(range(1560560400, (SELECT hi FROM bounds) + 1, 3600)) AS t),
+lp AS (
+  SELECT l.t,
+    CASE WHEN l.t < 1568764800 THEN (SELECT d.price FROM daily d WHERE d.date = DATE '1970-01-01' + CAST(l.t // 86400 AS INTEGER))
+         ELSE (SELECT arg_max(c.close, c."timestamp") FROM candles c
+               WHERE c.pair = 'algo-usd' AND c."timestamp" BETWEEN l.t - 43200 AND l.t) END AS price
+  FROM labels l
+),
+priced AS (
+  SELECT t, price FROM lp
+  WHERE t < coalesce((SELECT min(t) FROM lp WHERE price IS NULL), 9223372036854775807)
+)
+"""
+
+
+def priced_labels_sql(body: str) -> str:
+    """Reference SQL ``body`` preceded by the ``priced`` label CTE."""
+    from chaintally.sources.prices import CANDLES_SQL, DAILY_PRICES_SQL
+    cte = PRICED_LABELS_CTE.replace("{daily}", DAILY_PRICES_SQL).replace("{candles}", CANDLES_SQL)
+    return cte + body
+
+
+# Reference SQL: the processed hour grid.
+PROCESSED_HOURS_SQL = priced_labels_sql("SELECT t AS \"timestamp\", t - 3600 AS since FROM priced")

@@ -51,9 +51,11 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     )
     valid = raw.where(valid_time(ts, cfg.now, cfg.genesis_time))
     payload = [c for c in LEDGER_COLUMNS if c != "index"]
+    # The smallest (ingested_at, columns...) struct: the first-ingested copy,
+    # and a fixed choice among copies ingested at the same instant.
     first = (
         valid.groupBy("index")
-        .agg(F.min_by(F.struct(*payload), F.struct("ingested_at", "txid")).alias("r"))
+        .agg(F.min(F.struct("ingested_at", *payload)).alias("r"))
         .select("index", *[F.col(f"r.{c}").alias(c) for c in payload])
     )
     return Cleaned(first, quarantine)
@@ -81,3 +83,27 @@ def high_water_marks(raw: DataFrame, now: int | None = None, cfg: ChainConfig =
         F.max("timestamp").cast("long").alias("max_timestamp"),
         F.coalesce(F.max("index"), F.lit(0)).cast("long").alias("max_index"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views): the clean ledger, keeping the
+# first-ingested copy of each index among rows with a plausible timestamp.
+CLEAN_LEDGER_SQL = """
+SELECT "index", "timestamp", txid, "type", asset_id, sender_address_index, receiver_address_index,
+       close_address_index, amount, close_amount, sender_balance, receiver_balance, close_balance
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY "index" ORDER BY ingested_at NULLS FIRST, "timestamp" NULLS FIRST, txid NULLS FIRST,
+      "type" NULLS FIRST, asset_id NULLS FIRST, sender_address_index NULLS FIRST,
+      receiver_address_index NULLS FIRST, close_address_index NULLS FIRST, amount NULLS FIRST,
+      close_amount NULLS FIRST, sender_balance NULLS FIRST, receiver_balance NULLS FIRST,
+      close_balance NULLS FIRST) AS rn
+  FROM ledger_txns
+  WHERE "timestamp" BETWEEN 1560211200 AND 1576368000
+) WHERE rn = 1
+"""
+
+# Reference SQL: greatest timestamp and index of the clean ledger.
+HIGH_WATER_MARKS_SQL = """
+SELECT max("timestamp")::BIGINT AS max_timestamp, coalesce(max("index"), 0)::BIGINT AS max_index
+FROM ledger_txns WHERE "timestamp" BETWEEN 1560211200 AND 1576368000
+"""

@@ -104,3 +104,31 @@ def price_job_cursor(candles: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFram
         "pair", F.coalesce("since", F.lit(cfg.price_start)).cast("long").alias("since")
     )
     return cursor.withColumn("until", (F.col("since") + cfg.price_page_span).cast("long"))
+
+
+# Reference SQL (DuckDB): one price per date of the daily price file; a date
+# with two different valid prices gets NULL.
+DAILY_PRICES_SQL = """
+WITH parsed AS (
+  SELECT try_strptime(trim("timestamp"), '%m/%d/%Y')::DATE AS d,
+         round(TRY_CAST(trim(price) AS DECIMAL(38,18)), 6) AS v
+  FROM daily_prices
+  WHERE regexp_full_match(trim("timestamp"), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    AND regexp_full_match(trim(price), '[0-9]+(\\.[0-9]+)?')
+)
+SELECT d AS date, CASE WHEN min(v) = max(v) THEN min(v) END::DECIMAL(12,6) AS price
+FROM parsed WHERE d IS NOT NULL AND v > 0 GROUP BY d
+"""
+
+# Reference SQL: candles of successful pages, the latest fetch winning.
+CANDLES_SQL = """
+WITH items AS (
+  SELECT pair, fetched_at, unnest(CAST(json_extract(body, '$.history') AS JSON[])) AS e
+  FROM price_pages WHERE status = 200 AND json_valid(body)
+), c AS (
+  SELECT pair, fetched_at, CAST(json_extract(e, '$.timestamp') AS BIGINT) AS "timestamp",
+         round(CAST(json_extract_string(e, '$.close') AS DECIMAL(38,18)), 6)::DECIMAL(12,6) AS close
+  FROM items
+)
+SELECT pair, "timestamp", arg_max(close, fetched_at) AS close FROM c GROUP BY pair, "timestamp"
+"""

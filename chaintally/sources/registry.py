@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chaintally import schemas
 from chaintally.config import DEFAULT, ChainConfig
@@ -52,7 +53,7 @@ def account_snapshots(snapshots: DataFrame, cfg: ChainConfig = DEFAULT) -> DataF
     )
     return latest.select(
         "address", "r.status",
-        (F.col("r.base") / F.lit(cfg.unit)).cast(schemas.DecimalType(24, 6)).alias("balance"),
+        (F.col("r.base") / F.lit(cfg.unit)).cast(T.DecimalType(24, 6)).alias("balance"),
         F.col("r.fetched_at").alias("fetched_at"),
     )
 
