@@ -354,3 +354,23 @@ def cohort_mvrv_daily(spark: SparkSession, base_dir: str, first: int = COHORT_DA
                       last: int = DEFAULT.now) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
     return CO.cohort_mvrv_daily(ctx.transfers(0, last), _day_prices(ctx), first, last, cfg=ctx.cfg)
+
+
+# ----------------------------------------------------------------------------
+# The hourly job
+
+
+def hourly_indicator_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         now: int | None = None) -> DataFrame:
+    """Run the hourly job into ``out_dir`` and return the economics table it holds.
+
+    Without ``out_dir`` the job writes to a fresh folder under the session's
+    checkpoint folder, which a cluster shares between executors.
+    """
+    import uuid
+
+    from chaintally.plans.hourly_job import read_output, run_hourly_job
+    from chaintally.plans.sinks import scratch_path
+    out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
+    run_hourly_job(spark, base_dir, out_dir, now)
+    return read_output(spark, out_dir, "economics")

@@ -23,10 +23,14 @@ from chaintally.sources.tables import Tables
 
 
 class LedgerContext:
-    def __init__(self, spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT,
+                 clean_ledger: DataFrame | None = None):
+        """``clean_ledger`` replaces the raw log when the ledger was already
+        cleaned elsewhere (for example by the streaming ledger loader)."""
         self.spark = spark
         self.tables = Tables(spark, base_dir)
         self.cfg = cfg.with_now(now)
+        self._clean = clean_ledger
 
     # Inputs -----------------------------------------------------------------
     @cached_property
@@ -35,6 +39,9 @@ class LedgerContext:
 
     @cached_property
     def cleaned(self) -> LG.Cleaned:
+        if self._clean is not None:
+            ok = LG.valid_time(self._clean["timestamp"], self.cfg.now, self.cfg.genesis_time)
+            return LG.Cleaned(self._clean.where(ok), self._clean.where(~ok))
         return LG.clean_ledger(self.raw_ledger, cfg=self.cfg)
 
     @property
@@ -43,6 +50,8 @@ class LedgerContext:
 
     @cached_property
     def valid(self) -> DataFrame:
+        if self._clean is not None:
+            return self.ledger
         return LG.valid_rows(self.raw_ledger, cfg=self.cfg)
 
     @property

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,9 +48,12 @@ def append_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
         fresh = rows.join(current.select(*keys), keys, "left_anti")
     else:
         fresh = rows
+    # Kept for the count and the write, so the plan above runs once.
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(path)
+    fresh.unpersist()
     return n
 
 
