@@ -61,6 +61,8 @@ LARGE_OUTFLOW_COINS = 15_000_000
 
 # Age cohorts, in days, and the time after which each cohort pair is defined.
 COHORT_VALID_AFTER = {30: 1569715200, 60: 1574899200}
+# The streaming clean ledger is partitioned by index >> this many bits.
+INDEX_BLOCK_BITS = 40
 # First midnight of the daily cohort series (2019-06-16).
 COHORT_DAILY_FIRST = 1560643200
 
@@ -88,6 +90,7 @@ class ChainConfig:
     average_max_base: int = AVERAGE_MAX_BASE
     trailing_seconds: int = TRAILING_SECONDS
     cohort_valid_after: dict = field(default_factory=lambda: dict(COHORT_VALID_AFTER))
+    index_block_bits: int = INDEX_BLOCK_BITS
 
     def with_now(self, now: int | None) -> "ChainConfig":
         if now is None or now == self.now:

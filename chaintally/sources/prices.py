@@ -70,6 +70,16 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
         "pair", "since", "until", "fetched_at", "status", "body",
         F.lit("body_not_json").alias("reason"),
     )
+    latest = candle_rows(pages).groupBy("pair", "timestamp").agg(
+        F.max_by(F.struct("low", "high", "open", "close", "volume"), "fetched_at").alias("c")
+    )
+    rows = latest.select("pair", "timestamp", "c.low", "c.high", "c.open", "c.close", "c.volume")
+    return Parsed(rows, quarantine)
+
+
+def candle_rows(pages: DataFrame) -> DataFrame:
+    """Every candle of every usable page, with the page's ``fetched_at``."""
+    parses = F.try_parse_json(F.col("body")).isNotNull()
     ok = pages.where((F.col("status") == 200) & parses)
     items = ok.select(
         "pair", "fetched_at",
@@ -84,11 +94,7 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
         _dec(F.col("c.close"), 12, 6).alias("close"),
         _dec(F.col("c.volume"), 28, 6).alias("volume"),
     ).where(F.col("timestamp").isNotNull())
-    latest = candles.groupBy("pair", "timestamp").agg(
-        F.max_by(F.struct("low", "high", "open", "close", "volume"), "fetched_at").alias("c")
-    )
-    rows = latest.select("pair", "timestamp", "c.low", "c.high", "c.open", "c.close", "c.volume")
-    return Parsed(rows, quarantine)
+    return candles
 
 
 def price_job_cursor(candles: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
