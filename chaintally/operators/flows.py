@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chaintally.config import DEFAULT, ChainConfig
 from chaintally.functions.columns import to_coins
 from chaintally.operators.legs import resolve_addresses
+from chaintally.plans.sinks import materialize
 
 
 def exchange_inflows(ledger: DataFrame, accounts: DataFrame, exchanges: DataFrame, since_index: int = 0,
@@ -80,13 +81,13 @@ def propagate_tracked(edges: DataFrame, seeds: DataFrame, checkpoint: bool = Tru
     spark = edges.sparkSession
     e = edges.select("sender", F.col("close").alias("address"), "index")
     if checkpoint:
-        e = e.checkpoint()
+        e = materialize(e)
     tracked = seeds.select("address").where(F.col("address").isNotNull()).distinct().select(
         "address", F.lit(0).cast("long").alias("tracked_since"), F.lit(None).cast("string").alias("via"),
         F.lit(True).alias("seed"),
     )
     if checkpoint:
-        tracked = tracked.checkpoint()
+        tracked = materialize(tracked)
     delta = tracked.select("address", "tracked_since")
     while True:
         cand = e.join(
@@ -104,7 +105,7 @@ def propagate_tracked(edges: DataFrame, seeds: DataFrame, checkpoint: bool = Tru
             F.coalesce(F.col("seed"), F.lit(False)).alias("seed"),
             better.alias("_changed"),
         )
-        nxt = nxt.checkpoint() if checkpoint else nxt.cache()
+        nxt = materialize(nxt) if checkpoint else nxt.cache()
         delta = nxt.where("_changed").select("address", "tracked_since")
         tracked = nxt.drop("_changed")
         if delta.isEmpty():

@@ -19,6 +19,7 @@ from chaintally.operators import state as S
 from chaintally.operators.activity import asset_metrics, native_volume, trailing_volume
 from chaintally.sources import ledger as LG
 from chaintally.sources import prices as P
+from chaintally.plans.sinks import materialize
 from chaintally.sources.tables import Tables
 
 
@@ -77,8 +78,13 @@ class LedgerContext:
 
     @cached_property
     def processed(self) -> DataFrame:
-        """Processed labels with ``timestamp``, ``since`` and the unrounded ``price``."""
-        return H.processed_labels(self.closed, self.prices)
+        """Processed labels with ``timestamp``, ``since`` and the unrounded ``price``.
+
+        Nearly every table joins to this grid, often more than once, so it is
+        computed once and its lineage cut. It holds one row per hour of the
+        span (``ChainConfig.max_labels`` at most), whatever the data volume.
+        """
+        return materialize(H.processed_labels(self.closed, self.prices))
 
     @cached_property
     def system(self) -> DataFrame:

@@ -71,3 +71,19 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return os.path.join(base, *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared by the cluster)
+    this is a reliable checkpoint, which survives lost executors. Without one
+    the rows are persisted (memory, then disk), and a lost block is recomputed
+    from its lineage.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
