@@ -138,3 +138,54 @@ def test_trailing_volume_and_market_cap_deviation(spark, base):
         else:
             sd = statistics.stdev(earlier)
             assert abs(dev[t].stddev - sd) <= 1e-9 * max(1.0, sd)
+
+
+def _r(x: Decimal, places: int) -> Decimal:
+    return x.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+
+
+def test_economics_from_the_state_after_each_hour(spark, base):
+    unit = Decimal(10**6)
+    listed = {r.address for r in spark.read.parquet(os.path.join(base, "exceptional_list.parquet")).collect()}
+    versions = {}
+    for r in jobs.balance_history(spark, base).collect():
+        versions.setdefault(r.hour, []).append(r)
+    prices = dict(_labels(spark, base))
+    trailing = {r.timestamp: r.volume for r in jobs.trailing_native_volume(spark, base).collect()}
+    labels = sorted(r.timestamp for r in jobs.processed_hours(spark, base).collect())
+    state = {}
+    for v in versions.get(1560211200, []):
+        state[v.address] = (v.balance, v.realized_cap)
+    want, caps = {}, []
+    for t in labels:
+        for v in versions.get(t, []):
+            state[v.address] = (v.balance, v.realized_cap)
+        p = prices[t]
+        sum_e = sum((b for a, (b, _) in state.items() if a in listed), Decimal(0))
+        rc_all = sum((rc for _, rc in state.values()), Decimal(0))
+        rc_e = sum((rc for a, (_, rc) in state.items() if a in listed), Decimal(0))
+        ts = Decimal(10**10) - _r(sum_e / unit, 2)
+        rc = _r(_r(rc_all / unit, 2) - rc_e / unit, 2)
+        mc = _r(ts * p, 2)
+        s = statistics.stdev([float(c) for c in caps]) if len(caps) >= 3 else 0.0
+        vol = Decimal(trailing[t]) / unit
+        want[t] = dict(
+            tradeable_supply=ts, realized_cap=rc, market_cap=mc,
+            mvrv_ratio=float(_r(mc / rc, 3)) if rc > 0 else None,
+            mvrv_zscore=round(float(mc - rc) / s, 3) if s else None,
+            realized_price=float(_r(rc / ts, 3)) if ts else None,
+            token_velocity=float(_r(vol / ts, 3)) if ts else None,
+            nvt=float(_r(mc / vol, 3)) if vol > 0 else 0.0,
+            price=_r(p, 4),
+        )
+        caps.append(mc)
+    got = {r.timestamp: r.asDict() for r in jobs.economics_table(spark, base).collect()}
+    assert set(got) == set(want)
+    for t, w in want.items():
+        g = got[t]
+        for k, v in w.items():
+            if isinstance(v, float):
+                # Halves may round either way in the last place.
+                assert g[k] is not None and abs(g[k] - v) <= 0.0010001, (t, k, g[k], v)
+            else:
+                assert g[k] == v, (t, k, g[k], v)
