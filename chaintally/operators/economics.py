@@ -51,15 +51,22 @@ def market_cap_stddev(caps: DataFrame) -> DataFrame:
     )
 
 
-def economics(sums: DataFrame, prices: DataFrame, trailing: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+def economics(sums: DataFrame, prices: DataFrame, trailing: DataFrame, cfg: ChainConfig = DEFAULT,
+              earlier_caps: DataFrame | None = None) -> DataFrame:
     """The hourly economics table.
 
     ``sums`` holds the running state totals per label, ``prices`` the
     unrounded hourly price, ``trailing`` the trailing native volume in base
-    units. Divisions by zero give NULL; NVT is 0 when there is no volume.
+    units. ``earlier_caps`` (``timestamp, market_cap``) holds the market caps
+    of labels computed earlier, which the z-score's deviation also covers.
+    Divisions by zero give NULL; NVT is 0 when there is no volume.
     """
     caps = supply_and_caps(sums, prices, cfg)
-    dev = market_cap_stddev(caps)
+    if earlier_caps is None:
+        dev = market_cap_stddev(caps)
+    else:
+        both = earlier_caps.select("timestamp", "market_cap").unionByName(caps.select("timestamp", "market_cap"))
+        dev = market_cap_stddev(both)
     j = caps.join(dev, "timestamp").join(trailing.select("timestamp", F.col("volume").alias("v")), "timestamp", "left")
     mc, rc, ts = F.col("market_cap"), F.col("realized_cap"), F.col("tradeable_supply")
     v = (F.coalesce(F.col("v"), F.lit(0)).cast("decimal(38,0)") / F.lit(cfg.unit)).cast("decimal(30,6)")

@@ -9,25 +9,35 @@ label. A run stopped half-way therefore redoes the unfinished hours, and the
 keyed appends turn whatever it had already written into no-ops.
 
 The balance state is kept as its version table (one row per address and hour
-in which the address changed); the state after hour ``t`` is the newest
-version of each address at or before ``t``.
+in which the address changed) plus a snapshot of the state after each run's
+last hour. A run that resumes after hour ``last`` starts from the snapshot at
+``last`` (or, without one, from the versions up to ``last``) and reads only
+the ledger from ``last - 3600`` on, so its cost follows the new hours and the
+number of addresses, not the length of the history. Rolling statistics that
+look back (the market-cap deviation over all earlier hours, the trailing
+native volume) take their earlier hours from the written tables; both are
+one row per hour.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.config import DEFAULT, ChainConfig
+from chaintally import schemas
+from chaintally.config import DEFAULT, HOUR, ChainConfig
 from chaintally.operators import activity as A
 from chaintally.operators import distribution as D
 from chaintally.operators import economics as E
 from chaintally.operators import hours as H
+from chaintally.operators import state as S
 from chaintally.plans.context import LedgerContext
-from chaintally.plans.sinks import append_absent, read_or_empty
+from chaintally.plans.sinks import append_absent, materialize, read_or_empty, table_exists
+from chaintally.sources import ledger as LG
 
 # Output tables in write order: (name, hour column, key). Balance metrics come last.
 OUTPUTS = (
@@ -40,29 +50,104 @@ OUTPUTS = (
 )
 
 
+class ResumedContext(LedgerContext):
+    """The inputs of a run that continues after label ``last``.
+
+    The ledger is read from ``last - 3600`` on (a filter that reaches the
+    scan), the processed grid starts after ``last``, and the opening balances
+    are the state after ``last`` instead of the genesis file.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, last: int, now: int | None = None,
+                 cfg: ChainConfig = DEFAULT, clean_ledger: DataFrame | None = None):
+        super().__init__(spark, base_dir, now, cfg, clean_ledger=clean_ledger)
+        self.out_dir = out_dir
+        self.last = last
+
+    def _recent(self, df: DataFrame) -> DataFrame:
+        return df.where(F.col("timestamp") >= F.lit(self.last - HOUR))
+
+    @cached_property
+    def cleaned(self) -> LG.Cleaned:
+        # Copies of one transaction share its timestamp, so cleaning the
+        # recent rows alone keeps the same copy as cleaning the whole log.
+        if self._clean is not None:
+            return super().cleaned
+        return LG.clean_ledger(self._recent(self.raw_ledger), cfg=self.cfg)
+
+    @property
+    def ledger(self) -> DataFrame:
+        return self._recent(self.cleaned.ledger)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        # Only the greatest timestamp is read from here; it lies in the recent rows.
+        return self._recent(super().valid)
+
+    @cached_property
+    def processed(self) -> DataFrame:
+        return materialize(super().processed.where(F.col("timestamp") > F.lit(self.last)))
+
+    @cached_property
+    def opening(self) -> DataFrame:
+        snap = snapshot_path(self.out_dir, self.last)
+        if table_exists(self.spark, snap):
+            return self.spark.read.parquet(snap)
+        history = read_output(self.spark, self.out_dir, "balance_history")
+        return S.state_at(history, self.last)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return S.balance_history(self.leg_versions, self.opening, self.system, self.processed, self.cfg)
+
+    def earlier_native(self) -> DataFrame:
+        """Native volume of written labels within the trailing window before the new ones."""
+        lo = self.last - self.cfg.trailing_seconds
+        labels = read_output(self.spark, self.out_dir, "balance_metrics").select("timestamp").where(
+            F.col("timestamp") >= lo
+        )
+        assets = read_output(self.spark, self.out_dir, "asset_metrics").where(F.col("timestamp") >= lo)
+        return A.native_volume(assets, labels, self.cfg)
+
+    def trailing(self, seconds: int | None = None) -> DataFrame:
+        both = self.earlier_native().unionByName(self.native)
+        return A.trailing_volume(both, seconds, self.cfg).join(self.processed.select("timestamp"), "timestamp",
+                                                               "left_semi")
+
+    def economics(self) -> DataFrame:
+        earlier = read_output(self.spark, self.out_dir, "economics").select("timestamp", "market_cap")
+        return E.economics(self.state_sums, self.processed, self.trailing(), self.cfg, earlier_caps=earlier)
+
+
+def snapshot_path(out_dir: str, at: int) -> str:
+    return os.path.join(out_dir, "balance_state", f"at={at}")
+
+
 def pending_range(ctx: LedgerContext, out_dir: str) -> tuple[int | None, int | None]:
     """``(last written label, last label to write now)``; the second is NULL when nothing is pending.
 
     Pending labels are the processed (closed and priced) labels after the last
     written balance-metrics hour; the processed grid never has gaps, so the
-    range is all a run needs. Both bounds come from one small aggregate.
+    range is all a run needs. Both bounds come from small aggregates.
     """
     written = read_or_empty(ctx.spark, os.path.join(out_dir, "balance_metrics"), "timestamp long")
+    last = written.agg(F.max("timestamp")).first()[0]
     resume = H.resume_labels(ctx.valid, written.select("timestamp"), ctx.cfg)
     pending = ctx.processed.join(resume.select("timestamp"), "timestamp", "left_semi")
-    last = written.agg(F.max("timestamp")).first()[0]
     upto = pending.agg(F.max("timestamp")).first()[0]
     return last, upto
 
 
 def output_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
-    """Every output table of the job over all processed hours."""
+    """Every output table of the job over the context's processed hours."""
+    econ = ctx.economics() if isinstance(ctx, ResumedContext) else E.economics(
+        ctx.state_sums, ctx.processed, ctx.trailing(), ctx.cfg)
     return {
         "balance_history": ctx.history,
         "misc_metrics": A.misc_metrics(ctx.ledger, ctx.processed, ctx.cfg),
         "asset_metrics": ctx.asset_rows,
         "transaction_metrics": A.transaction_metrics(ctx.ledger, ctx.processed, ctx.cfg),
-        "economics": E.economics(ctx.state_sums, ctx.processed, ctx.trailing(), ctx.cfg),
+        "economics": econ,
         "balance_metrics": D.balance_metrics(ctx.state_sums, ctx.cfg),
     }
 
@@ -72,17 +157,21 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
     """Write the pending hours of every output table under ``out_dir``.
 
     Returns the number of rows appended per table. Running it again without
-    new closed hours appends nothing. The first run also writes the opening
-    (genesis) versions of the balance history.
+    new closed hours appends nothing. The first run starts from the genesis
+    balances and also writes them as the opening versions of the history.
     """
-    ctx = LedgerContext(spark, base_dir, now, cfg, clean_ledger=clean_ledger)
-    last, upto = pending_range(ctx, out_dir)
+    probe = LedgerContext(spark, base_dir, now, cfg, clean_ledger=clean_ledger)
+    last, upto = pending_range(probe, out_dir)
     if upto is None:
         return {name: 0 for name, _, _ in OUTPUTS}
+    if last is None:
+        ctx = probe
+    else:
+        ctx = ResumedContext(spark, base_dir, out_dir, last, now, cfg, clean_ledger=clean_ledger)
     # The balance history and its hourly sums feed several tables; keep them
     # for the run instead of recomputing them per table. Lost blocks are
     # recomputed from lineage.
-    shared = [ctx.ledger, ctx.processed, ctx.history, ctx.state_sums]
+    shared = [ctx.ledger, ctx.history, ctx.state_sums]
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     tables = output_tables(ctx)
@@ -90,6 +179,10 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
     for name, hour, keys in OUTPUTS:
         h = F.col(hour)
         rows = tables[name].where((h <= upto) if last is None else ((h > last) & (h <= upto)))
+        if name == "balance_metrics":
+            # The state after ``upto`` is saved before the progress record moves.
+            S.state_at(ctx.history, upto).select(*S.STATE_COLUMNS).write.mode("overwrite").parquet(
+                snapshot_path(out_dir, upto))
         counts[name] = append_absent(spark, os.path.join(out_dir, name), rows, keys)
     for df in shared:
         df.unpersist()
@@ -101,7 +194,8 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, name))
 
 
-def state_after(history: DataFrame, at: int | None = None) -> DataFrame:
-    """The balance state after label ``at`` from the written version table."""
-    from chaintally.operators.state import state_at
-    return state_at(history, at)
+def read_state(spark: SparkSession, out_dir: str, at: int | None = None) -> DataFrame:
+    """The balance state after label ``at`` (default: the last written) from the version table."""
+    history = read_output(spark, out_dir, "balance_history")
+    return S.state_at(history, at).select(
+        *[F.col(c).cast(schemas.BALANCE_STATE[c].dataType) for c in S.STATE_COLUMNS])

@@ -1,10 +1,13 @@
-"""The hourly job: a run split at any hour writes what one run writes, and replays write nothing."""
+"""The hourly job: runs split at any hours write what one run writes, and replays write nothing."""
 
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from chaintally import jobs
-from chaintally.plans.hourly_job import OUTPUTS, read_output, run_hourly_job
+from chaintally.plans.hourly_job import OUTPUTS, read_output, run_hourly_job, snapshot_path
 
 
 def _same(a, b):
@@ -12,16 +15,23 @@ def _same(a, b):
     return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_split_run_equals_single_run(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_split_runs_equal_a_single_run(spark, data_dir, scale):
+    base = os.path.join(data_dir, scale)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = run_hourly_job(spark, base, out, now=1566000000)
-    second = run_hourly_job(spark, base, out)
+    second = run_hourly_job(spark, base, out, now=1571000000)
+    third = run_hourly_job(spark, base, out)
     again = run_hourly_job(spark, base, out)
-    assert first["balance_metrics"] > 0 and second["balance_metrics"] > 0
+    assert first["balance_metrics"] > 0
     assert all(n == 0 for n in again.values())
     assert _same(read_output(spark, out, "economics"), jobs.economics_table(spark, base))
     assert _same(read_output(spark, out, "balance_metrics"), jobs.balance_metrics_table(spark, base))
     assert _same(read_output(spark, out, "asset_metrics"), jobs.asset_metrics_table(spark, base))
+    assert _same(read_output(spark, out, "misc_metrics"), jobs.misc_metrics_table(spark, base))
+    assert _same(read_output(spark, out, "transaction_metrics"), jobs.transaction_metrics_table(spark, base))
     assert _same(read_output(spark, out, "balance_history"), jobs.balance_history(spark, base))
-    assert {name for name, _, _ in OUTPUTS} == set(os.listdir(out)) - {"_SUCCESS"}
+    assert {name for name, _, _ in OUTPUTS} | {"balance_state"} == set(os.listdir(out))
+    last = read_output(spark, out, "balance_metrics").agg(F.max("timestamp")).first()[0]
+    snap = spark.read.parquet(snapshot_path(out, last))
+    assert _same(snap, jobs.balance_state_table(spark, base))
