@@ -151,3 +151,43 @@ SELECT c.asset_id, p.t AS "timestamp", count(*)::BIGINT AS "count",
 FROM priced p JOIN clean c ON c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t
 GROUP BY c.asset_id, p.t
 """)
+
+# Reference SQL: the wide transaction metrics row of every processed hour.
+TRANSACTION_METRICS_SQL = priced_labels_sql(_clean_cte() + """
+SELECT p.t AS "timestamp",
+  round(count(c."index") / 3600, 2)::DECIMAL(24,2) AS tps,
+  count(c."index")::BIGINT AS tph,
+  count(c."index") FILTER (WHERE c."type" = 'pay')::BIGINT AS count_algo,
+  round((sum(c.amount) FILTER (WHERE c."type" = 'pay') + sum(c.close_amount) FILTER (WHERE c."type" = 'pay'))
+        / 1000000, 2)::DECIMAL(24,2) AS volume_algo,
+  round(avg(c.amount) FILTER (WHERE c."type" = 'pay') / 1000000, 2)::DECIMAL(24,2) AS average_algo_amount,
+  count(c."index") FILTER (WHERE c.asset_id = 312769)::BIGINT AS count_usdt,
+  round((sum(c.amount) FILTER (WHERE c.asset_id = 312769) + sum(c.close_amount) FILTER (WHERE c.asset_id = 312769))
+        / 1000000, 2)::DECIMAL(24,2) AS volume_usdt,
+  count(c."index") FILTER (WHERE c.asset_id = 31566704)::BIGINT AS count_usdc,
+  round((sum(c.amount) FILTER (WHERE c.asset_id = 31566704) + sum(c.close_amount) FILTER (WHERE c.asset_id = 31566704))
+        / 1000000, 2)::DECIMAL(24,2) AS volume_usdc,
+  count(c."index") FILTER (WHERE c.asset_id != -1)::BIGINT AS count_asa
+FROM priced p LEFT JOIN clean c ON c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t
+GROUP BY p.t
+""")
+
+# Reference SQL: native volume of each processed hour, 0 when missing or NULL.
+NATIVE_VOLUME_SQL = priced_labels_sql(_clean_cte() + """
+SELECT p.t AS "timestamp",
+  coalesce((SELECT sum(c.amount) + sum(c.close_amount) FROM clean c
+            WHERE c.asset_id = -1 AND c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t), 0)::DECIMAL(36,0) AS volume
+FROM priced p
+""")
+
+# Reference SQL: native volume over the processed labels u with t - 86400 <= u <= t.
+TRAILING_NATIVE_VOLUME_SQL = priced_labels_sql(_clean_cte() + """, nv AS (
+  SELECT p.t AS "timestamp",
+    coalesce((SELECT sum(c.amount) + sum(c.close_amount) FROM clean c
+              WHERE c.asset_id = -1 AND c."timestamp" >= p.t - 3600 AND c."timestamp" < p.t), 0) AS volume
+  FROM priced p
+)
+SELECT a."timestamp", (SELECT sum(b.volume) FROM nv b
+  WHERE b."timestamp" BETWEEN a."timestamp" - 86400 AND a."timestamp")::DECIMAL(38,0) AS volume
+FROM nv a
+""")

@@ -178,3 +178,25 @@ def priced_labels_sql(body: str) -> str:
 
 # Reference SQL: the processed hour grid.
 PROCESSED_HOURS_SQL = priced_labels_sql("SELECT t AS \"timestamp\", t - 3600 AS since FROM priced")
+
+
+# Reference SQL: the price of every closed label, before the cut at the first missing price.
+HOURLY_PRICE_SQL = priced_labels_sql("""
+SELECT t AS "timestamp", price::DECIMAL(12,6) AS price,
+       CASE WHEN t < 1568764800 THEN 'daily' ELSE 'candle' END AS source
+FROM lp
+""")
+
+# Reference SQL: system-account balances of the latest block strictly before each processed label.
+SYSTEM_BALANCES_SQL = priced_labels_sql("""
+, latest AS (
+  SELECT p.t, (SELECT max(b."timestamp") FROM blocks b WHERE b."timestamp" < p.t) AS bt FROM priced p
+),
+blk AS (SELECT DISTINCT "timestamp", rewardspool_balance, feesink_balance FROM blocks)
+SELECT l.t AS "timestamp", 'SYSREWARDSPOOL' || repeat('A', 40) || 'NQ4Y' AS address, l.bt AS block_timestamp,
+       b.rewardspool_balance::DECIMAL(24,0) AS balance
+FROM latest l JOIN blk b ON b."timestamp" = l.bt
+UNION ALL
+SELECT l.t, 'SYSFEESINK' || repeat('A', 44) || 'KZ7U', l.bt, b.feesink_balance::DECIMAL(24,0)
+FROM latest l JOIN blk b ON b."timestamp" = l.bt
+""")

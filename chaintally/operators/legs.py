@@ -187,3 +187,67 @@ def latest_transfer_legs(legs: DataFrame, keys: list[str] | None = None) -> Data
     return legs.groupBy("address", *keys).agg(
         F.max_by(v, F.struct("index", "rank")).alias("v")
     ).select("address", *keys, "v.*")
+
+
+# Reference SQL (DuckDB, input tables as views): native transfers with the
+# default cursor 0 and until 1576368000, amounts and balances in coins.
+NATIVE_TRANSFERS_SQL = """
+WITH clean AS ({clean})
+SELECT c."index", c."timestamp", c.txid,
+       s.address AS sender, (c.sender_balance / 1000000)::DECIMAL(30,6) AS sender_balance,
+       r.address AS receiver, (c.receiver_balance / 1000000)::DECIMAL(30,6) AS receiver_balance,
+       c.receiver_address_index AS receiver_index, (c.amount / 1000000)::DECIMAL(30,6) AS amount,
+       cl.address AS "close", (c.close_balance / 1000000)::DECIMAL(30,6) AS close_balance,
+       c.close_address_index AS close_index, (c.close_amount / 1000000)::DECIMAL(30,6) AS close_amount
+FROM clean c
+JOIN accounts s ON s."index" = c.sender_address_index
+LEFT JOIN accounts r ON r."index" = c.receiver_address_index
+LEFT JOIN accounts cl ON cl."index" = c.close_address_index
+WHERE c."index" > 0 AND c."timestamp" < 1576368000 AND c.asset_id = -1
+  AND (c.amount != 0 OR (c.amount = 0 AND c.close_amount > 0))
+"""
+
+# Reference SQL: payment legs over [1560211200, 1576368000), written as a plain union of the three roles.
+BALANCE_LEGS_SQL = """
+WITH clean AS ({clean}),
+pay AS (
+  SELECT c.*, s.address AS sender, r.address AS receiver, cl.address AS "close"
+  FROM clean c
+  JOIN accounts s ON s."index" = c.sender_address_index
+  LEFT JOIN accounts r ON r."index" = c.receiver_address_index
+  LEFT JOIN accounts cl ON cl."index" = c.close_address_index
+  WHERE c."type" = 'pay' AND c."timestamp" >= 1560211200 AND c."timestamp" < 1576368000
+),
+legs AS (
+  SELECT "index", "timestamp", txid, 'sender' AS role, 1 AS rnk, sender AS address,
+         sender_address_index AS address_index, sender_balance AS balance FROM pay
+  UNION ALL
+  SELECT "index", "timestamp", txid, 'receiver', 2, receiver, receiver_address_index, receiver_balance FROM pay
+  UNION ALL
+  SELECT "index", "timestamp", txid, 'close', 3, "close", close_address_index, close_balance FROM pay
+)
+SELECT "index", "timestamp", txid, role, address, address_index, balance::DECIMAL(24,0) AS balance
+FROM legs WHERE address IS NOT NULL AND balance IS NOT NULL
+"""
+
+# Reference SQL: each address's latest leg by (index, role rank).
+LATEST_BALANCES_SQL = """
+WITH legs AS ({legs_with_rank})
+SELECT address, "index", "timestamp", txid, role, balance::DECIMAL(24,0) AS balance, address_index
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY address ORDER BY "index" DESC, rnk DESC) AS rn FROM legs
+) WHERE rn = 1
+"""
+
+
+def _legs_sql() -> tuple[str, str, str]:
+    from chaintally.sources.ledger import CLEAN_LEDGER_SQL
+    transfers = NATIVE_TRANSFERS_SQL.replace("{clean}", CLEAN_LEDGER_SQL)
+    legs = BALANCE_LEGS_SQL.replace("{clean}", CLEAN_LEDGER_SQL)
+    with_rank = legs.replace(
+        'SELECT "index", "timestamp", txid, role, address, address_index, balance::DECIMAL(24,0) AS balance\nFROM legs',
+        'SELECT * FROM legs')
+    return transfers, legs, LATEST_BALANCES_SQL.replace("{legs_with_rank}", with_rank)
+
+
+NATIVE_TRANSFERS_SQL, BALANCE_LEGS_SQL, LATEST_BALANCES_SQL = _legs_sql()

@@ -5,10 +5,17 @@ import os
 import pytest
 
 from chaintally import jobs
-from chaintally.operators.activity import HOURLY_ASSET_METRICS_SQL, HOURLY_THROUGHPUT_SQL
+from chaintally.operators.activity import (
+    HOURLY_ASSET_METRICS_SQL,
+    HOURLY_THROUGHPUT_SQL,
+    NATIVE_VOLUME_SQL,
+    TRAILING_NATIVE_VOLUME_SQL,
+    TRANSACTION_METRICS_SQL,
+)
 from chaintally.operators.distribution import BALANCE_METRICS_SQL
 from chaintally.operators.flows import EXCHANGE_INFLOWS_SQL, LARGE_OUTFLOWS_SQL
-from chaintally.operators.hours import PROCESSED_HOURS_SQL
+from chaintally.operators.hours import HOURLY_PRICE_SQL, PROCESSED_HOURS_SQL, SYSTEM_BALANCES_SQL
+from chaintally.operators.legs import BALANCE_LEGS_SQL, LATEST_BALANCES_SQL, NATIVE_TRANSFERS_SQL
 from chaintally.sources.ledger import CLEAN_LEDGER_SQL, HIGH_WATER_MARKS_SQL
 from chaintally.sources.prices import DAILY_PRICES_SQL
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
@@ -23,15 +30,21 @@ CASES = [
     ("exchange_inflow_monitor", EXCHANGE_INFLOWS_SQL, None),
     ("large_outflows", LARGE_OUTFLOWS_SQL, None),
     ("balance_metrics_table", BALANCE_METRICS_SQL, 0.0100001),
+    ("transaction_metrics_table", TRANSACTION_METRICS_SQL, None),
+    ("native_volume_at", NATIVE_VOLUME_SQL, None),
+    ("trailing_native_volume", TRAILING_NATIVE_VOLUME_SQL, None),
+    ("hourly_price", HOURLY_PRICE_SQL, None),
+    ("system_balances_hourly", SYSTEM_BALANCES_SQL, None),
+    ("native_transfers_since", NATIVE_TRANSFERS_SQL, None),
+    ("balance_legs", BALANCE_LEGS_SQL, None),
+    ("latest_balances", LATEST_BALANCES_SQL, None),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,tol", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, data_dir, scale, name, sql, tol):
-    base = os.path.join(data_dir, scale) if scale != "odd" else os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    if not os.path.isdir(base):
-        base = os.path.join(data_dir, scale)
+    base = os.path.join(data_dir, scale)
     df = getattr(jobs, name)(spark, base)
     cols = df.columns
     con = duck(base)
