@@ -374,3 +374,52 @@ def hourly_indicator_job(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
     run_hourly_job(spark, base_dir, out_dir, now)
     return read_output(spark, out_dir, "economics")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views) for queries defined above.
+
+
+def _with_clean(body: str) -> str:
+    return f"WITH clean AS ({LG.CLEAN_LEDGER_SQL})\n{body}"
+
+
+# Readable UTC time columns of every clean-ledger row.
+LEDGER_TIME_COLUMNS_SQL = _with_clean("""
+SELECT "index", "timestamp",
+       strftime(to_timestamp("timestamp") AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS ts_text,
+       strftime(to_timestamp("timestamp") AT TIME ZONE 'UTC', '%Y-%m-%d') AS day_text,
+       CAST(month(to_timestamp("timestamp") AT TIME ZONE 'UTC') AS VARCHAR) || '/' ||
+       CAST(day(to_timestamp("timestamp") AT TIME ZONE 'UTC') AS VARCHAR) || '/' ||
+       CAST(year(to_timestamp("timestamp") AT TIME ZONE 'UTC') AS VARCHAR) AS day_us,
+       ("timestamp" // 86400 * 86400)::BIGINT AS day_start
+FROM clean
+""")
+
+# Labels to process after a stop when nothing is written yet, up to the newest ledger time.
+RESUME_AFTER_STOP_SQL = """
+WITH m AS (SELECT least(1576368000, max("timestamp")) AS hi FROM ledger_txns
+           WHERE "timestamp" BETWEEN 1560211200 AND 1576368000)
+SELECT t AS "timestamp", t - 3600 AS since
+FROM (SELECT unnest(range(1560560400, (SELECT hi FROM m) + 1, 3600)) AS t)
+"""
+
+# Clean-ledger rows of the default range [1560211200, 1576368000).
+SCAN_LEDGER_RANGE_SQL = _with_clean("""
+SELECT * FROM clean WHERE "timestamp" >= 1560211200 AND "timestamp" < 1576368000
+""")
+
+# Latest valid account lookup per address, balance in coins.
+ACCOUNT_SNAPSHOTS_SQL = """
+WITH ok AS (
+  SELECT address, fetched_at, json_extract_string(body, '$.status') AS status,
+         CAST(json_extract(body, '$.balance') AS HUGEINT) AS bal
+  FROM account_snapshots
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.balance') IN ('UBIGINT', 'BIGINT')
+    AND json_type(body, '$.status') = 'VARCHAR'
+)
+SELECT address, status, (bal / 1000000)::DECIMAL(24,6) AS balance, fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC) AS rn FROM ok)
+WHERE rn = 1
+"""

@@ -5,6 +5,12 @@ import os
 import pytest
 
 from chaintally import jobs
+from chaintally.jobs import (
+    ACCOUNT_SNAPSHOTS_SQL,
+    LEDGER_TIME_COLUMNS_SQL,
+    RESUME_AFTER_STOP_SQL,
+    SCAN_LEDGER_RANGE_SQL,
+)
 from chaintally.operators.activity import (
     HOURLY_ASSET_METRICS_SQL,
     HOURLY_THROUGHPUT_SQL,
@@ -38,6 +44,10 @@ CASES = [
     ("native_transfers_since", NATIVE_TRANSFERS_SQL, None),
     ("balance_legs", BALANCE_LEGS_SQL, None),
     ("latest_balances", LATEST_BALANCES_SQL, None),
+    ("ledger_time_columns", LEDGER_TIME_COLUMNS_SQL, None),
+    ("resume_after_stop", RESUME_AFTER_STOP_SQL, None),
+    ("scan_ledger_range", SCAN_LEDGER_RANGE_SQL, None),
+    ("account_snapshot_ingest", ACCOUNT_SNAPSHOTS_SQL, None),
 ]
 
 
