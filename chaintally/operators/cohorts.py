@@ -36,6 +36,15 @@ from chaintally.operators.legs import latest_transfer_legs, transfer_legs
 _INF = 1 << 40
 
 
+def _value(balance, price):
+    """``balance x price`` half-up to 6 places, computed exactly.
+
+    Both operands are narrowed first (balances below 10^18 coins, prices of
+    decimal(12,6)) so the product keeps all 12 decimals and is rounded once.
+    """
+    return F.round(balance.cast("decimal(24,6)") * price.cast(schemas.PRICE), 6)
+
+
 def day_prices(daily: DataFrame, candles: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Day price of each UTC date: ``date``, ``price``; dates without one have no row."""
     cut = F.date_from_unix_date(F.lit(cfg.price_cutover // DAY))
@@ -58,7 +67,7 @@ def value_at_last_move(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     return j.select(
         "address", F.col("timestamp").cast("long"), F.col("balance").cast(schemas.COINS),
         F.col("price").cast(schemas.PRICE),
-        F.round(F.col("balance") * F.col("price"), 6).cast("decimal(38,6)").alias("realized_value"),
+        _value(F.col("balance"), F.col("price")).cast("decimal(38,6)").alias("realized_value"),
     )
 
 
@@ -99,7 +108,7 @@ def cohort_mvrv(transfers: DataFrame, prices: DataFrame, until: int, ages=(30, 6
     latest = latest_transfer_legs(leg_rows, ["age", "cohort"])
     valued = latest.withColumn("date", utc_date("timestamp")).join(prices, "date", "inner").select(
         "age", "cohort", "timestamp", F.col("balance").cast(schemas.COINS).alias("balance"), "price",
-        F.round(F.col("balance") * F.col("price"), 6).alias("rv"),
+        _value(F.col("balance"), F.col("price")).alias("rv"),
     )
     per = valued.groupBy("age", "cohort").agg(
         F.sum("balance").alias("s"), F.sum("rv").alias("r"), F.max_by("price", "timestamp").alias("p")
@@ -153,7 +162,7 @@ def cohort_mvrv_daily(transfers: DataFrame, prices: DataFrame, first: int, last:
     valued = versions.join(prices, "date", "left").select(
         "pos", "death", F.col("price").isNotNull().alias("priced"),
         F.when(F.col("price").isNotNull(), F.col("balance")).otherwise(F.lit(0)).cast("decimal(30,6)").alias("fs"),
-        F.when(F.col("price").isNotNull(), F.round(F.col("balance") * F.col("price"), 6))
+        F.when(F.col("price").isNotNull(), _value(F.col("balance"), F.col("price")))
         .otherwise(F.lit(0)).cast("decimal(38,6)").alias("fr"),
     )
     # One row per (sum, position): births, deaths and each age's young-cohort key.
@@ -227,3 +236,93 @@ def cohort_mvrv_daily(transfers: DataFrame, prices: DataFrame, first: int, last:
         cols.append(F.when(ok, old).cast("double").alias(f"mvrv_{a}_old"))
         cols.append(F.when(ok, young).cast("double").alias(f"mvrv_{a}_young"))
     return e.select(*out, *cols)
+
+
+# Reference SQL (DuckDB, input tables as views): day prices, the latest transfer
+# leg of each address before 1576368000 valued at its day's price, and the
+# snapshot and cohort MVRV over those rows.
+VALUATION_CTES = """
+WITH clean AS ({clean}),
+t AS ({transfers}),
+daily AS ({daily}),
+candles AS ({candles}),
+dates AS (SELECT DISTINCT CAST(to_timestamp("timestamp") AT TIME ZONE 'UTC' AS DATE) AS d FROM t),
+dp AS (
+  SELECT d,
+    CASE WHEN d < DATE '2019-09-18' THEN (SELECT price FROM daily WHERE date = d)
+         ELSE (SELECT arg_max(c.close, c."timestamp") FROM candles c
+               WHERE c.pair = 'algo-usd'
+                 AND c."timestamp" BETWEEN epoch(d + 1)::BIGINT - 43200 AND epoch(d + 1)::BIGINT) END AS price
+  FROM dates
+),
+legs AS (
+  SELECT "index", "timestamp", 1 AS rnk, sender AS address, sender_balance AS balance, {cohort} FROM t
+  UNION ALL SELECT "index", "timestamp", 2, receiver, receiver_balance, {cohort} FROM t
+  UNION ALL SELECT "index", "timestamp", 3, "close", close_balance, {cohort} FROM t
+)
+"""
+
+_LATEST_CTE = """
+, latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY "index" DESC, rnk DESC) AS rn
+                 FROM legs WHERE address IS NOT NULL AND balance IS NOT NULL) WHERE rn = 1
+)
+"""
+
+_VALUED_SELECT = """
+SELECT l.address, l."timestamp", l.balance::DECIMAL(30,6) AS balance, dp.price::DECIMAL(12,6) AS price,
+       round(l.balance * dp.price, 6)::DECIMAL(38,6) AS realized_value
+FROM latest l JOIN dp ON dp.d = CAST(to_timestamp(l."timestamp") AT TIME ZONE 'UTC' AS DATE)
+WHERE dp.price IS NOT NULL
+"""
+
+_SNAPSHOT_SELECT = """
+SELECT 1576368000::BIGINT AS until, sum(balance)::DECIMAL(38,6) AS supply,
+       sum(realized_value)::DECIMAL(38,6) AS realized, arg_max(price, "timestamp")::DECIMAL(12,6) AS last_price,
+       CASE WHEN sum(realized_value) != 0
+            THEN round(sum(balance) * arg_max(price, "timestamp") / sum(realized_value), 6)::DOUBLE END AS mvrv
+FROM v
+"""
+
+_COHORT_BODY = """
+, latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY age, cohort, address ORDER BY "index" DESC, rnk DESC) AS rn
+                 FROM (SELECT * FROM legs, (SELECT unnest([30, 60]) AS age)) x
+                 WHERE address IS NOT NULL AND balance IS NOT NULL
+                   AND cohort = CASE WHEN "timestamp" <= 1576368000 - age * 86400 THEN 'old' ELSE 'young' END)
+  WHERE rn = 1
+),
+valued AS (
+  SELECT l.age, l.cohort, l."timestamp", l.balance, dp.price, round(l.balance * dp.price, 6) AS rv
+  FROM latest l JOIN dp ON dp.d = CAST(to_timestamp(l."timestamp") AT TIME ZONE 'UTC' AS DATE)
+  WHERE dp.price IS NOT NULL
+),
+m AS (
+  SELECT age, cohort, CASE WHEN sum(rv) != 0
+         THEN round((sum(balance) * arg_max(price, "timestamp"))::DECIMAL(38,6) / sum(rv)::DECIMAL(38,6), 6)::DOUBLE
+         END AS mvrv
+  FROM valued GROUP BY age, cohort
+)
+SELECT 1576368000::BIGINT AS until,
+  (SELECT mvrv FROM m WHERE age = 30 AND cohort = 'old') AS mvrv_30_old,
+  (SELECT mvrv FROM m WHERE age = 30 AND cohort = 'young') AS mvrv_30_young,
+  (SELECT mvrv FROM m WHERE age = 60 AND cohort = 'old') AS mvrv_60_old,
+  (SELECT mvrv FROM m WHERE age = 60 AND cohort = 'young') AS mvrv_60_young
+"""
+
+
+def _valuation_sql() -> tuple[str, str, str]:
+    from chaintally.operators.legs import NATIVE_TRANSFERS_BODY
+    from chaintally.sources.ledger import CLEAN_LEDGER_SQL
+    from chaintally.sources.prices import CANDLES_SQL, DAILY_PRICES_SQL
+    base = (VALUATION_CTES.replace("{clean}", CLEAN_LEDGER_SQL).replace("{transfers}", NATIVE_TRANSFERS_BODY)
+            .replace("{daily}", DAILY_PRICES_SQL).replace("{candles}", CANDLES_SQL))
+    plain = base.replace(", {cohort}", "")
+    tagged = base.replace("{cohort}", "c.cohort").replace(
+        "FROM t\n", "FROM t, (SELECT unnest(['old', 'young']) AS cohort) c\n")
+    value = plain + _LATEST_CTE + _VALUED_SELECT
+    snapshot = plain + _LATEST_CTE + ", v AS (" + _VALUED_SELECT + ")\n" + _SNAPSHOT_SELECT
+    return value, snapshot, tagged + _COHORT_BODY
+
+
+VALUE_AT_LAST_MOVE_SQL, SNAPSHOT_MVRV_SQL, COHORT_MVRV_SQL = _valuation_sql()

@@ -190,9 +190,9 @@ def latest_transfer_legs(legs: DataFrame, keys: list[str] | None = None) -> Data
 
 
 # Reference SQL (DuckDB, input tables as views): native transfers with the
-# default cursor 0 and until 1576368000, amounts and balances in coins.
-NATIVE_TRANSFERS_SQL = """
-WITH clean AS ({clean})
+# default cursor 0 and until 1576368000, amounts and balances in coins; the
+# body reads a CTE ``clean`` holding the clean ledger.
+NATIVE_TRANSFERS_BODY = """
 SELECT c."index", c."timestamp", c.txid,
        s.address AS sender, (c.sender_balance / 1000000)::DECIMAL(30,6) AS sender_balance,
        r.address AS receiver, (c.receiver_balance / 1000000)::DECIMAL(30,6) AS receiver_balance,
@@ -206,6 +206,7 @@ LEFT JOIN accounts cl ON cl."index" = c.close_address_index
 WHERE c."index" > 0 AND c."timestamp" < 1576368000 AND c.asset_id = -1
   AND (c.amount != 0 OR (c.amount = 0 AND c.close_amount > 0))
 """
+NATIVE_TRANSFERS_SQL = "WITH clean AS ({clean})" + NATIVE_TRANSFERS_BODY
 
 # Reference SQL: payment legs over [1560211200, 1576368000), written as a plain union of the three roles.
 BALANCE_LEGS_SQL = """

@@ -18,6 +18,7 @@ from chaintally.operators.activity import (
     TRAILING_NATIVE_VOLUME_SQL,
     TRANSACTION_METRICS_SQL,
 )
+from chaintally.operators.cohorts import COHORT_MVRV_SQL, SNAPSHOT_MVRV_SQL, VALUE_AT_LAST_MOVE_SQL
 from chaintally.operators.distribution import BALANCE_METRICS_SQL
 from chaintally.operators.flows import EXCHANGE_INFLOWS_SQL, LARGE_OUTFLOWS_SQL
 from chaintally.operators.hours import HOURLY_PRICE_SQL, PROCESSED_HOURS_SQL, SYSTEM_BALANCES_SQL
@@ -48,6 +49,9 @@ CASES = [
     ("resume_after_stop", RESUME_AFTER_STOP_SQL, None),
     ("scan_ledger_range", SCAN_LEDGER_RANGE_SQL, None),
     ("account_snapshot_ingest", ACCOUNT_SNAPSHOTS_SQL, None),
+    ("value_at_last_move", VALUE_AT_LAST_MOVE_SQL, None),
+    ("snapshot_mvrv", SNAPSHOT_MVRV_SQL, 1e-6),
+    ("cohort_mvrv", COHORT_MVRV_SQL, 1e-6),
 ]
 
 
