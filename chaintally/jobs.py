@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally import schemas
-from chaintally.config import COHORT_DAILY_FIRST, DEFAULT, GENESIS_TIME
+from chaintally.config import COHORT_DAILY_FIRST, DEFAULT, FEE_SINK, GENESIS_TIME, REWARDS_POOL
 from chaintally.functions import columns as C
 from chaintally.operators import activity as A
 from chaintally.operators import cohorts as CO
@@ -423,3 +423,56 @@ SELECT address, status, (bal / 1000000)::DECIMAL(24,6) AS balance, fetched_at AT
 FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC) AS rn FROM ok)
 WHERE rn = 1
 """
+
+# The balance state seeded from genesis into an empty state.
+SEED_STATE_SQL = """
+SELECT address, "index", "timestamp", txid, balance, price, realized_cap FROM genesis_balances
+"""
+
+# Genesis state upserted with the latest legs of [1560211200, 1576368000) valued at 0.25.
+UPSERT_BALANCES_SQL = f"""
+WITH legs AS ({{legs}}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY "index" DESC, rnk DESC) AS rn
+                 FROM legs) WHERE rn = 1
+),
+upd AS (
+  SELECT address, "index", "timestamp", txid, balance::DECIMAL(24,0) AS balance, 0.2500::DECIMAL(8,4) AS price,
+         round(balance * 0.25, 4)::DECIMAL(28,4) AS realized_cap FROM latest
+)
+SELECT * FROM upd
+UNION ALL
+SELECT g.address, g."index", g."timestamp", g.txid, g.balance, g.price, g.realized_cap
+FROM genesis_balances g WHERE g.address NOT IN (SELECT address FROM upd)
+"""
+
+# Genesis state with the system accounts set from the newest block before 1576368000, at price 0.25.
+APPLY_SYSTEM_BALANCES_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT "timestamp", rewardspool_balance, feesink_balance FROM blocks
+  WHERE "timestamp" = (SELECT max("timestamp") FROM blocks WHERE "timestamp" < 1576368000)
+),
+sys AS (
+  SELECT '{REWARDS_POOL}' AS address, "timestamp", rewardspool_balance AS balance FROM b
+  UNION ALL SELECT '{FEE_SINK}', "timestamp", feesink_balance FROM b
+)
+SELECT g.address, g."index",
+       coalesce(s."timestamp", g."timestamp") AS "timestamp",
+       CASE WHEN s.address IS NULL THEN g.txid ELSE 'special_address' END AS txid,
+       coalesce(s.balance, g.balance)::DECIMAL(24,0) AS balance,
+       CASE WHEN s.address IS NULL THEN g.price ELSE 0.2500 END::DECIMAL(8,4) AS price,
+       CASE WHEN s.address IS NULL THEN g.realized_cap ELSE round(s.balance * 0.25, 4) END::DECIMAL(28,4)
+         AS realized_cap
+FROM genesis_balances g LEFT JOIN sys s ON s.address = g.address
+"""
+
+
+def _state_sql() -> str:
+    from chaintally.operators.legs import BALANCE_LEGS_SQL
+    with_rank = BALANCE_LEGS_SQL.replace(
+        'SELECT "index", "timestamp", txid, role, address, address_index, balance::DECIMAL(24,0) AS balance\nFROM legs',
+        'SELECT * FROM legs')
+    return UPSERT_BALANCES_SQL.replace("{legs}", with_rank)
+
+
+UPSERT_BALANCES_SQL = _state_sql()

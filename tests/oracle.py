@@ -24,6 +24,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
         v = v.date()
     if isinstance(v, Decimal):
@@ -36,8 +38,10 @@ def _norm(v):
 
 
 def rows_of_sql(con, sql: str, cols):
-    df = con.execute(sql).fetchdf()
-    return sorted(tuple(_norm(r[c]) for c in cols) for _, r in df.astype(object).iterrows())
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    pos = [names.index(c) for c in cols]
+    return sorted(tuple(_norm(r[i]) for i in pos) for r in cur.fetchall())
 
 
 def rows_of_spark(df, cols):

@@ -7,6 +7,9 @@ import pytest
 from chaintally import jobs
 from chaintally.jobs import (
     ACCOUNT_SNAPSHOTS_SQL,
+    APPLY_SYSTEM_BALANCES_SQL,
+    SEED_STATE_SQL,
+    UPSERT_BALANCES_SQL,
     LEDGER_TIME_COLUMNS_SQL,
     RESUME_AFTER_STOP_SQL,
     SCAN_LEDGER_RANGE_SQL,
@@ -52,6 +55,9 @@ CASES = [
     ("value_at_last_move", VALUE_AT_LAST_MOVE_SQL, None),
     ("snapshot_mvrv", SNAPSHOT_MVRV_SQL, 1e-6),
     ("cohort_mvrv", COHORT_MVRV_SQL, 1e-6),
+    ("seed_state_tables", SEED_STATE_SQL, None),
+    ("upsert_balances", UPSERT_BALANCES_SQL, None),
+    ("apply_system_balances", APPLY_SYSTEM_BALANCES_SQL, None),
 ]
 
 
