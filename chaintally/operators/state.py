@@ -162,3 +162,26 @@ def apply_system_balances(state: DataFrame, system_at: DataFrame, price, cfg: Ch
         F.when(hit, new_price).otherwise(F.col("price")).cast(schemas.STORED_PRICE).alias("price"),
         F.when(hit, new_rc).otherwise(F.col("realized_cap")).cast(schemas.REALIZED).alias("realized_cap"),
     )
+
+
+def _mark_to_price_sql() -> str:
+    from chaintally.operators.hours import priced_labels_sql
+    from chaintally.operators.legs import BALANCE_LEGS_SQL
+    # The CTEs of the legs query (clean, pay, legs), without its final SELECT.
+    ctes = BALANCE_LEGS_SQL.split("WITH ", 1)[1]
+    ctes = ctes[:ctes.rindex("\nSELECT")]
+    return priced_labels_sql(", " + ctes + """,
+hourly AS (
+  SELECT p.t AS hour, p.price, l.*, row_number() OVER (
+    PARTITION BY p.t, l.address ORDER BY l."index" DESC, l.rnk DESC) AS rn
+  FROM priced p JOIN legs l ON l."timestamp" >= p.t - 3600 AND l."timestamp" < p.t
+  WHERE l.address IS NOT NULL AND l.balance IS NOT NULL
+)
+SELECT hour, address, "index", txid, balance::DECIMAL(24,0) AS balance, price::DECIMAL(12,6) AS price,
+       round(balance * price, 4)::DECIMAL(28,4) AS realized_cap
+FROM hourly WHERE rn = 1
+""")
+
+
+# Reference SQL: each hour's latest legs valued at that hour's price.
+MARK_TO_PRICE_SQL = _mark_to_price_sql()

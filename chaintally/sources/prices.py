@@ -138,3 +138,12 @@ WITH items AS (
 )
 SELECT pair, "timestamp", arg_max(close, fetched_at) AS close FROM c GROUP BY pair, "timestamp"
 """
+
+# Reference SQL: the next page request per pair, from the newest saved candle.
+PRICE_JOB_RESUME_SQL = """
+WITH candles AS ({candles}),
+newest AS (SELECT pair, max("timestamp") AS since FROM candles GROUP BY pair),
+pairs AS (SELECT pair FROM newest UNION SELECT 'algo-usd')
+SELECT p.pair, coalesce(n.since, 1567296000)::BIGINT AS since, (coalesce(n.since, 1567296000) + 86399)::BIGINT AS until
+FROM pairs p LEFT JOIN newest n ON n.pair = p.pair
+""".replace("{candles}", CANDLES_SQL)

@@ -27,7 +27,8 @@ from chaintally.operators.flows import EXCHANGE_INFLOWS_SQL, LARGE_OUTFLOWS_SQL
 from chaintally.operators.hours import HOURLY_PRICE_SQL, PROCESSED_HOURS_SQL, SYSTEM_BALANCES_SQL
 from chaintally.operators.legs import BALANCE_LEGS_SQL, LATEST_BALANCES_SQL, NATIVE_TRANSFERS_SQL
 from chaintally.sources.ledger import CLEAN_LEDGER_SQL, HIGH_WATER_MARKS_SQL
-from chaintally.sources.prices import DAILY_PRICES_SQL
+from chaintally.operators.state import MARK_TO_PRICE_SQL
+from chaintally.sources.prices import DAILY_PRICES_SQL, PRICE_JOB_RESUME_SQL
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -58,6 +59,8 @@ CASES = [
     ("seed_state_tables", SEED_STATE_SQL, None),
     ("upsert_balances", UPSERT_BALANCES_SQL, None),
     ("apply_system_balances", APPLY_SYSTEM_BALANCES_SQL, None),
+    ("mark_to_price", MARK_TO_PRICE_SQL, None),
+    ("price_job_resume", PRICE_JOB_RESUME_SQL, None),
 ]
 
 

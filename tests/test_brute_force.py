@@ -189,3 +189,20 @@ def test_economics_from_the_state_after_each_hour(spark, base):
                 assert g[k] is not None and abs(g[k] - v) <= 0.0010001, (t, k, g[k], v)
             else:
                 assert g[k] == v, (t, k, g[k], v)
+
+
+def test_state_views_after_an_hour(spark, base):
+    labels = sorted(r.timestamp for r in jobs.processed_hours(spark, base).collect())
+    at = labels[len(labels) // 2]
+    state = {}
+    for r in sorted(jobs.balance_history(spark, base).collect(), key=lambda r: r.hour):
+        if r.hour <= at:
+            state[r.address] = (r.address, r["index"], r.timestamp, r.txid, r.balance, r.price, r.realized_cap)
+    got = {tuple(r) for r in jobs.balance_state_table(spark, base, at=at).collect()}
+    assert got == set(state.values())
+    listed = {r.address for r in spark.read.parquet(os.path.join(base, "exceptional_list.parquet")).collect()}
+    got = {tuple(r) for r in jobs.exceptional_balances(spark, base, at=at).collect()}
+    assert got == {v for a, v in state.items() if a in listed}
+    circ = jobs.circulating_supply(spark, base, at=at).first()
+    assert circ.timestamp == at
+    assert circ.circulating_supply == sum((v[4] for v in state.values()), Decimal(0)) / Decimal(10**6)
