@@ -27,6 +27,8 @@ def _by_address():
 
 
 def _running():
+    # Used only on tables with one row per hour: its single partition holds
+    # as many rows as the span has hours, whatever the ledger's size.
     return Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
 
 

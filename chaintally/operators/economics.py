@@ -17,6 +17,7 @@ from chaintally.config import DEFAULT, ChainConfig
 from chaintally.functions.columns import ratio
 
 def _earlier():
+    # Over the per-hour table only (one row per label), so one partition is small.
     return Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -36,6 +36,12 @@ def resolve_addresses(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The sender must resolve (inner join); the receiver and close-to party may
     not (left joins). Account ids are unique, so no row is multiplied.
+
+    Over the whole ledger the hot sender makes one join key very large. The
+    account side holds a single row for it, so adaptive execution's skew
+    handling splits that key's ledger partition into many tasks and repeats
+    the one account row for each; no task has to hold the key's rows. The
+    monitors call this only after their filters, on a small fraction of rows.
     """
     out = (
         ledger.join(_lookup(accounts, "sender_address_index", "sender"), "sender_address_index", "inner")
