@@ -268,26 +268,27 @@ def market_cap_expanding_stddev(spark: SparkSession, base_dir: str, now: int | N
 def exchange_inflow_monitor(spark: SparkSession, base_dir: str, since_index: int = 0,
                             min_coins: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return FL.exchange_inflows(ctx.ledger, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
+    rows = ctx.clean_where(FL.inflow_filter(since_index, min_coins, ctx.cfg))
+    return FL.exchange_inflows(rows, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
 
 
 def large_outflows(spark: SparkSession, base_dir: str, min_coins: int | None = None,
                    until: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return FL.outflows_to_untracked(ctx.transfers(0, until), ctx.tables.exceptional_list, min_coins)
+    return FL.outflows_to_untracked(ctx.monitored_transfers(until, min_coins), ctx.tables.exceptional_list, min_coins)
 
 
 def propagate_tracked(spark: SparkSession, base_dir: str, until: int | None = None) -> DataFrame:
     """The watch list grown along close-outs (runs the fixpoint eagerly)."""
     ctx = LedgerContext(spark, base_dir)
-    return FL.propagate_tracked(FL.close_edges(ctx.transfers(0, until)), ctx.tables.exceptional_list)
+    return FL.propagate_tracked(FL.close_edges(ctx.monitored_transfers(until)), ctx.tables.exceptional_list)
 
 
 def watchlist_alert_job(spark: SparkSession, base_dir: str, min_coins: int | None = None,
                         until: int | None = None) -> DataFrame:
     """Propagate the watch list, then report large transfers to untracked addresses."""
     ctx = LedgerContext(spark, base_dir)
-    transfers = ctx.transfers(0, until)
+    transfers = ctx.monitored_transfers(until, min_coins)
     tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
     return FL.outflows_to_untracked(transfers, tracked, min_coins)
 
@@ -296,7 +297,7 @@ def watchlist_alerts_in_order(spark: SparkSession, base_dir: str, min_coins: int
                               until: int | None = None) -> DataFrame:
     """Large transfers from addresses tracked at that moment to addresses untracked at that moment."""
     ctx = LedgerContext(spark, base_dir)
-    transfers = ctx.transfers(0, until)
+    transfers = ctx.monitored_transfers(until, min_coins)
     tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
     return FL.tracked_at(transfers, tracked, min_coins)
 

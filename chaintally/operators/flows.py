@@ -16,6 +16,15 @@ from chaintally.operators.legs import resolve_addresses
 from chaintally.plans.sinks import materialize
 
 
+def inflow_filter(since_index: int = 0, min_coins: int | None = None, cfg: ChainConfig = DEFAULT):
+    """Payments after the cursor whose amount or close amount is above ``min_coins``."""
+    from chaintally.config import EXCHANGE_MIN_COINS
+    min_coins = EXCHANGE_MIN_COINS if min_coins is None else min_coins
+    thr = F.lit(min_coins * cfg.unit).cast("decimal(38,0)")
+    return (F.col("type") == "pay") & (F.col("index") > since_index) & (
+        (F.col("amount") > thr) | (F.col("close_amount") > thr))
+
+
 def exchange_inflows(ledger: DataFrame, accounts: DataFrame, exchanges: DataFrame, since_index: int = 0,
                      min_coins: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Payments after a cursor into exchange addresses, above a threshold.
@@ -25,13 +34,7 @@ def exchange_inflows(ledger: DataFrame, accounts: DataFrame, exchanges: DataFram
     list, never the close-to party. One row per payment and distinct owner
     listed for the receiver.
     """
-    from chaintally.config import EXCHANGE_MIN_COINS
-    min_coins = EXCHANGE_MIN_COINS if min_coins is None else min_coins
-    thr = F.lit(min_coins * cfg.unit).cast("decimal(38,0)")
-    rows = ledger.where(
-        (F.col("type") == "pay") & (F.col("index") > since_index)
-        & ((F.col("amount") > thr) | (F.col("close_amount") > thr))
-    )
+    rows = ledger.where(inflow_filter(since_index, min_coins, cfg))
     owners = exchanges.select(F.col("address").alias("receiver"), "owner").distinct()
     r = resolve_addresses(rows, accounts).join(owners, "receiver", "inner")
     return r.select(

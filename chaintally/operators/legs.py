@@ -138,6 +138,16 @@ def latest_balances(ledger: DataFrame, accounts: DataFrame, since: int | None =
     )
 
 
+def native_transfer_filter(since_index: int = 0, until: int | None = None, cfg: ChainConfig = DEFAULT):
+    """The ledger rows that are native transfers after a cursor and before a time."""
+    until = cfg.now if until is None else until
+    amt, close = F.col("amount"), F.col("close_amount")
+    return (
+        (F.col("index") > since_index) & (F.col("timestamp") < until) & (F.col("asset_id") == cfg.native_asset)
+        & ((amt != 0) | ((amt == 0) & (close > 0)))
+    )
+
+
 def native_transfers(ledger: DataFrame, accounts: DataFrame, since_index: int = 0, until: int | None = None,
                      cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Native-coin transfers after a ledger cursor and before a time, in coins.
@@ -147,12 +157,7 @@ def native_transfers(ledger: DataFrame, accounts: DataFrame, since_index: int =
     The filters are applied before the address lookups, and the ones on
     ``index``, ``timestamp`` and ``asset_id`` reach the Parquet scan.
     """
-    until = cfg.now if until is None else until
-    amt, close = F.col("amount"), F.col("close_amount")
-    rows = ledger.where(
-        (F.col("index") > since_index) & (F.col("timestamp") < until) & (F.col("asset_id") == cfg.native_asset)
-        & ((amt != 0) | ((amt == 0) & (close > 0)))
-    )
+    rows = ledger.where(native_transfer_filter(since_index, until, cfg))
     r = resolve_addresses(rows, accounts)
     return r.select(
         "index", "timestamp", "txid",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintally.config import DEFAULT, ChainConfig
 from chaintally.operators import distribution as D
@@ -126,5 +127,21 @@ class LedgerContext:
         return trailing_volume(self.native, seconds, self.cfg)
 
     # Transfers --------------------------------------------------------------------
+    def clean_where(self, predicate) -> DataFrame:
+        """Clean-ledger rows passing ``predicate``, deduplicating only candidate copies."""
+        if self._clean is not None:
+            return self.ledger.where(predicate)
+        return LG.clean_where(self.raw_ledger, predicate, cfg=self.cfg)
+
+    def monitored_transfers(self, until: int | None = None, min_coins: int | None = None) -> DataFrame:
+        """Native transfers the watch-list monitors need: close-outs, and transfers above ``min_coins``."""
+        from chaintally.config import LARGE_OUTFLOW_COINS
+        min_coins = LARGE_OUTFLOW_COINS if min_coins is None else min_coins
+        keep = L.native_transfer_filter(0, until, self.cfg) & (
+            F.col("close_address_index").isNotNull()
+            | (F.col("amount") > F.lit(min_coins * self.cfg.unit).cast("decimal(38,0)"))
+        )
+        return L.native_transfers(self.clean_where(keep), self.accounts, 0, until, self.cfg)
+
     def transfers(self, since_index: int = 0, until: int | None = None) -> DataFrame:
         return L.native_transfers(self.ledger, self.accounts, since_index, until, self.cfg)

@@ -61,6 +61,24 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     return Cleaned(first, quarantine)
 
 
+def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """``clean_ledger(raw).ledger.where(predicate)``, without deduplicating the whole log.
+
+    Monitors keep a tiny fraction of the ledger. The indexes with at least one
+    copy that passes ``predicate`` are found first, with the predicate pushed
+    into the scan; only the copies of those indexes are deduplicated, and the
+    predicate is applied again to the copy that wins. The kept copy of any
+    index in the full result has a passing copy, so nothing is missed, and
+    the large shuffle of the full deduplication becomes a scan plus a small
+    join (broadcast by adaptive execution once the candidate side is measured).
+    """
+    cfg = cfg.with_now(now)
+    valid = valid_rows(raw, cfg=cfg)
+    candidates = valid.where(predicate).select("index").distinct()
+    copies = valid.join(candidates, "index", "left_semi")
+    return clean_ledger(copies, cfg=cfg).ledger.where(predicate)
+
+
 def valid_rows(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Rows with a plausible timestamp, before deduplication.
 
