@@ -477,3 +477,22 @@ def _state_sql() -> str:
 
 
 UPSERT_BALANCES_SQL = _state_sql()
+
+
+def seed_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, bool]:
+    """Create the balance state and the two address registries under ``out_dir``.
+
+    Each table is written from its source (genesis balances, exceptional
+    list, exchange list) only when it has no row yet; a second run changes
+    nothing. Returns which tables were written.
+    """
+    import os
+
+    from chaintally.plans.sinks import write_if_empty
+    t = Tables(spark, base_dir)
+    seeds = {
+        "balance_state": R.seed_balance_state(spark.createDataFrame([], schemas.BALANCE_STATE), t.genesis_balances),
+        "exceptional_registry": R.load_address_registry(t.exceptional_list),
+        "exchange_registry": R.load_address_registry(t.exchange_list),
+    }
+    return {name: write_if_empty(spark, os.path.join(out_dir, name), rows) for name, rows in seeds.items()}

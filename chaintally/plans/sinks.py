@@ -11,6 +11,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,3 +88,23 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def write_table(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Append to (``append``) or replace (``overwrite``) the Parquet table at ``path``."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+    df.write.mode(mode).parquet(path)
+
+
+def high_water_mark(spark: SparkSession, path: str, column: str, default=None, schema: str | None = None):
+    """The greatest ``column`` of the table at ``path``, or ``default`` when it has no row.
+
+    A job resumes from here: an empty or missing table gives the caller's
+    fixed starting point.
+    """
+    if not table_exists(spark, path):
+        return default
+    reader = spark.read.schema(schema) if schema else spark.read
+    value = reader.parquet(path).agg(F.max(column)).first()[0]
+    return default if value is None else value
