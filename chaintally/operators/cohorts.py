@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from chaintally import schemas
 from chaintally.config import DAY, DEFAULT, ChainConfig
-from chaintally.functions.columns import day_start, utc_date
+from chaintally.functions.columns import utc_date
 from chaintally.operators.hours import candle_price_by_label
 from chaintally.operators.legs import latest_transfer_legs, transfer_legs
 

@@ -81,7 +81,6 @@ def propagate_tracked(edges: DataFrame, seeds: DataFrame, checkpoint: bool = Tru
     Each round's table is checkpointed to the session's checkpoint folder, so
     the lineage stays short and a lost executor recomputes one round only.
     """
-    spark = edges.sparkSession
     e = edges.select("sender", F.col("close").alias("address"), "index")
     if checkpoint:
         e = materialize(e)
@@ -113,7 +112,6 @@ def propagate_tracked(edges: DataFrame, seeds: DataFrame, checkpoint: bool = Tru
         tracked = nxt.drop("_changed")
         if delta.isEmpty():
             break
-    del spark
     return tracked
 
 

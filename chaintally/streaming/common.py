@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintally import schemas
-from chaintally.plans.sinks import table_exists
 
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -43,13 +42,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     w.parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every batch written under ``root``, or None before the first one."""
-    if not table_exists(spark, root):
-        return None
-    return spark.read.parquet(root)
-
-
 def start(stream: DataFrame, name: str, checkpoint: str, handler=None, output_mode: str = "append",
           trigger: dict | None = None) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` handler and a checkpoint.
