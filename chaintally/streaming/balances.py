@@ -10,6 +10,11 @@ reduction of the genesis rows and those per-batch rows. A late row with a
 greater index wins whenever it arrives; one with a smaller index never does.
 A replayed batch rewrites its own folder, so nothing counts twice, and the
 state never expires.
+
+``compact_balances`` folds everything written so far into a snapshot tagged
+with the last batch it covers; readers then start from the newest snapshot
+and reduce only the batches after it, so reads stay proportional to the
+number of addresses plus the recent batches.
 """
 
 from __future__ import annotations
@@ -46,16 +51,54 @@ def start_balances(stream: DataFrame, accounts: DataFrame, out_dir: str, checkpo
                  lambda df, bid: write_batch(batch_latest(df, accounts, cfg), changes, bid), trigger=trigger)
 
 
-def read_balances(spark: SparkSession, out_dir: str, genesis: DataFrame) -> DataFrame:
-    """The balance state: genesis rows upserted with every leg written so far."""
-    rows = genesis.select(*COLUMNS, F.lit(0).alias("rank"))
+def _newest_snapshot(spark: SparkSession, out_dir: str):
+    path = os.path.join(out_dir, "snapshots")
+    if not table_exists(spark, path):
+        return None, None
+    snaps = spark.read.parquet(path)
+    through = snaps.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, None
+    return snaps.where(F.col("through") == through).drop("through"), through
+
+
+def _fold(spark: SparkSession, out_dir: str, genesis: DataFrame, upto: int | None = None) -> DataFrame:
+    """Newest snapshot (or genesis) plus the batches after it, up to ``upto``, reduced per address."""
+    snap, through = _newest_snapshot(spark, out_dir)
+    rows = genesis.select(*COLUMNS, F.lit(0).alias("rank")) if snap is None else snap.select(*COLUMNS, "rank")
     changes = os.path.join(out_dir, "changes")
     if table_exists(spark, changes):
-        rows = rows.unionByName(spark.read.parquet(changes).select(*COLUMNS, "rank"))
+        recent = spark.read.parquet(changes)
+        if through is not None:
+            recent = recent.where(F.col("batch_id") > through)
+        if upto is not None:
+            recent = recent.where(F.col("batch_id") <= upto)
+        rows = rows.unionByName(recent.select(*COLUMNS, "rank"))
     v = F.struct("index", "rank", "timestamp", "txid", "balance")
-    out = rows.groupBy("address").agg(F.max(v).alias("v")).select("address", "v.*")
-    return out.select(
+    return rows.groupBy("address").agg(F.max(v).alias("v")).select("address", "v.*")
+
+
+def read_balances(spark: SparkSession, out_dir: str, genesis: DataFrame) -> DataFrame:
+    """The balance state: genesis rows (or the newest snapshot) upserted with the legs written since."""
+    return _fold(spark, out_dir, genesis).select(
         "address", F.col("index").cast("long"), F.col("timestamp").cast("long"), "txid",
         F.col("balance").cast(schemas.BASE), "rank",
     )
 
+
+def compact_balances(spark: SparkSession, out_dir: str, genesis: DataFrame) -> int | None:
+    """Write the current state as a snapshot covering every batch so far; returns that batch id.
+
+    Safe to run while the stream runs: batches written after the snapshot's
+    last batch are still read on top of it. Older snapshots and batches are
+    left in place for the caller to expire.
+    """
+    changes = os.path.join(out_dir, "changes")
+    if not table_exists(spark, changes):
+        return None
+    through = spark.read.parquet(changes).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    state = _fold(spark, out_dir, genesis, upto=through)
+    state.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshots", f"through={through}"))
+    return through

@@ -95,6 +95,10 @@ def test_balance_stream_matches_upsert_of_latest_legs(spark, base):
     SB.start_balances(ledger_stream(spark, os.path.join(run, "in"), 1), t.accounts, os.path.join(run, "out"),
                       os.path.join(run, "ck"), trigger=ONCE).awaitTermination()
     got = SB.read_balances(spark, os.path.join(run, "out"), t.genesis_balances)
+    before = rows(got)
+    # A snapshot covering every batch leaves the state as it was.
+    assert SB.compact_balances(spark, os.path.join(run, "out"), t.genesis_balances) is not None
+    assert rows(SB.read_balances(spark, os.path.join(run, "out"), t.genesis_balances)) == before
     led = jobs.ledger_load_validate(spark, base)
     latest = latest_balances(led, t.accounts).select(
         "address", "index", "timestamp", "txid", "balance",
@@ -129,3 +133,22 @@ def test_flow_monitor_streams_match_batch(spark, base):
     got = SM.read_watchlist_alerts(spark, os.path.join(run, "watch"), 1000)
     assert got.count() > 0
     assert rows(got) == rows(jobs.watchlist_alerts_in_order(spark, base, min_coins=1000))
+
+
+def test_balance_stream_compacted_mid_way_matches_batch(spark, base):
+    run = _run_dir()
+    files = _ledger_files(spark, base, run)
+    t = Tables(spark, base)
+    src, out, ck = (os.path.join(run, n) for n in ("in", "out", "ck"))
+    copy_files(files[:3], src)
+    SB.start_balances(ledger_stream(spark, src, 1), t.accounts, out, ck, trigger=ONCE).awaitTermination()
+    assert SB.compact_balances(spark, out, t.genesis_balances) is not None
+    copy_files(files[3:], src)
+    SB.start_balances(ledger_stream(spark, src, 1), t.accounts, out, ck, trigger=ONCE).awaitTermination()
+    got = SB.read_balances(spark, out, t.genesis_balances)
+    led = jobs.ledger_load_validate(spark, base)
+    latest = latest_balances(led, t.accounts).select(
+        "address", "index", "timestamp", "txid", "balance",
+        F.lit(None).cast("decimal(8,4)").alias("price"), F.lit(None).cast("decimal(28,4)").alias("realized_cap"))
+    cols = ["address", "index", "timestamp", "txid", "balance"]
+    assert rows(got, cols) == rows(upsert_balances(t.genesis_balances, latest), cols)
