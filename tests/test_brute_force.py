@@ -206,3 +206,44 @@ def test_state_views_after_an_hour(spark, base):
     circ = jobs.circulating_supply(spark, base, at=at).first()
     assert circ.timestamp == at
     assert circ.circulating_supply == sum((v[4] for v in state.values()), Decimal(0)) / Decimal(10**6)
+
+
+def test_tracked_registry_report_joins_its_sources(spark, base):
+    tracked = {r.address: r for r in jobs.propagate_tracked(spark, base).collect()}
+    listing = {}
+    for r in spark.read.parquet(os.path.join(base, "exceptional_list.parquet")).collect():
+        listing.setdefault(r.address, []).append((r.owner, r.url))
+    snaps = {r.address: r for r in jobs.account_snapshot_ingest(spark, base).collect()}
+    latest = {}
+    for r in jobs.native_transfers_since(spark, base).collect():
+        for rank, (addr, bal, idx) in enumerate(
+                [(r.sender, r.sender_balance, None), (r.receiver, r.receiver_balance, r.receiver_index),
+                 (r.close, r.close_balance, r.close_index)], start=1):
+            if addr is None or bal is None:
+                continue
+            if addr not in latest or (r["index"], rank) > latest[addr][0]:
+                latest[addr] = ((r["index"], rank), bal, idx, r.txid)
+    got = {r.address: r for r in jobs.tracked_registry_report(spark, base).collect()}
+    assert set(got) == set(tracked)
+    for a, r in got.items():
+        if tracked[a].seed:
+            assert (r.owner, r.url) in listing[a]
+        else:
+            assert r.owner == "tracked" and r.url is None
+        assert r.status == (snaps[a].status if a in snaps else None)
+        if a in latest:
+            assert r.balance == latest[a][1] and r.txid == latest[a][3]
+        else:
+            assert r.balance == (snaps[a].balance if a in snaps else None)
+            assert r.account_index == 0 and r.txid is None
+
+
+def test_registry_prefers_filled_fields(spark, base):
+    rows = spark.read.parquet(os.path.join(base, "exceptional_list.parquet")).collect()
+    got = {r.address: r for r in jobs.load_address_registry(spark, base).collect()}
+    assert set(got) == {r.address for r in rows if r.address is not None}
+    for a, g in got.items():
+        copies = [r for r in rows if r.address == a]
+        assert (g.owner, g.url) in {(r.owner, r.url) for r in copies}
+        if any(r.owner is not None for r in copies):
+            assert g.owner is not None
