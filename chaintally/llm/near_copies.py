@@ -7,8 +7,8 @@ is kept. Two texts keep the same dart with the probability of their weighted Jac
 similarity, at a cost that hardly depends on the number of coordinates.
 
 Texts that share a band of coordinates are candidates. In each band all are compared
-with the smallest one, and those that aren't similar to it with their neighbours in a
-random order, so that the work grows with the candidates and not with their pairs.
+with the smallest one, and those that no link has brought to its group with their
+neighbours in a random order, so that the work grows with the candidates and not with their pairs.
 Every link is checked exactly.
 """
 
@@ -124,19 +124,29 @@ def _compare(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                   .mapInArrow(_checked(least), "a binary, b binary, similar boolean"), "compared")
 
 
-def _links(bands: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs of similar texts that connect all candidates found similar; ``bands`` has ``key``, ``band``, ``hub`` and ``n``."""
-    to_hub = bands.where("key <> hub")
-    compared = _compare(to_hub.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), texts, least)
-    apart = compared.where("not similar").select(F.col("a").alias("key"), F.col("b").alias("hub"), F.lit(True).alias("apart"))
-    part = F.pmod(F.xxhash64("key", "band"), F.ceil(F.col("n") / PART))
+def _roots(bands: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``root`` of all texts that are linked; ``bands`` has ``key``, ``band``, ``hub`` and ``n``.
+
+    Texts that other links have already brought to the group of their hub need no more
+    comparisons.
+    """
+    to_hub = bands.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    roots = components(_compare(to_hub, texts, least).where("similar"))
+    grouped = (bands.join(roots.select(F.col("node").alias("key"), "root"), "key", "left")
+               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
+               .withColumns({"root": F.coalesce("root", "key"), "hub_root": F.coalesce("hub_root", "hub")}))
+    apart = stored(grouped.select("band", "key", "root", "n", (F.col("root") != F.col("hub_root")).alias("open"), (F.col("key") == F.col("hub")).alias("is_hub")), "grouped-bands")
     order = Window.partitionBy("band", "part").orderBy("place", "key")
-    near = [f(F.col("key"), k).over(order) for f in (F.lag, F.lead) for k in range(1, REACH + 1)]
-    left = bands.join(apart.select("hub").distinct(), "hub", "left_semi").where("key <> hub").join(apart, ["key", "hub"], "left")
-    others = (left.withColumns({"part": part, "place": F.xxhash64("band", "key")})
-              .select("key", "apart", F.array_compact(F.array(*near)).alias("near")).where("apart")
-              .select("key", F.explode("near").alias("other")).select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())
-    return compared.union(_compare(others, texts, least)).where("similar").select("a", "b")
+    near = F.array_compact(F.array(*(F.lag(F.struct("key", "root", "open"), k).over(order) for k in range(1, REACH + 1))))
+    others = (apart.where("not is_hub").join(apart.where("open").select("band").distinct(), "band", "left_semi")
+              .withColumns({"part": F.pmod(F.xxhash64("key", "band"), F.ceil(F.col("n") / PART)), "place": F.xxhash64("band", "key")})
+              .select("key", "root", "open", near.alias("near"))
+              .select("key", F.explode(F.filter("near", lambda x: (x["root"] != F.col("root")) & (x["open"] | F.col("open")))).alias("other"))
+              .select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b")).distinct())
+    more = _compare(others, texts, least).where("similar").select("a", "b")
+    if more.isEmpty():
+        return roots
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def near_copy_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -162,7 +172,7 @@ def near_copy_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFr
     wanted = shared.select("key").distinct().join(distinct.select("key", F.col("id").alias("least")), "key")
     texts = stored(rows.select("key", "id", "text").join(wanted, "key").where(F.col("id").eqNullSafe(F.col("least")))
                    .groupBy("key").agg(F.first("text").alias("text")), "candidate-texts")
-    roots = components(_links(shared, texts, least))
+    roots = _roots(shared, texts, least)
 
     rooted = distinct.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = rooted.groupBy("root").agg(F.min("id").alias("group_id"), F.sum("n").alias("group_size"),
