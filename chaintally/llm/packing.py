@@ -40,7 +40,7 @@ _AMID_SPACE = re.compile(r"\s (?:\s|\Z)")
 _MAYBE_SPACE = np.zeros(256, bool)
 _MAYBE_SPACE[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 _FIRST = np.uint64(0xA5A5A5A5A5A5A5A5)
-_TEXTS = 12 << 20
+_TEXTS = 4 << 20
 
 
 @cache
