@@ -48,10 +48,14 @@ def anchors(text: str) -> np.ndarray:
     return found[np.sort(np.unique(found, return_index=True)[1])]
 
 
+def fingerprint_of(text: str | None) -> str:
+    """The anchors of a text as hexadecimal digits; null is an empty text."""
+    return anchors(text or "").astype(">u4").tobytes().hex()
+
+
 @F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
-    """The anchors of each text as hexadecimal digits; null is an empty text."""
-    return text.map(lambda t: anchors(t or "").astype(">u4").tobytes().hex())
+    return text.map(fingerprint_of)
 
 
 def shared_in_order(a: str, b: str) -> float:
