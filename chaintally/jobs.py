@@ -82,14 +82,15 @@ def seed_state_tables(spark: SparkSession, base_dir: str, existing: DataFrame |
 def scan_ledger_range(spark: SparkSession, base_dir: str, since: int = GENESIS_TIME, until: int = DEFAULT.now,
                       type: str | None = None, asset_id: int | None = None) -> DataFrame:
     """Clean-ledger rows with ``since <= timestamp < until``, optionally filtered."""
-    led = LedgerContext(spark, base_dir).ledger
+    ctx = LedgerContext(spark, base_dir)
     ts = F.col("timestamp")
-    out = led.where((ts >= since) & (ts < until))
+    wanted = (ts >= since) & (ts < until)
     if type is not None:
-        out = out.where(F.col("type") == type)
+        wanted &= F.col("type") == type
     if asset_id is not None:
-        out = out.where(F.col("asset_id") == asset_id)
-    return out
+        wanted &= F.col("asset_id") == asset_id
+    everything = since <= GENESIS_TIME and until >= DEFAULT.now and type is None and asset_id is None
+    return ctx.ledger.where(wanted) if everything else ctx.clean_where(wanted)
 
 
 def ledger_high_water_marks(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def ledger_high_water_marks(spark: SparkSession, base_dir: str, now: int | None
 
 
 def ledger_time_columns(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
-    led = LedgerContext(spark, base_dir, now).ledger
+    led = LedgerContext(spark, base_dir, now).ledger_upto("timestamp")
     ts = F.col("timestamp")
     return led.select(
         "index", "timestamp", C.ts_text(ts).alias("ts_text"), C.day_text(ts).alias("day_text"),
@@ -156,7 +157,7 @@ def resume_after_stop(spark: SparkSession, base_dir: str, written: DataFrame | N
 
 def misc_metrics_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir, now)
-    return A.misc_metrics(ctx.ledger, ctx.processed, ctx.cfg)
+    return A.misc_metrics(ctx.ledger_upto("timestamp"), ctx.processed, ctx.cfg)
 
 
 def asset_metrics_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
@@ -165,7 +166,7 @@ def asset_metrics_table(spark: SparkSession, base_dir: str, now: int | None = No
 
 def transaction_metrics_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir, now)
-    return A.transaction_metrics(ctx.ledger, ctx.processed, ctx.cfg)
+    return A.transaction_metrics(ctx.ledger_upto("close_amount"), ctx.processed, ctx.cfg)
 
 
 def native_volume_at(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:

@@ -94,14 +94,16 @@ def transaction_metrics(ledger: DataFrame, labels: DataFrame, cfg: ChainConfig =
     g = grid_side(labels.select("timestamp"), cfg).join(per, "timestamp", "left")
     zero = F.lit(0)
     tph = F.coalesce("tph", zero)
-    mean_base = F.try_divide(F.col("sum_pay").cast("decimal(38,0)"), F.col("n_pay").cast("decimal(20,0)"))
+    # Hundredths of a coin, half-up in whole numbers: a quotient would be cut to fewer places first.
+    per_coin = F.col("n_pay").cast("decimal(20,0)") * F.lit(cfg.unit).cast("decimal(8,0)")
+    hundredths = F.call_function("div", F.col("sum_pay").cast("decimal(30,0)") * 200 + per_coin, per_coin * 2)
     return g.select(
         F.col("timestamp").cast("long"),
         F.round(tph.cast("decimal(24,6)") / F.lit(HOUR), 2).cast(schemas.MONEY).alias("tps"),
         tph.cast("long").alias("tph"),
         F.coalesce("count_algo", zero).cast("long").alias("count_algo"),
         round_base_to_coins("vol_algo", 2).alias("volume_algo"),
-        F.round(mean_base / F.lit(10**6), 2).cast(schemas.MONEY).alias("average_algo_amount"),
+        F.when(F.col("n_pay") > 0, hundredths.cast("decimal(24,0)") / 100).cast(schemas.MONEY).alias("average_algo_amount"),
         F.coalesce("count_usdt", zero).cast("long").alias("count_usdt"),
         round_base_to_coins("vol_usdt", 2).alias("volume_usdt"),
         F.coalesce("count_usdc", zero).cast("long").alias("count_usdc"),

@@ -27,6 +27,11 @@ def label_range(first, last) -> DataFrame:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+def last_closed(newest, cfg: ChainConfig):
+    """The latest time up to which hours are closed; NULL, so no hour, while the ledger has no valid row."""
+    return F.when(newest.isNotNull(), F.least(F.lit(cfg.now), newest))
+
+
 def closed_labels(valid_ledger: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Closed labels from the first label: ``t <= now`` and ``t <= max(timestamp)``.
 
@@ -34,7 +39,7 @@ def closed_labels(valid_ledger: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFr
     maximum, so no deduplication is needed here.
     """
     m = valid_ledger.agg(F.max("timestamp").alias("m"))
-    last = F.least(F.lit(cfg.now), F.col("m"))
+    last = last_closed(F.col("m"), cfg)
     last = last - F.pmod(last - F.lit(cfg.first_label), F.lit(HOUR))
     return m.select(F.explode(label_range(F.lit(cfg.first_label), last)).alias("timestamp")).select(
         F.col("timestamp").cast("long"), (F.col("timestamp") - HOUR).cast("long").alias("since")
@@ -106,7 +111,7 @@ def resume_labels(valid_ledger: DataFrame, written: DataFrame, cfg: ChainConfig
     first = F.when(
         F.col("w").isNull() | (F.col("w") == cfg.genesis_time), F.lit(cfg.first_label)
     ).otherwise(F.col("w") + HOUR)
-    last = F.least(F.lit(cfg.now), F.col("m"))
+    last = last_closed(F.col("m"), cfg)
     last = last - F.pmod(last - first, F.lit(HOUR))
     return both.select(F.explode(label_range(first, last)).alias("timestamp")).select(
         F.col("timestamp").cast("long"), (F.col("timestamp") - HOUR).cast("long").alias("since")

@@ -43,10 +43,14 @@ def resolve_addresses(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     the one account row for each; no task has to hold the key's rows. The
     monitors call this only after their filters, on a small fraction of rows.
     """
+    # Most rows have no close-to party. Each gets one of many ids that no account has,
+    # as equal NULL keys would all go to one task.
+    nobody = -1 - F.pmod(F.col("index"), F.lit(4096))
     out = (
         ledger.join(_lookup(accounts, "sender_address_index", "sender"), "sender_address_index", "inner")
-        .join(_lookup(accounts, "receiver_address_index", "receiver"), "receiver_address_index", "left")
-        .join(_lookup(accounts, "close_address_index", "close"), "close_address_index", "left")
+        .withColumns({"_receiver": F.coalesce("receiver_address_index", nobody), "_close": F.coalesce("close_address_index", nobody)})
+        .join(_lookup(accounts, "_receiver", "receiver"), "_receiver", "left")
+        .join(_lookup(accounts, "_close", "close"), "_close", "left")
     )
     return out.select(*LEDGER_COLUMNS, "sender", "receiver", "close")
 

@@ -1,8 +1,8 @@
 """Shared building blocks of the jobs: clean ledger, hour grid, prices, state.
 
 A ``LedgerContext`` holds the lazily built DataFrames one job needs, so a job
-that reports several tables builds each input plan once. Nothing is computed
-until an action runs.
+that reports several tables builds each input plan once. Only the hour grid is
+computed at once, when first used; all else waits for an action.
 """
 
 from __future__ import annotations
@@ -50,6 +50,12 @@ class LedgerContext:
     def ledger(self) -> DataFrame:
         return self.cleaned.ledger
 
+    def ledger_upto(self, column: str) -> DataFrame:
+        """The clean ledger without the columns after ``column``, for jobs that read only the first ones."""
+        if self._clean is not None:
+            return self.ledger
+        return LG.clean_ledger(self.raw_ledger, cfg=self.cfg, last_column=column).ledger
+
     @cached_property
     def valid(self) -> DataFrame:
         if self._clean is not None:
@@ -117,7 +123,7 @@ class LedgerContext:
     # Activity -------------------------------------------------------------------
     @cached_property
     def asset_rows(self) -> DataFrame:
-        return asset_metrics(self.ledger, self.processed, self.cfg)
+        return asset_metrics(self.ledger_upto("close_amount"), self.processed, self.cfg)
 
     @cached_property
     def native(self) -> DataFrame:

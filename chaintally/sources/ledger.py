@@ -35,7 +35,7 @@ def valid_time(ts, now: int, genesis_time: int):
     return ts.between(F.lit(genesis_time), F.lit(now))
 
 
-def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT) -> Cleaned:
+def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None) -> Cleaned:
     """Validate and deduplicate the raw transaction log.
 
     Rows with a timestamp above ``now`` or before genesis go to the quarantine
@@ -43,6 +43,8 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     from the copy ingested first. ``min_by`` aggregates partially on the map
     side, so a transaction delivered many times costs one row per partition
     before the shuffle, and the output does not depend on arrival order.
+    ``last_column`` leaves out the ledger columns after it, which then are
+    neither read nor shuffled; the values of the others stay the same.
     """
     cfg = cfg.with_now(now)
     ts = F.col("timestamp")
@@ -50,7 +52,7 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
         "reason", time_reason(ts, cfg.now, cfg.genesis_time)
     )
     valid = raw.where(valid_time(ts, cfg.now, cfg.genesis_time))
-    payload = [c for c in LEDGER_COLUMNS if c != "index"]
+    payload = list(LEDGER_COLUMNS[1:LEDGER_COLUMNS.index(last_column or LEDGER_COLUMNS[-1]) + 1])
     # The smallest (ingested_at, columns...) struct: the first-ingested copy,
     # and a fixed choice among copies ingested at the same instant.
     first = (

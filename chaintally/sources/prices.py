@@ -25,28 +25,27 @@ def _dec(text, precision: int, scale: int):
 def load_daily_prices(raw: DataFrame) -> Parsed:
     """One price per UTC date from the daily price file.
 
-    Fields are trimmed. A valid row has a month/day/year date (one or two digit
+    White space around fields is removed. A valid row has a month/day/year date (one or two digit
     month and day, four digit year) and a positive decimal price; the price is
     rounded half-up to 6 places. Exact repeats count once. A date with two
-    different valid prices is ambiguous: it keeps a row with a NULL price and
+    valid prices that differ before rounding is ambiguous: it keeps a row with a NULL price and
     its rows go to the quarantine, as do all invalid rows.
     """
-    t = F.trim(F.col("timestamp"))
-    p = F.trim(F.col("price"))
+    t, p = (F.regexp_replace(c, r"(?U)^\s+|\s+$", "") for c in ("timestamp", "price"))
     date_ok = t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
     price_ok = p.rlike(r"^[0-9]+(\.[0-9]+)?$|^\.[0-9]+$")
     parsed = raw.select(
         "timestamp", "price",
         F.when(date_ok, F.try_to_date(t, "M/d/yyyy")).alias("date"),
-        F.when(price_ok, _dec(p, 12, 6)).alias("value"),
+        F.when(price_ok, _dec(p, 12, 6)).alias("value"), p.try_cast("decimal(38,18)").alias("stated"),
     )
     good = parsed.where(F.col("date").isNotNull() & (F.col("value") > 0))
     bad = parsed.where(F.col("date").isNull() | F.col("value").isNull() | (F.col("value") <= 0))
     per_date = good.groupBy("date").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.min("stated").alias("lo"), F.max("stated").alias("hi"), F.max("value").alias("value"),
     )
     prices = per_date.select(
-        "date", F.when(F.col("lo") == F.col("hi"), F.col("lo")).cast(schemas.PRICE).alias("price")
+        "date", F.when(F.col("lo") == F.col("hi"), F.col("value")).cast(schemas.PRICE).alias("price")
     )
     ambiguous = good.join(per_date.where(F.col("lo") != F.col("hi")).select("date"), "date", "left_semi")
     quarantine = bad.select(
@@ -62,8 +61,8 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
     Only pages with status 200 whose body parses and holds a ``history`` array
     count. Each element gives a candle wherever it falls relative to the page's
     range. Neighbouring pages overlap and some are fetched twice, so a candle
-    is kept once, from the page fetched last; ``max_by`` makes the result
-    independent of page order. Bodies that do not parse go to the quarantine.
+    is kept once, from the page fetched last. Among pages fetched at the same
+    time the largest values win, so page order never matters. Bodies that do not parse go to the quarantine.
     """
     parses = F.try_parse_json(F.col("body")).isNotNull()
     quarantine = pages.where(~parses | F.col("body").isNull()).select(
@@ -71,7 +70,7 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
         F.lit("body_not_json").alias("reason"),
     )
     latest = candle_rows(pages).groupBy("pair", "timestamp").agg(
-        F.max_by(F.struct("low", "high", "open", "close", "volume"), "fetched_at").alias("c")
+        F.max(F.struct("fetched_at", "low", "high", "open", "close", "volume")).alias("c")
     )
     rows = latest.select("pair", "timestamp", "c.low", "c.high", "c.open", "c.close", "c.volume")
     return Parsed(rows, quarantine)

@@ -26,7 +26,7 @@ def candles_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     parsed = parse_price_pages(batch)
     write_batch(parsed.quarantine, os.path.join(out_dir, "quarantine"), batch_id)
     latest = candle_rows(batch).groupBy("pair", "timestamp").agg(
-        F.max_by(F.struct("fetched_at", *CANDLE), "fetched_at").alias("c")
+        F.max(F.struct("fetched_at", *CANDLE)).alias("c")
     ).select("pair", "timestamp", "c.*")
     write_batch(latest, os.path.join(out_dir, "candles"), batch_id)
 
@@ -45,7 +45,7 @@ def read_candles(spark: SparkSession, out_dir: str) -> DataFrame:
                 "close decimal(12,6), volume decimal(28,6)")
     rows = spark.read.parquet(path)
     return rows.groupBy("pair", "timestamp").agg(
-        F.max_by(F.struct(*CANDLE), "fetched_at").alias("c")
+        F.max(F.struct("fetched_at", *CANDLE)).alias("c")
     ).select("pair", "timestamp", *[F.col(f"c.{c}").alias(c) for c in CANDLE])
 
 

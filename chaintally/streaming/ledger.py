@@ -31,6 +31,9 @@ from chaintally.schemas import LEDGER_COLUMNS
 from chaintally.sources.ledger import time_reason, valid_time
 from chaintally.streaming.common import start, write_batch
 
+WRITERS_PER_BLOCK = 4
+
+
 def block_of(index, cfg: ChainConfig = DEFAULT):
     return F.shiftright(index, cfg.index_block_bits).alias("block")
 
@@ -70,8 +73,8 @@ def clean_ledger_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: Chain
                 os.path.join(out_dir, "quarantine"), batch_id)
     table = os.path.join(out_dir, "ledger")
     fresh = new_rows(spark, table, first_copies(valid_batch(batch, cfg)), cfg)
-    # One file per block and batch.
-    fresh.repartition("block").write.mode("append").partitionBy("block").parquet(table)
+    # A live batch lies in one or two blocks, so each is written by several tasks.
+    fresh.repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK))).write.mode("append").partitionBy("block").parquet(table)
 
 
 def start_clean_ledger(stream: DataFrame, out_dir: str, checkpoint: str, now: int | None = None,
