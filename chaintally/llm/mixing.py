@@ -49,9 +49,9 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
 
 
 def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take, so that their words come as near to ``budget`` as a subset can.
+    """How many documents of each length to take, so that their words come near to ``budget`` from below.
 
-    ``budget`` is below the words of all documents. The sum is never above it.
+    ``budget`` is at most the words of all documents.
     """
     words = int((lengths * counts).sum())
     if budget <= 0 or not words:
@@ -87,12 +87,22 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
+def nearest(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """As `fill`, but above the budget where leaving documents out comes nearer to it than adding them."""
+    below = fill(lengths, counts, budget)
+    short = budget - int((lengths * below).sum())
+    if short <= 0:
+        return below
+    above = counts - fill(lengths, counts, int((lengths * counts).sum()) - budget)
+    return above if int((lengths * above).sum()) - budget < short else below
+
+
 def _plan(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("size")
     lengths, counts = group["size"].to_numpy(np.int64), group["n"].to_numpy(np.int64)
     words, budget = int((lengths * counts).sum()), round(group["target"].iloc[0])
     copies = min(budget // words, MOST_COPIES) if words else 0
-    more = fill(lengths, counts, budget - copies * words) if copies < MOST_COPIES else 0
+    more = nearest(lengths, counts, budget - copies * words) if copies < MOST_COPIES else 0
     return group.assign(copies=copies, more=more)[["key", "size", "source_size", "target", "copies", "more"]]
 
 
