@@ -140,7 +140,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
             gain = (f(joint + out) - kept).sum(1) + (f(joint + into[:, None]) - kept).sum(0)
             d = np.diagonal(joint)
             gain += f(d + out + into + own) - f(d + out) - f(d + into) + f(d)
-            left, right = joint.sum(1), joint.sum(0)
+            left, right = joint.sum(1) + into, joint.sum(0) + out  # the other end of each pair stays in its class
             gain -= f(left + out.sum() + own) - f(left) + f(right + into.sum() + own) - f(right)
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-6:
