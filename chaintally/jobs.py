@@ -24,9 +24,12 @@ from chaintally.operators import economics as E
 from chaintally.operators import flows as FL
 from chaintally.operators import hours as H
 from chaintally.operators import legs as L
+from chaintally.operators import reports as RP
 from chaintally.operators import state as S
 from chaintally.plans.context import LedgerContext
+from chaintally.plans.inflow_runs import reporting_runs
 from chaintally.sources import ledger as LG
+from chaintally.sources import prices as P
 from chaintally.sources import registry as R
 from chaintally.sources.tables import Tables
 
@@ -52,9 +55,15 @@ def price_candle_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return LedgerContext(spark, base_dir).candles.rows
 
 
-def price_job_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    from chaintally.sources.prices import price_job_cursor
-    return price_job_cursor(LedgerContext(spark, base_dir).candles.rows)
+def price_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price rows and candle pages set aside, with the reason, to explain a missing price."""
+    ctx = LedgerContext(spark, base_dir)
+    return P.price_quarantine(ctx.daily, ctx.candles)
+
+
+def price_job_resume(spark: SparkSession, base_dir: str, saved: DataFrame | None = None) -> DataFrame:
+    """Next page request of every pair, from the ``saved`` candle table (default: all pages parsed again)."""
+    return P.price_job_cursor(LedgerContext(spark, base_dir).candles.rows if saved is None else saved)
 
 
 def account_snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,6 +271,20 @@ def market_cap_expanding_stddev(spark: SparkSession, base_dir: str, now: int | N
     return E.market_cap_stddev(E.supply_and_caps(ctx.state_sums, ctx.processed, ctx.cfg))
 
 
+def supply_age_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Supply that last moved under 30, 30 to 60 or over 60 days ago, for every processed hour."""
+    ctx = LedgerContext(spark, base_dir, now)
+    return RP.supply_by_age(ctx.history, ctx.processed, ctx.cfg)
+
+
+def daily_network_report(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Transactions, active and new addresses, volume, price and market cap of every day."""
+    ctx = LedgerContext(spark, base_dir, now)
+    economics = E.economics(ctx.state_sums, ctx.processed, ctx.trailing(), ctx.cfg)
+    throughput = A.misc_metrics(ctx.ledger_upto("timestamp"), ctx.processed, ctx.cfg)
+    return RP.daily_network(ctx.processed, throughput, ctx.native, economics, ctx.leg_versions, ctx.history, ctx.cfg)
+
+
 # ----------------------------------------------------------------------------
 # Flow monitors
 
@@ -273,6 +296,17 @@ def exchange_inflow_monitor(spark: SparkSession, base_dir: str, since_index: int
     return FL.exchange_inflows(rows, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
 
 
+def exchange_monitor_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily monitor run that reports each large exchange inflow, if any does."""
+    return reporting_runs(exchange_inflow_monitor(spark, base_dir), LedgerContext(spark, base_dir).valid)
+
+
+def exchange_flow_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Native coins into and out of exchanges in every processed hour."""
+    ctx = LedgerContext(spark, base_dir, now)
+    return RP.exchange_flows(ctx.ledger_upto("close_amount"), ctx.accounts, ctx.tables.exchange_list, ctx.processed, ctx.cfg)
+
+
 def large_outflows(spark: SparkSession, base_dir: str, min_coins: int | None = None,
                    until: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
@@ -306,11 +340,10 @@ def watchlist_alerts_in_order(spark: SparkSession, base_dir: str, min_coins: int
 def tracked_registry_report(spark: SparkSession, base_dir: str, until: int | None = None) -> DataFrame:
     """Owner, status, latest balance, account index and last txid of every tracked address."""
     ctx = LedgerContext(spark, base_dir)
-    transfers = ctx.transfers(0, until)
-    tracked = FL.propagate_tracked(FL.close_edges(transfers), ctx.tables.exceptional_list)
+    tracked = FL.propagate_tracked(FL.close_edges(ctx.monitored_transfers(until)), ctx.tables.exceptional_list)
     registry = R.load_address_registry(ctx.tables.exceptional_list)
     snaps = R.account_snapshots(ctx.tables.account_snapshots)
-    latest = L.latest_transfer_legs(L.transfer_legs(transfers))
+    latest = L.latest_legs(ctx.native_legs(until), ctx.accounts, [], []).withColumn("balance", C.to_coins("balance"))
     j = (
         tracked.join(registry, "address", "left")
         .join(snaps.select("address", "status", F.col("balance").alias("snap_balance")), "address", "left")
@@ -339,23 +372,23 @@ def _day_prices(ctx: LedgerContext) -> DataFrame:
 
 def value_at_last_move(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return CO.value_at_last_move(ctx.transfers(0, until), _day_prices(ctx))
+    return CO.value_at_last_move(ctx.native_legs(until), ctx.accounts, _day_prices(ctx))
 
 
 def snapshot_mvrv(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return CO.snapshot_mvrv(CO.value_at_last_move(ctx.transfers(0, until), _day_prices(ctx)), until)
+    return CO.snapshot_mvrv(CO.value_at_last_move(ctx.native_legs(until), ctx.accounts, _day_prices(ctx)), until)
 
 
 def cohort_mvrv(spark: SparkSession, base_dir: str, until: int = DEFAULT.now) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return CO.cohort_mvrv(ctx.transfers(0, until), _day_prices(ctx), until, cfg=ctx.cfg)
+    return CO.cohort_mvrv(ctx.native_legs(until), ctx.accounts, _day_prices(ctx), until, cfg=ctx.cfg)
 
 
 def cohort_mvrv_daily(spark: SparkSession, base_dir: str, first: int = COHORT_DAILY_FIRST,
                       last: int = DEFAULT.now) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    return CO.cohort_mvrv_daily(ctx.transfers(0, last), _day_prices(ctx), first, last, cfg=ctx.cfg)
+    return CO.cohort_mvrv_daily(ctx.native_legs(last), ctx.accounts, _day_prices(ctx), first, last, cfg=ctx.cfg)
 
 
 # ----------------------------------------------------------------------------
@@ -497,3 +530,22 @@ def seed_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, b
         "exchange_registry": R.load_address_registry(t.exchange_list),
     }
     return {name: write_if_empty(spark, os.path.join(out_dir, name), rows) for name, rows in seeds.items()}
+
+
+def load_tables(spark: SparkSession, base_dir: str, out_dir: str, load: str) -> dict[str, bool]:
+    """Write the cleaned inputs, what was set aside, and the merged balance state under ``out_dir``.
+
+    Every table gets a folder ``load=<load>`` of its own, so readers of an earlier
+    load are not disturbed. Repeating a load changes nothing. Returns which tables
+    were written.
+    """
+    import os
+
+    from chaintally.plans.sinks import write_if_empty
+    ctx = LedgerContext(spark, base_dir)
+    tables = {
+        "ledger": ctx.ledger, "ledger_quarantine": ctx.cleaned.quarantine,
+        "daily_prices": ctx.daily.rows, "candles": ctx.candles.rows, "price_quarantine": P.price_quarantine(ctx.daily, ctx.candles),
+        "balance_state": upsert_balances(spark, base_dir),
+    }
+    return {name: write_if_empty(spark, os.path.join(out_dir, name, f"load={load}"), rows) for name, rows in tables.items()}

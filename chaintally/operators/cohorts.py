@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from chaintally import schemas
 from chaintally.config import DAY, DEFAULT, ChainConfig
-from chaintally.functions.columns import utc_date
+from chaintally.functions.columns import to_coins, utc_date
 from chaintally.operators.hours import candle_price_by_label
-from chaintally.operators.legs import latest_transfer_legs, transfer_legs
+from chaintally.operators.legs import latest_legs
 
 _INF = 1 << 40
 
@@ -56,13 +56,13 @@ def day_prices(daily: DataFrame, candles: DataFrame, cfg: ChainConfig = DEFAULT)
     return early.unionByName(late).select("date", F.col("price").cast(schemas.PRICE))
 
 
-def value_at_last_move(transfers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Latest leg per address valued at the day price of its date.
+def value_at_last_move(legs: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Latest of ``legs`` (``native_legs``) per address valued at the day price of its date.
 
     ``prices`` is ``day_prices``; legs whose date has no price drop out.
     """
-    latest = latest_transfer_legs(transfer_legs(transfers))
-    dated = latest.withColumn("date", utc_date("timestamp"))
+    latest = latest_legs(legs, accounts, [], [])
+    dated = latest.withColumns({"date": utc_date("timestamp"), "balance": to_coins("balance")})
     j = dated.join(prices, "date", "inner")
     return j.select(
         "address", F.col("timestamp").cast("long"), F.col("balance").cast(schemas.COINS),
@@ -89,13 +89,13 @@ def snapshot_mvrv(valued: DataFrame, until) -> DataFrame:
     )
 
 
-def cohort_mvrv(transfers: DataFrame, prices: DataFrame, until: int, ages=(30, 60),
+def cohort_mvrv(legs: DataFrame, accounts: DataFrame, prices: DataFrame, until: int, ages=(30, 60),
                 cfg: ChainConfig = DEFAULT) -> DataFrame:
     """MVRV of the old and young cohorts of each age, at one time ``until``.
 
-    ``transfers`` must already be bounded to ``timestamp < until``. Each
-    transfer row is tagged with its cohort for every age in one pass, so all
-    cohorts come from one aggregation.
+    ``legs`` (``native_legs``) must already be bounded to ``timestamp < until``.
+    Each is tagged with its cohort for every age in one pass, so all cohorts
+    come from one aggregation.
     """
     midnight = until - until % DAY
     tags = F.array(*[
@@ -103,12 +103,10 @@ def cohort_mvrv(transfers: DataFrame, prices: DataFrame, until: int, ages=(30, 6
                  F.when(F.col("timestamp") <= midnight - a * DAY, F.lit("old")).otherwise(F.lit("young")).alias("cohort"))
         for a in ages
     ])
-    tagged = transfers.select("*", F.inline(tags))
-    leg_rows = _tagged_legs(tagged)
-    latest = latest_transfer_legs(leg_rows, ["age", "cohort"])
+    latest = latest_legs(legs.select("*", F.inline(tags)), accounts, ["age", "cohort"], [])
     valued = latest.withColumn("date", utc_date("timestamp")).join(prices, "date", "inner").select(
-        "age", "cohort", "timestamp", F.col("balance").cast(schemas.COINS).alias("balance"), "price",
-        _value(F.col("balance"), F.col("price")).alias("rv"),
+        "age", "cohort", "timestamp", to_coins("balance").alias("balance"), "price",
+        _value(to_coins("balance"), F.col("price")).alias("rv"),
     )
     per = valued.groupBy("age", "cohort").agg(
         F.sum("balance").alias("s"), F.sum("rv").alias("r"), F.max_by("price", "timestamp").alias("p")
@@ -122,42 +120,24 @@ def cohort_mvrv(transfers: DataFrame, prices: DataFrame, until: int, ages=(30, 6
     return per.agg(*out)
 
 
-def _tagged_legs(tagged: DataFrame) -> DataFrame:
-    """Transfer legs that keep the ``age`` and ``cohort`` tags of their row."""
-    legs = F.array(
-        F.struct(F.lit("sender").alias("role"), F.lit(1).alias("rank"), F.col("sender").alias("address"),
-                 F.col("sender_index").alias("address_index"), F.col("sender_balance").alias("balance")),
-        F.struct(F.lit("receiver").alias("role"), F.lit(2).alias("rank"), F.col("receiver").alias("address"),
-                 F.col("receiver_index").alias("address_index"), F.col("receiver_balance").alias("balance")),
-        F.struct(F.lit("close").alias("role"), F.lit(3).alias("rank"), F.col("close").alias("address"),
-                 F.col("close_index").alias("address_index"), F.col("close_balance").alias("balance")),
-    )
-    return tagged.select("index", "timestamp", "txid", "age", "cohort", F.inline(legs)).where(
-        F.col("address").isNotNull() & F.col("balance").isNotNull()
-    )
-
-
 def _position(ts):
     """Day position: ``2k`` exactly at midnight ``k``, ``2k+1`` inside day ``k``."""
     k = F.floor(ts / DAY)
     return (2 * k + F.when(F.pmod(ts, F.lit(DAY)) == 0, 0).otherwise(1)).cast("long")
 
 
-def cohort_mvrv_daily(transfers: DataFrame, prices: DataFrame, first: int, last: int, ages=(30, 60),
+def cohort_mvrv_daily(legs: DataFrame, accounts: DataFrame, prices: DataFrame, first: int, last: int, ages=(30, 60),
                       cfg: ChainConfig = DEFAULT) -> DataFrame:
     """``cohort_mvrv`` at every midnight from ``first`` to ``last``, both included.
 
-    ``transfers`` must hold the native transfers before ``last``.
+    ``legs`` must hold the legs of native transfers before ``last``.
     """
-    spark = transfers.sparkSession
-    legs = transfer_legs(transfers).withColumn("pos", _position(F.col("timestamp")))
-    per_pos = legs.groupBy("address", "pos").agg(
-        F.max_by(F.struct("balance", "timestamp"), F.struct("index", "rank")).alias("v")
-    )
+    spark = legs.sparkSession
+    per_pos = latest_legs(legs.withColumn("pos", _position(F.col("timestamp"))), accounts, ["pos"], [])
     w = Window.partitionBy("address").orderBy("pos")
     versions = per_pos.select(
         "pos", F.coalesce(F.lead("pos").over(w), F.lit(_INF)).alias("death"),
-        F.col("v.balance").alias("balance"), utc_date(F.col("v.timestamp")).alias("date"),
+        to_coins("balance").alias("balance"), utc_date("timestamp").alias("date"),
     )
     valued = versions.join(prices, "date", "left").select(
         "pos", "death", F.col("price").isNotNull().alias("priced"),

@@ -43,11 +43,6 @@ def exchange_inflows(ledger: DataFrame, accounts: DataFrame, exchanges: DataFram
     )
 
 
-def inflow_cursor(inflows: DataFrame, since_index: int = 0) -> DataFrame:
-    """Cursor of the next run: the greatest index read, or the old cursor."""
-    return inflows.agg(F.coalesce(F.max("index"), F.lit(since_index)).cast("long").alias("since_index"))
-
-
 def outflows_to_untracked(transfers: DataFrame, tracked: DataFrame, min_coins: int | None = None) -> DataFrame:
     """Transfers above ``min_coins`` from a tracked sender to an untracked receiver.
 

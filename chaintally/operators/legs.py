@@ -23,9 +23,6 @@ from chaintally.config import DEFAULT, ChainConfig
 from chaintally.functions.columns import to_coins
 from chaintally.schemas import LEDGER_COLUMNS
 
-# Priority of a party within one payment when one address plays two roles.
-ROLE_RANK = {"sender": 1, "receiver": 2, "close": 3}
-
 
 def _lookup(accounts: DataFrame, id_col: str, name: str) -> DataFrame:
     return accounts.select(F.col("index").alias(id_col), F.col("address").alias(name))
@@ -176,32 +173,9 @@ def native_transfers(ledger: DataFrame, accounts: DataFrame, since_index: int =
     )
 
 
-def transfer_legs(transfers: DataFrame) -> DataFrame:
-    """Parties of native transfers with their balances in coins.
-
-    Legs with a NULL address or balance are left out. Carries ``rank`` so the
-    latest leg per address can be taken as in ``latest_balances``.
-    """
-    legs = F.array(
-        F.struct(F.lit("sender").alias("role"), F.lit(1).alias("rank"), F.col("sender").alias("address"),
-                 F.col("sender_index").alias("address_index"), F.col("sender_balance").alias("balance")),
-        F.struct(F.lit("receiver").alias("role"), F.lit(2).alias("rank"), F.col("receiver").alias("address"),
-                 F.col("receiver_index").alias("address_index"), F.col("receiver_balance").alias("balance")),
-        F.struct(F.lit("close").alias("role"), F.lit(3).alias("rank"), F.col("close").alias("address"),
-                 F.col("close_index").alias("address_index"), F.col("close_balance").alias("balance")),
-    )
-    return transfers.select("index", "timestamp", "txid", F.inline(legs)).where(
-        F.col("address").isNotNull() & F.col("balance").isNotNull()
-    )
-
-
-def latest_transfer_legs(legs: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Latest transfer leg per address (and keys), close over receiver over sender."""
-    keys = keys or []
-    v = F.struct("index", "rank", "timestamp", "txid", "role", "balance", "address_index")
-    return legs.groupBy("address", *keys).agg(
-        F.max_by(v, F.struct("index", "rank")).alias("v")
-    ).select("address", *keys, "v.*")
+def native_legs(ledger: DataFrame, accounts: DataFrame, until: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """Parties of native transfers before ``until``, keyed by account id, with balances in base units."""
+    return legs_by_id(resolvable_senders(ledger.where(native_transfer_filter(0, until, cfg)), accounts))
 
 
 # Reference SQL (DuckDB, input tables as views): native transfers with the

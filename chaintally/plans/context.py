@@ -149,5 +149,8 @@ class LedgerContext:
         )
         return L.native_transfers(self.clean_where(keep), self.accounts, 0, until, self.cfg)
 
+    def native_legs(self, until: int | None = None) -> DataFrame:
+        return L.native_legs(self.ledger, self.accounts, until, self.cfg)
+
     def transfers(self, since_index: int = 0, until: int | None = None) -> DataFrame:
         return L.native_transfers(self.ledger, self.accounts, since_index, until, self.cfg)

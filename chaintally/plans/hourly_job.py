@@ -178,12 +178,13 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
     counts = {}
     for name, hour, keys in OUTPUTS:
         h = F.col(hour)
-        rows = tables[name].where((h <= upto) if last is None else ((h > last) & (h <= upto)))
+        pending = (h <= upto) if last is None else ((h > last) & (h <= upto))
+        rows = tables[name].where(pending)
         if name == "balance_metrics":
             # The state after ``upto`` is saved before the progress record moves.
             S.state_at(ctx.history, upto).select(*S.STATE_COLUMNS).write.mode("overwrite").parquet(
                 snapshot_path(out_dir, upto))
-        counts[name] = append_absent(spark, os.path.join(out_dir, name), rows, keys)
+        counts[name] = append_absent(spark, os.path.join(out_dir, name), rows, keys, among=pending)
     for df in shared:
         df.unpersist()
     return counts

@@ -37,15 +37,19 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> int:
+def append_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], among=None) -> int:
     """Append to the table at ``path`` only the rows whose key is absent.
 
+    ``among`` is a condition that all ``rows`` meet; rows of the table that do
+    not meet it cannot hold their keys and are not read.
+
     The new rows are computed against the current table and written with a
     plain append, so a retried batch (the same rows again) writes nothing.
     Returns the number of rows appended.
     """
     if table_exists(spark, path):
         current = spark.read.parquet(path)
+        current = current if among is None else current.where(among)
         fresh = rows.join(current.select(*keys), keys, "left_anti")
     else:
         fresh = rows
@@ -62,7 +66,7 @@ def write_if_empty(spark: SparkSession, path: str, rows: DataFrame) -> bool:
     """Create the table at ``path`` from ``rows`` only when it has no row yet."""
     if table_exists(spark, path) and spark.read.parquet(path).limit(1).count() > 0:
         return False
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("append").parquet(path)
     return True
 
 

@@ -37,10 +37,10 @@ def load_daily_prices(raw: DataFrame) -> Parsed:
     parsed = raw.select(
         "timestamp", "price",
         F.when(date_ok, F.try_to_date(t, "M/d/yyyy")).alias("date"),
-        F.when(price_ok, _dec(p, 12, 6)).alias("value"), p.try_cast("decimal(38,18)").alias("stated"),
+        F.when(price_ok, _dec(p, 12, 6)).alias("value"), F.when(price_ok, p.try_cast("decimal(38,18)")).alias("stated"),
     )
-    good = parsed.where(F.col("date").isNotNull() & (F.col("value") > 0))
-    bad = parsed.where(F.col("date").isNull() | F.col("value").isNull() | (F.col("value") <= 0))
+    valid = F.col("date").isNotNull() & F.col("value").isNotNull() & F.coalesce(F.col("stated") > 0, F.lit(False))
+    good, bad = parsed.where(valid), parsed.where(~valid)
     per_date = good.groupBy("date").agg(
         F.min("stated").alias("lo"), F.max("stated").alias("hi"), F.max("value").alias("value"),
     )
@@ -62,12 +62,13 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
     count. Each element gives a candle wherever it falls relative to the page's
     range. Neighbouring pages overlap and some are fetched twice, so a candle
     is kept once, from the page fetched last. Among pages fetched at the same
-    time the largest values win, so page order never matters. Bodies that do not parse go to the quarantine.
+    time the largest values win, so page order never matters. Successful pages
+    without a ``history`` array go to the quarantine.
     """
-    parses = F.try_parse_json(F.col("body")).isNotNull()
-    quarantine = pages.where(~parses | F.col("body").isNull()).select(
+    history = F.try_variant_get(F.try_parse_json("body"), "$.history", "array<variant>")
+    quarantine = pages.where((F.col("status") == 200) & history.isNull()).select(
         "pair", "since", "until", "fetched_at", "status", "body",
-        F.lit("body_not_json").alias("reason"),
+        F.lit("body_without_history").alias("reason"),
     )
     latest = candle_rows(pages).groupBy("pair", "timestamp").agg(
         F.max(F.struct("fetched_at", "low", "high", "open", "close", "volume")).alias("c")
@@ -76,6 +77,14 @@ def parse_price_pages(pages: DataFrame) -> Parsed:
     return Parsed(rows, quarantine)
 
 
+def price_quarantine(daily: Parsed, candles: Parsed) -> DataFrame:
+    """All price input that was set aside, as given, with the reason."""
+    return daily.quarantine.select(
+        F.lit("daily_prices").alias("source"), F.lit(None).cast("string").alias("pair"), F.col("timestamp").alias("period"), F.col("price").alias("content"), "reason",
+    ).unionByName(candles.quarantine.select(
+        F.lit("price_pages").alias("source"), "pair", F.col("since").cast("string").alias("period"), F.col("body").alias("content"), "reason"))
+
+
 def candle_rows(pages: DataFrame) -> DataFrame:
     """Every candle of every usable page, with the page's ``fetched_at``."""
     parses = F.try_parse_json(F.col("body")).isNotNull()

@@ -91,4 +91,5 @@ def read_clean_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    """Every delivered row with an impossible timestamp, as given, with its reason."""
+    return spark.read.parquet(os.path.join(out_dir, "quarantine")).drop("batch_id")
