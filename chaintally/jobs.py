@@ -411,6 +411,43 @@ def hourly_indicator_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return read_output(spark, out_dir, "economics")
 
 
+def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                now: int | None = None) -> DataFrame:
+    """Run the hourly job into ``out_dir`` and profile every column of the tables it holds.
+
+    The exceptional-address registry is written beside them when it has no row yet.
+    Without ``out_dir`` a fresh folder under the session's checkpoint folder is used.
+    """
+    import os
+    import uuid
+
+    from chaintally.plans.hourly_job import read_output, run_hourly_job, snapshot_path
+    from chaintally.plans.profile import profile_tables
+    from chaintally.plans.sinks import high_water_mark, scratch_path, write_if_empty
+    out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
+    run_hourly_job(spark, base_dir, out_dir, now)
+    registry = os.path.join(out_dir, "exceptional_registry")
+    write_if_empty(spark, registry, load_address_registry(spark, base_dir))
+    last = high_water_mark(spark, os.path.join(out_dir, "balance_metrics"), "timestamp")
+    written = {} if last is None else {
+        "stats_balances": spark.read.parquet(snapshot_path(out_dir, last)),
+        "stats_balances_metrics": read_output(spark, out_dir, "balance_metrics"),
+        "stats_misc_metrics": read_output(spark, out_dir, "misc_metrics"),
+        "stats_assets_metrics": read_output(spark, out_dir, "asset_metrics"),
+        "stats_economics": read_output(spark, out_dir, "economics"),
+    }
+    return profile_tables(written | {"stats_exceptional_addresses": spark.read.parquet(registry)})
+
+
+def late_row_repair(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Hours and assets written before all their rows had arrived, with written and complete values.
+
+    ``plans.repair.repair_late_hours`` replaces what was written.
+    """
+    from chaintally.plans.repair import late_hours
+    return late_hours(spark, base_dir, now)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables as views) for queries defined above.
 

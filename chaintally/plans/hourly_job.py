@@ -24,7 +24,6 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +78,11 @@ class ResumedContext(LedgerContext):
     def ledger(self) -> DataFrame:
         return self._recent(self.cleaned.ledger)
 
+    def ledger_upto(self, column: str) -> DataFrame:
+        if self._clean is not None:
+            return self.ledger
+        return LG.clean_ledger(self._recent(self.raw_ledger), cfg=self.cfg, last_column=column).ledger
+
     @cached_property
     def valid(self) -> DataFrame:
         # Only the greatest timestamp is read from here; it lies in the recent rows.
@@ -144,9 +148,9 @@ def output_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
         ctx.state_sums, ctx.processed, ctx.trailing(), ctx.cfg)
     return {
         "balance_history": ctx.history,
-        "misc_metrics": A.misc_metrics(ctx.ledger, ctx.processed, ctx.cfg),
+        "misc_metrics": A.misc_metrics(ctx.ledger_upto("timestamp"), ctx.processed, ctx.cfg),
         "asset_metrics": ctx.asset_rows,
-        "transaction_metrics": A.transaction_metrics(ctx.ledger, ctx.processed, ctx.cfg),
+        "transaction_metrics": A.transaction_metrics(ctx.ledger_upto("close_amount"), ctx.processed, ctx.cfg),
         "economics": econ,
         "balance_metrics": D.balance_metrics(ctx.state_sums, ctx.cfg),
     }
@@ -168,12 +172,10 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
         ctx = probe
     else:
         ctx = ResumedContext(spark, base_dir, out_dir, last, now, cfg, clean_ledger=clean_ledger)
-    # The balance history and its hourly sums feed several tables; keep them
-    # for the run instead of recomputing them per table. Lost blocks are
-    # recomputed from lineage.
-    shared = [ctx.ledger, ctx.history, ctx.state_sums]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The new versions and their hourly sums feed several tables, so both are kept in the
+    # shared checkpoint folder. The ledger is not: each table reads only its own columns.
+    ctx.history = materialize(ctx.history)
+    ctx.state_sums = materialize(ctx.state_sums)
     tables = output_tables(ctx)
     counts = {}
     for name, hour, keys in OUTPUTS:
@@ -185,8 +187,6 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
             S.state_at(ctx.history, upto).select(*S.STATE_COLUMNS).write.mode("overwrite").parquet(
                 snapshot_path(out_dir, upto))
         counts[name] = append_absent(spark, os.path.join(out_dir, name), rows, keys, among=pending)
-    for df in shared:
-        df.unpersist()
     return counts
 
 

@@ -35,7 +35,8 @@ def valid_time(ts, now: int, genesis_time: int):
     return ts.between(F.lit(genesis_time), F.lit(now))
 
 
-def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None) -> Cleaned:
+def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None,
+                 keep_ingested: bool = False) -> Cleaned:
     """Validate and deduplicate the raw transaction log.
 
     Rows with a timestamp above ``now`` or before genesis go to the quarantine
@@ -45,6 +46,7 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     before the shuffle, and the output does not depend on arrival order.
     ``last_column`` leaves out the ledger columns after it, which then are
     neither read nor shuffled; the values of the others stay the same.
+    ``keep_ingested`` adds ``ingested_at``, when the kept copy was stored.
     """
     cfg = cfg.with_now(now)
     ts = F.col("timestamp")
@@ -58,7 +60,7 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     first = (
         valid.groupBy("index")
         .agg(F.min(F.struct("ingested_at", *payload)).alias("r"))
-        .select("index", *[F.col(f"r.{c}").alias(c) for c in payload])
+        .select("index", *[F.col(f"r.{c}").alias(c) for c in payload + ["ingested_at"] * keep_ingested])
     )
     return Cleaned(first, quarantine)
 

@@ -25,7 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.config import DEFAULT, ChainConfig
+from chaintally.config import DAY, DEFAULT, ChainConfig
 from chaintally.plans.sinks import table_exists
 from chaintally.schemas import LEDGER_COLUMNS
 from chaintally.sources.ledger import time_reason, valid_time
@@ -93,3 +93,33 @@ def read_clean_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every delivered row with an impossible timestamp, as given, with its reason."""
     return spark.read.parquet(os.path.join(out_dir, "quarantine")).drop("batch_id")
+
+
+def compact_clean_ledger(spark: SparkSession, out_dir: str, compacted_dir: str) -> None:
+    """Write the tables of a stopped stream to the new folder ``compacted_dir`` in fewer, larger files.
+
+    Every batch adds files to each block that it touches; afterwards a block is one file,
+    whose size is bounded by the block's range of indexes. No row changes. Readers keep
+    the old folder until they turn to the new one, and so never see half of a change. The
+    stream goes on with ``compacted_dir`` and its old checkpoint.
+    """
+    if table_exists(spark, compacted_dir):
+        raise ValueError(f"{compacted_dir} exists already; compaction needs a new folder")
+    for name, part in (("quarantine", "batch_id"), ("ledger", "block")):
+        rows = spark.read.parquet(os.path.join(out_dir, name))
+        rows.repartition(part).write.partitionBy(part).parquet(os.path.join(compacted_dir, name))
+
+
+def compaction_report(spark: SparkSession, out_dir: str, compacted_dir: str) -> DataFrame:
+    """Per UTC date: the compacted table's rows, indexes and amount, and the files before and after."""
+    def by_date(folder: str) -> DataFrame:
+        table = spark.read.parquet(os.path.join(folder, "ledger")).select("timestamp", "index", "amount", F.input_file_name().alias("file"))
+        return table.withColumn("date", F.date_from_unix_date(F.floor(F.col("timestamp") / DAY).cast("int")))
+
+    def files(folder: str, name: str) -> DataFrame:
+        return by_date(folder).select("date", "file").distinct().groupBy("date").agg(F.count(F.lit(1)).alias(name))
+
+    days = by_date(compacted_dir).groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("index").alias("first_index"), F.max("index").alias("last_index"),
+        F.sum("amount").cast("decimal(38,0)").alias("amount"))
+    return days.join(files(out_dir, "files_before"), "date").join(files(compacted_dir, "files_after"), "date")
