@@ -20,6 +20,7 @@ number of addresses plus the recent batches.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from chaintally import schemas
 from chaintally.config import DEFAULT, ChainConfig
 from chaintally.operators.legs import latest_balances
 from chaintally.plans.sinks import table_exists
-from chaintally.streaming.common import start, write_batch
+from chaintally.streaming.common import current, start, write_batch
 from chaintally.streaming.ledger import valid_batch
 
 COLUMNS = ("address", "index", "timestamp", "txid", "balance")
@@ -42,13 +43,17 @@ def batch_latest(batch: DataFrame, accounts: DataFrame, cfg: ChainConfig = DEFAU
     return latest.select(*COLUMNS, rank.alias("rank"))
 
 
-def start_balances(stream: DataFrame, accounts: DataFrame, out_dir: str, checkpoint: str, now: int | None = None,
-                   cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
-    """Write each micro-batch's latest legs under ``out_dir/changes``."""
+def start_balances(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,
+                   now: int | None = None, cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
+    """Write each micro-batch's latest legs under ``out_dir/changes``.
+
+    Give ``accounts`` as a function that reads the table, so that accounts opened while
+    the stream runs are known; an account must be stored before its first payment.
+    """
     cfg = cfg.with_now(now)
     changes = os.path.join(out_dir, "changes")
     return start(stream, "balances", checkpoint,
-                 lambda df, bid: write_batch(batch_latest(df, accounts, cfg), changes, bid), trigger=trigger)
+                 lambda df, bid: write_batch(batch_latest(df, current(accounts), cfg), changes, bid), trigger=trigger)
 
 
 def _newest_snapshot(spark: SparkSession, out_dir: str):

@@ -10,6 +10,7 @@ a failure, its folder is rewritten, never appended to twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,15 @@ def price_page_stream(spark: SparkSession, folder: str, files_per_trigger: int |
     return file_stream(spark, folder, schemas.PRICE_PAGES, files_per_trigger)
 
 
+def current(table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """A lookup table as it stands now.
+
+    The files of a DataFrame are listed once, when it is made. A long-running stream is
+    given a function that reads the table instead, and each batch then sees its new rows.
+    """
+    return table() if callable(table) else table
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to ``root/batch_id=<id>``, replacing an earlier attempt."""
     w = df.write.mode("overwrite")

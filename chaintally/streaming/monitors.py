@@ -19,6 +19,7 @@ grow with the ledger.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from chaintally.config import DEFAULT, LARGE_OUTFLOW_COINS, ChainConfig
 from chaintally.operators.flows import close_edges, exchange_inflows, propagate_tracked, tracked_at
 from chaintally.operators.legs import native_transfers
 from chaintally.plans.sinks import table_exists
-from chaintally.streaming.common import start, write_batch
+from chaintally.streaming.common import current, start, write_batch
 from chaintally.streaming.ledger import first_copies, valid_batch
 
 INFLOW_SCHEMA = ("index long, timestamp long, txid string, sender string, receiver string, close string, "
@@ -50,12 +51,13 @@ def inflows_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, exchange
     alerts.unpersist()
 
 
-def start_exchange_inflows(stream: DataFrame, accounts: DataFrame, exchanges: DataFrame, out_dir: str,
-                           checkpoint: str, min_coins: int | None = None, now: int | None = None,
+def start_exchange_inflows(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], exchanges: DataFrame,
+                           out_dir: str, checkpoint: str, min_coins: int | None = None, now: int | None = None,
                            cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
+    """Keep the alerts current under ``out_dir``; a function as ``accounts`` is read anew for each batch."""
     cfg = cfg.with_now(now)
     return start(stream, "exchange_inflows", checkpoint,
-                 lambda df, bid: inflows_batch(df, bid, accounts, exchanges, out_dir, min_coins, cfg),
+                 lambda df, bid: inflows_batch(df, bid, current(accounts), exchanges, out_dir, min_coins, cfg),
                  trigger=trigger)
 
 
@@ -86,14 +88,17 @@ def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds:
         write_batch(tracked, os.path.join(out_dir, "tracked"), batch_id)
 
 
-def start_watchlist_alerts(stream: DataFrame, accounts: DataFrame, seeds: DataFrame, out_dir: str, checkpoint: str,
-                           min_coins: int | None = None, until: int | None = None, now: int | None = None,
-                           cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
-    """Keep the close-out edges, large transfers and tracked set current under ``out_dir``."""
+def start_watchlist_alerts(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], seeds: DataFrame,
+                           out_dir: str, checkpoint: str, min_coins: int | None = None, until: int | None = None,
+                           now: int | None = None, cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
+    """Keep the close-out edges, large transfers and tracked set current under ``out_dir``.
+
+    A function as ``accounts`` is read anew for each batch.
+    """
     cfg = cfg.with_now(now)
     min_coins = LARGE_OUTFLOW_COINS if min_coins is None else min_coins
     return start(stream, "watchlist_alerts", checkpoint,
-                 lambda df, bid: watchlist_batch(df, bid, accounts, seeds, out_dir, min_coins, until, cfg),
+                 lambda df, bid: watchlist_batch(df, bid, current(accounts), seeds, out_dir, min_coins, until, cfg),
                  trigger=trigger)
 
 

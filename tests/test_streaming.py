@@ -152,3 +152,31 @@ def test_balance_stream_compacted_mid_way_matches_batch(spark, base):
         F.lit(None).cast("decimal(8,4)").alias("price"), F.lit(None).cast("decimal(28,4)").alias("realized_cap"))
     cols = ["address", "index", "timestamp", "txid", "balance"]
     assert rows(got, cols) == rows(upsert_balances(t.genesis_balances, latest), cols)
+
+
+def test_accounts_opened_while_the_stream_runs_are_known(spark, data_dir):
+    base, run = os.path.join(data_dir, "odd"), _run_dir()
+    files = _ledger_files(spark, base, run)
+    t = Tables(spark, base)
+    known, src, out, ck = (os.path.join(run, n) for n in ("accounts", "in", "out", "ck"))
+    early = set()
+    for r in spark.read.parquet(*files[:3]).select("sender_address_index", "receiver_address_index", "close_address_index").collect():
+        early |= set(r)
+    is_early = F.col("index").isin(sorted(early - {None}))
+
+    class LaterAccounts:
+        """Stores the other accounts before the fourth batch reads the table."""
+
+        batches = 0
+
+        def __call__(self):
+            if self.batches in (0, 3):
+                t.accounts.where(is_early if self.batches == 0 else ~is_early).write.mode("append").parquet(known)
+            self.batches += 1
+            return spark.read.parquet(known)
+
+    copy_files(files, src)
+    SB.start_balances(ledger_stream(spark, src, files_per_trigger=1), LaterAccounts(), out, ck, trigger=ONCE).awaitTermination()
+    whole = os.path.join(run, "whole")
+    SB.start_balances(ledger_stream(spark, src), t.accounts, whole, os.path.join(run, "ck2"), trigger=ONCE).awaitTermination()
+    assert rows(SB.read_balances(spark, out, t.genesis_balances)) == rows(SB.read_balances(spark, whole, t.genesis_balances))
