@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 
 def column_profile(name: str, table: DataFrame) -> DataFrame:
@@ -16,7 +16,9 @@ def column_profile(name: str, table: DataFrame) -> DataFrame:
     """
     def entry(field):
         column = F.col(f"`{field.name}`")
-        total = F.sum(column).cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        # Sums of ids can exceed a long.
+        number = column.cast("decimal(20,0)") if isinstance(field.dataType, IntegralType) else column
+        total = F.sum(number).cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
         kind = field.dataType.simpleString().replace("bigint", "long")
         return F.struct(F.lit(field.name).alias("column_name"), F.lit(kind).alias("type"), F.count(F.lit(1)).alias("rows"),
                         F.count(column).alias("filled"), total.alias("total"))

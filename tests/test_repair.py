@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chaintally import jobs
 from chaintally.plans.hourly_job import read_output, run_hourly_job
+from chaintally.plans.profile import column_profile
 from chaintally.plans.repair import late_hours, repair_late_hours
 from chaintally.sources.ledger import clean_ledger
 from chaintally.sources.tables import Tables
@@ -96,3 +97,8 @@ def test_profile_of_written_tables(spark, data_dir):
     assert found["stats_balances", "balance"][0] == "decimal(24,0)"
     assert found["stats_exceptional_addresses", "owner"][3] is None
     assert len(found) == 7 + 9 + 2 + 4 + 10 + 3
+
+
+def test_profile_sums_beyond_a_long(spark):
+    table = spark.createDataFrame([(2**62, "a"), (2**62, None), (2**62, "b"), (None, "c")], "n long, s string")
+    assert [tuple(r) for r in column_profile("t", table).collect()] == [("t", "n", "long", 4, 3, 3.0 * 2**62), ("t", "s", "string", 4, 3, None)]
