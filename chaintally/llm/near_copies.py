@@ -8,7 +8,11 @@ similarity, at a cost that hardly depends on the number of coordinates.
 
 Texts that share a band of coordinates are candidates. In each band all are compared
 with the smallest one, and those that no link has brought to its group with their
-neighbours in a random order, so that the work grows with the candidates and not with their pairs.
+neighbours in a random order. That joins most groups at little cost. Where a larger band
+still holds several groups, all pairs of its texts that can be similar are found by
+their rarest runs: with the runs of every text in one order, rare ones first, two texts
+have at most as many runs in common as follow their first common one. A template that
+many texts share comes last in that order and makes no pairs by itself.
 Every link is checked exactly.
 """
 
@@ -31,8 +35,15 @@ COORDINATES = BANDS * ROWS
 PART = 500
 #: How far apart in that order two texts are compared.
 REACH = 3
+#: Runs are ordered by how often their slot of so many occurs.
+SLOTS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The smallest size of each class of text sizes: single sizes at first, then steps of about 3 %.
+_SIZES = [1]
+while _SIZES[-1] < 1 << 40:
+    _SIZES.append(max(_SIZES[-1] + 1, int(_SIZES[-1] * 1.03)))
+_SIZES = np.array(_SIZES)
 
 
 def occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +135,79 @@ def _compare(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                   .mapInArrow(_checked(least), "a binary, b binary, similar boolean"), "compared")
 
 
+def _slots(value: np.ndarray) -> np.ndarray:
+    return (value % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(parts):
+    total = np.zeros(SLOTS, np.int64)
+    for part in parts:
+        for _, raws in batches(part.column("text").to_pylist()):
+            total += np.bincount(_slots(occurrences(Words(raws))[0]), minlength=SLOTS)
+    slot = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"slot": slot, "n": total[slot]})
+
+
+def places(value: np.ndarray, text: np.ndarray, often: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """Where each run can be the first one in common with a similar text, by that text's class of sizes.
+
+    Returns ``place`` (equal for equal runs and classes of both texts), ``longer`` (whether
+    this text is the one of the larger class; texts of one class are on both sides),
+    ``text``, ``size`` and ``left`` (runs of the text from this one on).
+    """
+    size = np.bincount(text)[text] if len(text) else text
+    order = np.lexsort((value, often[_slots(value)], text))
+    value, share = value[order], least / (1 + least)
+    left = size - (np.arange(len(text)) - np.searchsorted(text, text))
+    smallest, largest = np.ceil(least * size - 1e-6), np.floor(left / share - size + 1e-6)
+    fits = np.flatnonzero((largest >= smallest) & (often[_slots(value)] > 1))
+    first, last = (np.searchsorted(_SIZES, x[fits], "right") - 1 for x in (np.maximum(smallest, 1), largest))
+    at = np.repeat(fits, last - first + 1)
+    other = np.arange(len(at)) - np.repeat(np.cumsum(last - first + 1) - (last - first + 1), last - first + 1) + np.repeat(first, last - first + 1)
+    own = np.searchsorted(_SIZES, size[at], "right") - 1
+    classes = (np.minimum(own, other) * len(_SIZES) + np.maximum(own, other)).astype(np.uint64)
+    place, twice = mix(value[at] + classes * _STEP), np.flatnonzero(own == other)
+    longer = np.concatenate((own > other, np.ones(len(twice), bool)))
+    place, at = np.concatenate((place, place[twice])), np.concatenate((at, at[twice]))
+    return place, longer, text[at], size[at], left[at]
+
+
+def _place_rows(often: np.ndarray, least: float):
+    def run(parts):
+        for part in parts:
+            for start, raws in batches(part.column("text").to_pylist()):
+                place, longer, text, size, left = places(*occurrences(Words(raws)), often, least)
+                of = pa.array(start + text)
+                yield pa.RecordBatch.from_pydict({"place": place.view(np.int64), "longer": longer, "key": part.column("key").take(of),
+                                                  "root": part.column("root").take(of), "size": size, "left": left})
+
+    return run
+
+
+def _possible_pairs(rooted: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of texts of different groups that can be similar; ``rooted`` has ``key`` and ``root``.
+
+    Groups are matched first, so that the pairs within a large group are never made.
+    """
+    members = texts.join(rooted, "key").select("key", "root", "text")
+    counts = members.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    found = stored(members.mapInArrow(_place_rows(often, least), "place long, longer boolean, key binary, root binary, size long, left long"), "run-places")
+
+    def enough(a: str, b: str):
+        share = least / (1 + least)
+        return F.least(f"left_{a}", f"left_{b}") + 1e-6 >= share * (F.col(f"size_{a}") + F.col(f"size_{b}"))
+
+    def side(rows: DataFrame, longer: bool, name: str) -> DataFrame:
+        return rows.where(F.col("longer") == longer).drop("longer").withColumnsRenamed({c: f"{c}_{name}" for c in ("key", "root", "size", "left")})
+
+    groups = found.groupBy("place", "longer", "root").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    met = side(groups, False, "a").join(side(groups, True, "b"), "place").where((F.col("root_a") != F.col("root_b")) & enough("a", "b")).select("place", "root_a", "root_b")
+    pairs = met.join(side(found, False, "a"), ["place", "root_a"]).join(side(found, True, "b"), ["place", "root_b"]).where(enough("a", "b"))
+    return pairs.select(F.greatest("key_a", "key_b").alias("a"), F.least("key_a", "key_b").alias("b")).distinct()
+
+
 def _roots(bands: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node`` and ``root`` of all texts that are linked; ``bands`` has ``key``, ``band``, ``hub`` and ``n``.
 
@@ -143,7 +227,20 @@ def _roots(bands: DataFrame, texts: DataFrame, least: float) -> DataFrame:
               .select("key", "root", "open", near.alias("near"))
               .select("key", F.explode(F.filter("near", lambda x: (x["root"] != F.col("root")) & (x["open"] | F.col("open")))).alias("other"))
               .select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b")).distinct())
-    more = _compare(others, texts, least).where("similar").select("a", "b")
+    roots = _joined(roots, _compare(others, texts, least))
+
+    rooted = (bands.where(F.col("n") > REACH + 2).select("band", "key")  # in smaller bands all pairs have been compared
+              .join(roots.select(F.col("node").alias("key"), "root"), "key", "left").withColumn("root", F.coalesce("root", "key")))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = stored(rooted.join(mixed, "band", "left_semi").select("key", "root").distinct(), "apart")
+    if rest.isEmpty():
+        return roots
+    return _joined(roots, _compare(_possible_pairs(rest, texts, least), texts, least))
+
+
+def _joined(roots: DataFrame, compared: DataFrame) -> DataFrame:
+    """``roots`` after the links among the compared pairs."""
+    more = compared.where("similar").select("a", "b")
     if more.isEmpty():
         return roots
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

@@ -206,6 +206,21 @@ def test_near_copies_are_grouped(spark, odd_rows):
     assert near_copies.near_copy_groups(documents(spark, [])).count() == 0
 
 
+def test_pairs_in_a_crowd_of_one_template_are_found(spark):
+    r = random.Random(11)
+
+    def some(n):
+        return [f"w{r.randrange(10**6)}" for _ in range(n)]
+
+    # Any two pages are alike at 0.78, and those of a pair at 0.82.
+    template, rows = some(304), []
+    for pair in range(150):
+        common = some(8)
+        rows += [(2 * pair + k, " ".join(template + common + some(34)), "a") for k in range(2)]
+    found = near_copies.near_copy_groups(documents(spark, rows)).collect()
+    assert {x.row.doc_id: x.group_id for x in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_signatures_agree_as_often_as_texts_are_alike():
     base = prose(1, 400).split()
     texts = [" ".join(base), " ".join(base[:300] + prose(2, 100).split())]
