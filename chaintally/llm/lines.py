@@ -81,7 +81,9 @@ def without_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFra
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
     rows = _place(rows)
-    lines = stored(_lines(rows.select("id", "hash", "text").where("text is not null")), "lines")
+    # Numbering the lines of a repeated row twice would tear its runs apart.
+    once = rows.where("text is not null").groupBy("id", "hash").agg(F.first("text").alias("text"))
+    lines = stored(_lines(once), "lines")
     repeated = lines.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     runs = stored(_runs(lines.join(repeated, "name", "left_semi"), least), "line-runs")
 

@@ -196,6 +196,13 @@ def test_repeated_line_runs_go(spark, odd_rows):
     assert lines.without_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_repeated_rows_lose_runs_of_several_lines(spark):
+    passage = "\n".join(f"line {i} of the passage" for i in range(12))
+    rows = [(1, f"first\n{passage}", "a"), (2, f"second\n{passage}\nend", "a"), (2, f"second\n{passage}\nend", "a")]
+    found = lines.without_repeated_lines(documents(spark, rows)).collect()
+    assert sorted((x.doc_id, x.text, x.lines_removed) for x in found) == [(1, rows[0][1], 0), (2, "second\nend", 12), (2, "second\nend", 12)]
+
+
 def test_near_copies_are_grouped(spark, odd_rows):
     found = near_copies.near_copy_groups(documents(spark, odd_rows)).collect()
     groups = collections.defaultdict(set)
