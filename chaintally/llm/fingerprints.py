@@ -17,8 +17,8 @@ from pyspark.sql.types import DoubleType, StringType
 
 from chaintally.llm.hashing import run_hashes
 
-INNER = 8
-INNER_RUNS = 21  # 2 in so many runs are anchors, on average
+INNER = 5
+INNER_RUNS = 8  # 2 in so many runs are anchors, on average: short texts need them this dense
 RUN = INNER + INNER_RUNS - 1
 _WIDTH = 8  # hexadecimal digits of an anchor
 

@@ -161,6 +161,13 @@ def test_fingerprints_change_only_where_the_text_does():
     assert fingerprints.shared_in_order("", mark) == 0
 
 
+def test_short_texts_are_like_their_edited_ones():
+    for seed in range(40):
+        text, other = prose(seed, 10), prose(seed + 100, 10)
+        edited = text[:len(text) * 2 // 3] + other[:len(text) // 3]
+        assert fingerprints.shared_in_order(fingerprints.fingerprint_of(text), fingerprints.fingerprint_of(edited)) > 0
+
+
 def without_repeats(rows, least):
     """The same deletion by comparing the lines of all runs."""
     runs, first, gone = [], {}, collections.defaultdict(set)
