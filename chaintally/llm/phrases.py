@@ -12,7 +12,8 @@ The number of blocks and parts grows with the texts, so a slot stays as rarely s
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ BLOCK_BYTES = 16 << 20
 
 #: Lower-cases A-Z; marks and line breaks end a piece, tabs are spaces.
 _TEXT = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
+_MARKS = np.uint64((1 << 24) - 1)
 
 
 class Runs:
@@ -90,27 +92,36 @@ def _phrase_counts(parts: int):
     """Counts of the phrases of a block that may be frequent, and of all its words (as the phrase of 0 words)."""
     def run(table: pa.Table, frequent: pa.Table) -> pa.Table:
         often = [np.frombuffer(x, "<u4").astype(np.uint64) | np.uint64(p << 32) for p, x in zip(frequent.column("part").to_pylist(), frequent.column("slots").to_pylist())]
-        often, total = np.sort(np.concatenate(often or [np.zeros(0, np.uint64)])), Counter()
-        langs = table.column("lang").to_pylist()
+        often = np.sort(np.concatenate(often or [np.zeros(0, np.uint64)]))
+        marked = np.zeros(int(_MARKS) + 1, bool)
+        marked[often & _MARKS] = True
+        lang = table.column("lang").combine_chunks().dictionary_encode()
+        names, lang = lang.dictionary.to_pylist(), lang.indices.to_numpy()
+        number = defaultdict()
+        number.default_factory = number.__len__  # words are numbered as they come
+        found, total = [[] for _ in range(LONGEST)], np.zeros(len(names), np.int64)
         for first, runs in _runs(table):
-            words = runs.words.buffer.tobytes().split()
-            seen = {}
-            same = np.fromiter(map(seen.setdefault, words, range(len(words))), np.int64, len(words))  # a word's first place
-            for doc, n in enumerate(runs.words.per_text.tolist()):
-                total[langs[first + doc], 0, b""] += n
+            word = np.fromiter(map(number.__getitem__, runs.words.buffer.tobytes().split()), np.int32, len(runs.piece))
+            of = lang[first + runs.words.doc]
+            total += np.bincount(of, minlength=len(names))
             for size in range(1, LONGEST + 1):
                 start, value = runs.of(size)
-                known = positions(_slots(value, parts), often) >= 0
-                start, value = start[known], value[known]
-                start = start[np.argsort(value, kind="stable")]
-                parted = np.diff(runs.seeds[runs.words.doc[start]], prepend=np.uint64(0)) != 0
-                for k in range(size):
-                    parted |= np.diff(same[start + k], prepend=-1) != 0
-                edge = np.flatnonzero(parted)
-                for at, n in zip(start[edge].tolist(), np.diff(np.append(edge, len(start))).tolist()):
-                    total[langs[first + int(runs.words.doc[at])], size, b" ".join(words[at:at + size])] += n
-        lang, size, phrase = zip(*total) if total else ((), (), ())
-        return pa.table({"lang": pa.array(lang, pa.string()), "size": pa.array(size, pa.int32()), "phrase": pa.array(phrase, pa.binary()), "n": pa.array(list(total.values()), pa.int64())})
+                slot = _slots(value, parts)
+                known = np.flatnonzero(marked[slot & _MARKS])  # most others fall out here, at less cost
+                known = known[positions(slot[known], often) >= 0]
+                found[size - 1].append((value[known], of[start[known]], *(word[start[known] + k] for k in range(size))))
+        words = list(number)
+        out = [(names, [0] * len(names), [b""] * len(names), total)]
+        for size, some in enumerate(found, 1):
+            value, *told = map(np.concatenate, zip(*some))
+            order = np.argsort(value)
+            told = [x[order] for x in told]
+            first = np.flatnonzero(np.any([np.diff(x, prepend=-1) != 0 for x in told], 0))
+            of, *parted = (x[first].tolist() for x in told)
+            texts = [words[i] for i in parted[0]] if size == 1 else [b" ".join([words[i] for i in run]) for run in zip(*parted)]
+            out.append(([names[i] for i in of], [size] * len(first), texts, np.diff(np.append(first, len(order)))))
+        lang, size, phrase, n = (chain.from_iterable(x) for x in zip(*out))
+        return pa.table({"lang": pa.array(lang, pa.string()), "size": pa.array(size, pa.int32()), "phrase": pa.array(phrase, pa.binary()), "n": pa.array(n, pa.int64())})
 
     return run
 
