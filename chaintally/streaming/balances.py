@@ -8,7 +8,7 @@ only the batch's latest leg per address (reduced map-side before the
 shuffle, so the hot wallet is one row per partition), and the state is the
 reduction of the genesis rows and those per-batch rows. A late row with a
 greater index wins whenever it arrives; one with a smaller index never does.
-A replayed batch rewrites its own folder, so nothing counts twice, and the
+Only the kept copy of a payment has legs (`ledger.keep_copies`). A replayed batch rewrites its own folder, so nothing counts twice, and the
 state never expires.
 
 ``compact_balances`` folds everything written so far into a snapshot tagged
@@ -30,19 +30,24 @@ from chaintally.config import DEFAULT, ChainConfig
 from chaintally.operators.legs import latest_balances
 from chaintally.plans.sinks import table_exists
 from chaintally.streaming.common import current, start, write_batch
-from chaintally.streaming.ledger import valid_batch
+from chaintally.streaming.ledger import keep_copies
 
 COLUMNS = ("address", "index", "timestamp", "txid", "balance")
 
 
-def batch_latest(batch: DataFrame, accounts: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Latest leg per address within one micro-batch, with its within-payment rank."""
-    rows = valid_batch(batch, cfg).dropDuplicates(["index"])
+def batch_latest(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Latest leg per address among ledger rows, with its within-payment rank."""
     latest = latest_balances(rows, accounts)
     rank = F.when(F.col("role") == "close", 3).when(F.col("role") == "receiver", 2).otherwise(1)
     return latest.select(*COLUMNS, rank.alias("rank"))
 
 
+def balances_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, out_dir: str, cfg: ChainConfig) -> None:
+    """Write the latest legs of the kept copies in one micro-batch."""
+    kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
+    write_batch(batch_latest(kept, accounts), os.path.join(out_dir, "changes"), batch_id)
+
+
 def start_balances(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,
                    now: int | None = None, cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
     """Write each micro-batch's latest legs under ``out_dir/changes``.
@@ -51,9 +56,8 @@ def start_balances(stream: DataFrame, accounts: DataFrame | Callable[[], DataFra
     the stream runs are known; an account must be stored before its first payment.
     """
     cfg = cfg.with_now(now)
-    changes = os.path.join(out_dir, "changes")
     return start(stream, "balances", checkpoint,
-                 lambda df, bid: write_batch(batch_latest(df, current(accounts), cfg), changes, bid), trigger=trigger)
+                 lambda df, bid: balances_batch(df, bid, current(accounts), out_dir, cfg), trigger=trigger)
 
 
 def _newest_snapshot(spark: SparkSession, out_dir: str):

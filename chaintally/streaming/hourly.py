@@ -1,117 +1,73 @@
 """Hourly throughput and per-asset metrics of the ledger read as a stream.
 
-Hour label ``t`` covers ``[t - 3600, t)``. It closes once a row with
-``timestamp >= t + delay`` has arrived; it is then emitted once and never
-updated, and its rows arriving later are not counted. That is exactly Spark's
-event-time watermark on one-hour tumbling windows: the watermark is the
-greatest timestamp seen minus ``delay``, a window is emitted in append mode
-when its end falls at or below the watermark, and later rows of that window
-are dropped. The watermark moves between micro-batches, so a row that shares
-a trigger with the first row closing its hour may count or not.
-
-Repeated deliveries count once: rows are deduplicated on ``(index, window)``
-before counting. Keying the deduplication on the window (not the raw time)
-keeps a row until its own hour closes, and lets Spark drop that state when it
-does, so state stays bounded by the open hours.
+Hour label ``t`` covers ``[t - 3600, t)``. It closes once a row with ``timestamp >= t +
+delay`` has arrived; it is then emitted once and never updated, and its rows arriving
+later are not counted. Whether an hour is open is decided by the rows of earlier
+triggers, so all rows that share a trigger with the first one closing their hour count.
+
+A transaction counts in the hour of its kept copy (`ledger.keep_copies`), even where its
+other copies carry other times and arrive long after that hour closed: a watermark would
+have forgotten the transaction by then. What is open is therefore kept in small tables: every
+batch writes the partial sums of the hours still open after it and the newest time seen,
+and starts from those of the batch before. A batch run again writes its own folders anew.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally import schemas
 from chaintally.config import DEFAULT, HOUR, ChainConfig
-from chaintally.operators.activity import _volume
+from chaintally.functions.columns import hour_label
 from chaintally.operators.hours import label_range
-from chaintally.sources.ledger import valid_time
+from chaintally.plans.sinks import read_or_empty
 from chaintally.streaming.common import start, write_batch
+from chaintally.streaming.ledger import keep_copies
 
+_SUMS = "asset_id long, timestamp long, count long, amount decimal(38,0), close_amount decimal(38,0)"
 
-def hourly_rows(stream: DataFrame, delay: int = 0, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Plausible rows of the label span, with their hour window, deduplicated per hour."""
-    ts = F.col("timestamp")
-    rows = stream.where(valid_time(ts, cfg.now, cfg.genesis_time) & (ts >= cfg.first_label - HOUR))
-    rows = rows.withColumn("event_time", F.timestamp_seconds(ts)).withWatermark("event_time", f"{int(delay)} seconds")
-    rows = rows.withColumn("w", F.window("event_time", "1 hour"))
-    return rows.dropDuplicates(["index", "w"])
-
-
-def _label(w="w"):
-    return F.unix_timestamp(F.col(f"{w}.end")).cast("long").alias("timestamp")
 
+def _of_batch(spark: SparkSession, out_dir: str, name: str, batch_id: int, schema: str) -> DataFrame:
+    return read_or_empty(spark, os.path.join(out_dir, name, f"batch_id={batch_id}"), schema)
 
-def throughput_counts(stream: DataFrame, delay: int = 0, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Streaming count of distinct transactions per closed hour (hours with rows only)."""
-    return hourly_rows(stream, delay, cfg).groupBy("w").agg(F.count(F.lit(1)).alias("tph")).select(
-        _label(), F.col("tph").cast("long")
-    )
 
+def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, delay: int = 0, cfg: ChainConfig = DEFAULT) -> None:
+    """Count one micro-batch and emit the hours that it closes."""
+    spark, t = batch.sparkSession, F.col("timestamp")
+    before = _of_batch(spark, out_dir, "newest", batch_id - 1, "newest long").first()
+    before = before[0] if before else 0
+    # A copy that replaces another was counted when that one arrived.
+    kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg).where("not replaces")
+    newest = max(before, kept.agg(F.max(t)).first()[0] or 0)
 
-def asset_counts(stream: DataFrame, delay: int = 0, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Streaming count and volume per asset and closed hour."""
-    agg = hourly_rows(stream, delay, cfg).groupBy("w", "asset_id").agg(
-        F.count(F.lit(1)).alias("count"), _volume(F.col("amount"), F.col("close_amount")).alias("volume")
-    )
-    return agg.select(F.col("asset_id").cast("long"), _label(), F.col("count").cast("long"), "volume")
+    new = kept.where(t >= cfg.first_label - HOUR).withColumn("timestamp", hour_label(t)).where(t > before - delay)
+    new = new.select("asset_id", t, F.lit(1).cast("long").alias("count"), F.col("amount").cast("decimal(38,0)"), F.col("close_amount").cast("decimal(38,0)"))
+    sums = _of_batch(spark, out_dir, "open", batch_id - 1, _SUMS).unionByName(new).groupBy("asset_id", "timestamp").agg(
+        *(F.sum(c).alias(c) for c in ("count", "amount", "close_amount")))
+    write_batch(sums.where(t > newest - delay), os.path.join(out_dir, "open"), batch_id)
+    write_batch(sums.where(t <= newest - delay), os.path.join(out_dir, "hours"), batch_id)
+    write_batch(spark.range(1).select(F.lit(newest).cast("long").alias("newest")), os.path.join(out_dir, "newest"), batch_id)
 
 
-def start_hourly_throughput(stream: DataFrame, out_dir: str, checkpoint: str, delay: int = 0,
-                            now: int | None = None, cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
-    """Append each closed hour's count to ``out_dir`` once."""
+def start_hourly_metrics(stream: DataFrame, out_dir: str, checkpoint: str, delay: int = 0, now: int | None = None,
+                         cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
+    """Add every closed hour's counts and volumes under ``out_dir`` once."""
     cfg = cfg.with_now(now)
-    rows = throughput_counts(stream, delay, cfg)
-    return start(rows, "hourly_throughput", checkpoint, lambda df, bid: write_batch(df, out_dir, bid),
-                 trigger=trigger)
+    return start(stream, "hourly_metrics", checkpoint, lambda df, bid: hourly_batch(df, bid, out_dir, delay, cfg), trigger=trigger)
 
 
-def start_asset_metrics(stream: DataFrame, out_dir: str, checkpoint: str, delay: int = 0,
-                        now: int | None = None, cfg: ChainConfig = DEFAULT, trigger: dict | None = None):
-    """Append each closed hour's per-asset count and volume to ``out_dir`` once."""
-    cfg = cfg.with_now(now)
-    rows = asset_counts(stream, delay, cfg)
-    return start(rows, "asset_metrics", checkpoint, lambda df, bid: write_batch(df, out_dir, bid),
-                 trigger=trigger)
-
-
-def closed_through(watermark_text: str | None, cfg: ChainConfig = DEFAULT) -> int | None:
-    """Greatest closed label for a query's event-time watermark (from its progress)."""
-    if not watermark_text:
-        return None
-    from datetime import datetime, timezone
-    wm = int(datetime.strptime(watermark_text, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc).timestamp())
-    last = wm - (wm - cfg.first_label) % HOUR
-    return last if last >= cfg.first_label else None
-
-
-def read_hourly_throughput(spark: SparkSession, out_dir: str, closed_upto: int | None,
-                           cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Emitted hours with 0 for every closed hour that had no row.
-
-    ``closed_upto`` is the greatest closed label (see ``closed_through``).
-    """
-    emitted = (
-        spark.read.parquet(out_dir).select("timestamp", "tph") if _exists(spark, out_dir)
-        else spark.createDataFrame([], "timestamp long, tph long")
-    )
-    if closed_upto is None:
-        return emitted
-    grid = spark.range(1).select(
-        F.explode(label_range(F.lit(cfg.first_label), F.lit(closed_upto))).alias("timestamp")
-    )
-    return grid.join(emitted, "timestamp", "left").select(
-        "timestamp", F.coalesce("tph", F.lit(0)).cast("long").alias("tph")
-    )
+def read_hourly_throughput(spark: SparkSession, out_dir: str, delay: int = 0, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """Transactions of every closed hour, 0 where it had none; ``delay`` as the stream was started with."""
+    newest = read_or_empty(spark, os.path.join(out_dir, "newest"), "newest long").agg(F.max("newest").alias("newest"))
+    closed = newest.select(F.explode(label_range(F.lit(cfg.first_label), F.col("newest") - delay)).alias("timestamp"))
+    counts = read_or_empty(spark, os.path.join(out_dir, "hours"), _SUMS).groupBy("timestamp").agg(F.sum("count").alias("tph"))
+    return closed.join(counts, "timestamp", "left").select("timestamp", F.coalesce("tph", F.lit(0)).cast("long").alias("tph"))
 
 
 def read_asset_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not _exists(spark, out_dir):
-        return spark.createDataFrame([], "asset_id long, timestamp long, count long, volume decimal(36,0)")
-    return spark.read.parquet(out_dir).select(
-        "asset_id", "timestamp", "count", F.col("volume").cast(schemas.ASSET_VOLUME)
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from chaintally.plans.sinks import table_exists
-    return table_exists(spark, path)
+    """Transactions and volume per asset and closed hour."""
+    return read_or_empty(spark, os.path.join(out_dir, "hours"), _SUMS).select(
+        "asset_id", "timestamp", "count", (F.col("amount") + F.col("close_amount")).cast(schemas.ASSET_VOLUME).alias("volume"))

@@ -1,21 +1,17 @@
 """The clean ledger kept current from the raw log read as a stream.
 
-Each micro-batch is validated (impossible timestamps go to the quarantine),
-reduced to one row per ``index`` (the copy ingested first, as in batch
-cleaning) and appended with only the indexes the table does not hold yet.
-
-The table is partitioned by ``block = index div 2^bits`` (``ChainConfig.index_block_bits``;
-on the default chain a block spans about 18 hours of ledger). A batch can only
-collide with rows in the blocks its own indexes fall in, so the lookup of
-existing keys reads just those partitions (a handful for a batch of recent
-rows, a few more for late deliveries), never the whole table: the cost of a
-batch grows with the batch, not with the ledger.
-
-The lookup also makes the sink safe to replay: a batch retried after its
-write committed finds every one of its indexes present and appends nothing.
-Rows are expected in ``ingested_at`` order, which the log's files follow; the
-copy that arrives first is then the first ingested, and copies that share a
-batch are resolved as in batch cleaning.
+Copies of one index can differ, and the one ingested first counts, in whatever order they
+arrive. `keep_copies` makes that decision for every stream: it reduces a micro-batch to
+one row per index, looks up what earlier batches hold of these indexes, and keeps a row if
+its index is new or held from a later ingestion. The row written before stays where it
+is; readers leave out what a later batch replaces. Replacements are few, so that costs a
+small join, and none where there are no replacements.
+
+Tables are partitioned by batch, so a batch that is run again after a failure writes its
+own folder anew, and by ``block = index div 2^bits`` (``ChainConfig.index_block_bits``; on
+the default chain a block spans about 18 hours of ledger). A batch can only meet rows in
+the blocks of its own indexes, so a lookup reads those alone and its cost grows with
+the batch, not with the ledger.
 """
 
 from __future__ import annotations
@@ -24,57 +20,81 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from chaintally.config import DAY, DEFAULT, ChainConfig
 from chaintally.plans.sinks import table_exists
-from chaintally.schemas import LEDGER_COLUMNS
+from chaintally.schemas import LEDGER_COLUMNS, LEDGER_TXNS
 from chaintally.sources.ledger import time_reason, valid_time
 from chaintally.streaming.common import start, write_batch
 
 WRITERS_PER_BLOCK = 4
+#: Replaced indexes are broadcast to the readers of a ledger up to this number.
+MAX_BROADCAST_INDEXES = 1_000_000
+#: The batch that compacted rows belong to, before all others.
+COMPACTED = -1
+
+PAYLOAD = LEDGER_COLUMNS[1:]
 
 
 def block_of(index, cfg: ChainConfig = DEFAULT):
     return F.shiftright(index, cfg.index_block_bits).alias("block")
 
 
+def valid_batch(batch: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    return batch.where(valid_time(F.col("timestamp"), cfg.now, cfg.genesis_time))
+
+
 def first_copies(batch: DataFrame) -> DataFrame:
     """One row per index of a micro-batch: the smallest (ingested_at, columns...) copy."""
-    payload = [c for c in LEDGER_COLUMNS if c != "index"]
-    return (
-        batch.groupBy("index")
-        .agg(F.min(F.struct("ingested_at", *payload)).alias("r"))
-        .select("index", *[F.col(f"r.{c}").alias(c) for c in payload], F.col("r.ingested_at").alias("ingested_at"))
-    )
+    return batch.groupBy("index").agg(F.min(F.struct("ingested_at", *PAYLOAD)).alias("r")).select("index", "r.*")
 
 
-def valid_batch(batch: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    return batch.where(valid_time(F.col("timestamp"), cfg.now, cfg.genesis_time))
+def read_kept(spark: SparkSession, table: str, columns=PAYLOAD) -> DataFrame:
+    """Everything that `keep_copies` wrote, with its ``batch_id`` and ``block``; empty if there is no table yet."""
+    fields = [LEDGER_TXNS[c] for c in ("index", "ingested_at", *columns)]
+    schema = StructType(fields + [StructField("replaces", BooleanType()), StructField("batch_id", LongType()), StructField("block", LongType())])
+    return spark.read.schema(schema).parquet(table) if table_exists(spark, table) else spark.createDataFrame([], schema)
 
 
-def new_rows(spark: SparkSession, table: str, rows: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """``rows`` (one per index) whose index the partitioned table at ``table`` lacks."""
-    rows = rows.withColumn("block", block_of(F.col("index"), cfg))
-    if not table_exists(spark, table):
-        return rows
-    blocks = [r[0] for r in rows.select("block").distinct().collect()]
-    if not blocks:
+def keep_copies(batch: DataFrame, batch_id: int, table: str, cfg: ChainConfig = DEFAULT, columns=()) -> DataFrame:
+    """The plausible rows of a micro-batch that are now the kept copy of their index.
+
+    ``replaces`` tells whether an earlier batch had kept another copy. The decision is
+    written to ``table`` with the ledger columns ``columns``; a stream that only needs to
+    know which copies count leaves them out. Of copies ingested at the same time the one
+    smallest in ``columns`` is kept, or else the one that arrives first.
+    """
+    spark = batch.sparkSession
+    rows = first_copies(valid_batch(batch, cfg)).withColumn("block", block_of(F.col("index"), cfg))
+    blocks = [r[0] for r in valid_batch(batch, cfg).select(block_of(F.col("index"), cfg)).distinct().collect()]
+    order = F.struct("ingested_at", *columns)
+    held = read_kept(spark, table, columns).where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks))
+    held = held.groupBy("block", "index").agg(F.min(order).alias("held"))
+    rows = rows.join(held, ["block", "index"], "left").where(F.col("held").isNull() | (order < F.col("held")))
+    rows = rows.withColumn("replaces", F.col("held").isNotNull()).drop("held")
+    # A live batch lies in one or two blocks, so each is written by several tasks.
+    spread = rows.select("block", "index", "ingested_at", *columns, "replaces").repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK)))
+    write_batch(spread, table, batch_id, ["block"])
+    return rows
+
+
+def without_replaced(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` (with ``index`` and ``batch_id``) less those of copies that a later batch of ``kept`` replaced."""
+    replaced = kept.where("replaces").groupBy("index").agg(F.max("batch_id").alias("replaced_by"))
+    count = replaced.count()
+    if not count:
         return rows
-    held = spark.read.parquet(table).where(F.col("block").isin(blocks)).select("block", "index")
-    return rows.join(held, ["block", "index"], "left_anti")
+    replaced = F.broadcast(replaced) if count <= MAX_BROADCAST_INDEXES else replaced
+    return rows.join(replaced, "index", "left").where(F.col("replaced_by").isNull() | (F.col("batch_id") >= F.col("replaced_by"))).drop("replaced_by")
 
 
 def clean_ledger_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: ChainConfig = DEFAULT) -> None:
-    """Quarantine and append one micro-batch of the raw log."""
-    spark = batch.sparkSession
+    """Quarantine and keep the rows of one micro-batch of the raw log."""
     ts = F.col("timestamp")
     bad = batch.where(~valid_time(ts, cfg.now, cfg.genesis_time) | ts.isNull())
-    write_batch(bad.withColumn("reason", time_reason(ts, cfg.now, cfg.genesis_time)),
-                os.path.join(out_dir, "quarantine"), batch_id)
-    table = os.path.join(out_dir, "ledger")
-    fresh = new_rows(spark, table, first_copies(valid_batch(batch, cfg)), cfg)
-    # A live batch lies in one or two blocks, so each is written by several tasks.
-    fresh.repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK))).write.mode("append").partitionBy("block").parquet(table)
+    write_batch(bad.withColumn("reason", time_reason(ts, cfg.now, cfg.genesis_time)), os.path.join(out_dir, "quarantine"), batch_id)
+    keep_copies(batch, batch_id, os.path.join(out_dir, "ledger"), cfg, PAYLOAD)
 
 
 def start_clean_ledger(stream: DataFrame, out_dir: str, checkpoint: str, now: int | None = None,
@@ -87,7 +107,8 @@ def start_clean_ledger(stream: DataFrame, out_dir: str, checkpoint: str, now: in
 
 def read_clean_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean ledger written by the stream, with the thirteen ledger columns."""
-    return spark.read.parquet(os.path.join(out_dir, "ledger")).select(*LEDGER_COLUMNS)
+    kept = read_kept(spark, os.path.join(out_dir, "ledger"))
+    return without_replaced(kept, kept).select(*LEDGER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -99,15 +120,17 @@ def compact_clean_ledger(spark: SparkSession, out_dir: str, compacted_dir: str)
     """Write the tables of a stopped stream to the new folder ``compacted_dir`` in fewer, larger files.
 
     Every batch adds files to each block that it touches; afterwards a block is one file,
-    whose size is bounded by the block's range of indexes. No row changes. Readers keep
+    whose size is bounded by the block's range of indexes, and replaced copies are gone. No row changes. Readers keep
     the old folder until they turn to the new one, and so never see half of a change. The
     stream goes on with ``compacted_dir`` and its old checkpoint.
     """
     if table_exists(spark, compacted_dir):
         raise ValueError(f"{compacted_dir} exists already; compaction needs a new folder")
-    for name, part in (("quarantine", "batch_id"), ("ledger", "block")):
-        rows = spark.read.parquet(os.path.join(out_dir, name))
-        rows.repartition(part).write.partitionBy(part).parquet(os.path.join(compacted_dir, name))
+    bad = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    bad.repartition("batch_id").write.partitionBy("batch_id").parquet(os.path.join(compacted_dir, "quarantine"))
+    kept = read_kept(spark, os.path.join(out_dir, "ledger"))
+    rows = without_replaced(kept, kept).withColumn("replaces", F.lit(False)).drop("batch_id")
+    write_batch(rows.repartition("block"), os.path.join(compacted_dir, "ledger"), COMPACTED, ["block"])
 
 
 def compaction_report(spark: SparkSession, out_dir: str, compacted_dir: str) -> DataFrame:

@@ -1,19 +1,19 @@
 """Flow monitors over the ledger read as a stream.
 
-Exchange inflows: each micro-batch is reduced to one row per transaction,
-filtered to large payments (a filter that keeps a tiny fraction of rows) and
-matched to the exchange list; alerts whose ``(index, owner)`` is already in
-the alert table are dropped, so a transaction delivered again days later, or
-a batch replayed after a failure, alerts once.
-
-Watch-list alerts are defined by ledger order, not arrival order: a late
-close-out can make an address tracked before transfers that already arrived.
-The stream therefore keeps two small state tables, the close-out edges and
-the transfers above the threshold (both written per batch, replay-safe), and
-after each batch that brought new rows re-derives the tracked set (the same
-semi-naive fixpoint as the batch job) and the alerts from them. Both state
-tables hold a tiny fraction of the ledger, so the per-batch work does not
-grow with the ledger.
+Every micro-batch is reduced to the kept copies of its transactions (`ledger.keep_copies`),
+so a payment delivered again, alike or changed, raises nothing new. Where a batch brings
+a copy that was ingested before the one kept so far, whatever came of the other is left
+out by the readers.
+
+Exchange inflows: the rows are filtered to large payments (a filter that keeps a tiny
+fraction of them) and matched to the exchange list.
+
+Watch-list alerts are defined by ledger order, not arrival order: a late close-out can
+make an address tracked before transfers that already arrived. The stream therefore keeps
+two small tables, the close-out edges and the transfers above the threshold, and after
+each batch that changes the edges derives the tracked set anew (the same semi-naive
+fixpoint as the batch job). Both hold a tiny fraction of the ledger, so the work per
+batch does not grow with the ledger.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from chaintally.operators.flows import close_edges, exchange_inflows, propagate_
 from chaintally.operators.legs import native_transfers
 from chaintally.plans.sinks import table_exists
 from chaintally.streaming.common import current, start, write_batch
-from chaintally.streaming.ledger import first_copies, valid_batch
+from chaintally.streaming.ledger import keep_copies, read_kept, without_replaced
 
 INFLOW_SCHEMA = ("index long, timestamp long, txid string, sender string, receiver string, close string, "
                  "amount decimal(30,6), close_amount decimal(30,6), owner string")
@@ -37,18 +37,8 @@ INFLOW_SCHEMA = ("index long, timestamp long, txid string, sender string, receiv
 
 def inflows_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, exchanges: DataFrame, out_dir: str,
                   min_coins: int | None, cfg: ChainConfig) -> None:
-    spark = batch.sparkSession
-    rows = first_copies(valid_batch(batch, cfg))
-    alerts = exchange_inflows(rows, accounts, exchanges, 0, min_coins, cfg)
-    table = os.path.join(out_dir, "alerts")
-    if table_exists(spark, table):
-        alerts = alerts.join(spark.read.parquet(table).select("index", "owner"), ["index", "owner"], "left_anti")
-    # Alerts found again in a replay of this batch are already excluded above,
-    # so an overwrite of the batch folder never removes a first alert.
-    alerts = alerts.persist()
-    if not alerts.isEmpty():
-        alerts.write.mode("append").parquet(os.path.join(table, f"batch_id={batch_id}"))
-    alerts.unpersist()
+    kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
+    write_batch(exchange_inflows(kept, accounts, exchanges, 0, min_coins, cfg), os.path.join(out_dir, "alerts"), batch_id)
 
 
 def start_exchange_inflows(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], exchanges: DataFrame,
@@ -65,13 +55,19 @@ def read_inflows(spark: SparkSession, out_dir: str) -> DataFrame:
     table = os.path.join(out_dir, "alerts")
     if not table_exists(spark, table):
         return spark.createDataFrame([], INFLOW_SCHEMA)
-    return spark.read.parquet(table).select(*[f.split()[0] for f in INFLOW_SCHEMA.split(", ")])
+    alerts = without_replaced(spark.read.parquet(table), read_kept(spark, os.path.join(out_dir, "kept"), ()))
+    return alerts.select(*[f.split()[0] for f in INFLOW_SCHEMA.split(", ")])
+
+
+def _current(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of the stream's tables, without what came of replaced copies."""
+    return without_replaced(spark.read.parquet(os.path.join(out_dir, name)), read_kept(spark, os.path.join(out_dir, "kept"), ()))
 
 
 def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds: DataFrame, out_dir: str,
                     min_coins: int, until: int | None, cfg: ChainConfig) -> None:
     spark = batch.sparkSession
-    rows = first_copies(valid_batch(batch, cfg))
+    rows = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
     transfers = native_transfers(rows, accounts, 0, until, cfg).persist()
     edges = close_edges(transfers)
     big = transfers.where((F.col("amount") > F.lit(min_coins)) & F.col("receiver").isNotNull()).select(
@@ -79,11 +75,11 @@ def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds:
     )
     write_batch(edges, os.path.join(out_dir, "edges"), batch_id)
     write_batch(big, os.path.join(out_dir, "large"), batch_id)
-    new_edges = not edges.isEmpty()
+    # The tracked set changes only with new close-outs, or when one is replaced.
+    changed = not edges.isEmpty() or not rows.where("replaces").isEmpty()
     transfers.unpersist()
-    # The tracked set changes only with new close-outs.
-    if new_edges or not table_exists(spark, os.path.join(out_dir, "tracked")):
-        all_edges = spark.read.parquet(os.path.join(out_dir, "edges")).select("sender", "close", "index")
+    if changed or not table_exists(spark, os.path.join(out_dir, "tracked")):
+        all_edges = _current(spark, out_dir, "edges").select("sender", "close", "index")
         tracked = propagate_tracked(all_edges.dropDuplicates(), seeds)
         write_batch(tracked, os.path.join(out_dir, "tracked"), batch_id)
 
@@ -112,5 +108,5 @@ def read_tracked(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_watchlist_alerts(spark: SparkSession, out_dir: str, min_coins: int | None = None) -> DataFrame:
     """Transfers above ``min_coins`` from a sender tracked at that index to a receiver untracked at it."""
     min_coins = LARGE_OUTFLOW_COINS if min_coins is None else min_coins
-    big = spark.read.parquet(os.path.join(out_dir, "large")).drop("batch_id").dropDuplicates(["index"])
+    big = _current(spark, out_dir, "large").drop("batch_id")
     return tracked_at(big, read_tracked(spark, out_dir), min_coins)

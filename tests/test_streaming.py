@@ -56,36 +56,66 @@ def test_clean_ledger_stream_matches_batch_across_restart(spark, base):
     assert bad.count() == jobs.ledger_quarantine(spark, base).count()
 
 
+def test_clean_ledger_streamed_in_any_order_matches_batch(spark, data_dir):
+    base, run = os.path.join(data_dir, "odd"), _run_dir()
+    ledger = Tables(spark, base).ledger_txns.withColumn("order", F.xxhash64("ingested_at", "index"))
+    source, out, progress, compacted = (os.path.join(run, n) for n in ("in", "out", "ck", "compacted"))
+    copy_files(deliver(ledger, "order", os.path.join(run, "all"), 6), source)
+    SL.start_clean_ledger(ledger_stream(spark, source, 1), out, progress, trigger=ONCE).awaitTermination()
+    want = rows(jobs.ledger_load_validate(spark, base))
+    assert SL.read_kept(spark, os.path.join(out, "ledger")).where("replaces").count() > 100
+    assert rows(SL.read_clean_ledger(spark, out)) == want
+    SL.compact_clean_ledger(spark, out, compacted)
+    assert rows(SL.read_clean_ledger(spark, compacted)) == want
+
+
 def test_hourly_streams_hold_hours_until_the_delay_passes(spark, base):
     run = _run_dir()
-    files = _ledger_files(spark, base, run)
-    copy_files(files, os.path.join(run, "in"))
-    delay = 400 * 86400
-    q = SH.start_hourly_throughput(ledger_stream(spark, os.path.join(run, "in"), 1), os.path.join(run, "tph"),
-                                   os.path.join(run, "ck1"), delay, trigger=ONCE)
-    q.awaitTermination()
-    a = SH.start_asset_metrics(ledger_stream(spark, os.path.join(run, "in"), 1), os.path.join(run, "assets"),
-                               os.path.join(run, "ck2"), delay, trigger=ONCE)
-    a.awaitTermination()
+    copy_files(_ledger_files(spark, base, run), os.path.join(run, "in"))
     # With a delay beyond the whole span no hour closes, so nothing is emitted yet.
-    assert SH.read_asset_metrics(spark, os.path.join(run, "assets")).count() == 0
+    SH.start_hourly_metrics(ledger_stream(spark, os.path.join(run, "in"), 1), os.path.join(run, "out"), os.path.join(run, "ck"),
+                            400 * 86400, trigger=ONCE).awaitTermination()
+    assert SH.read_asset_metrics(spark, os.path.join(run, "out")).count() == 0
+    assert SH.read_hourly_throughput(spark, os.path.join(run, "out"), 400 * 86400).count() == 0
 
 
-def test_hourly_throughput_counts_closed_hours_once(spark, base):
-    run = _run_dir()
+def test_hourly_streams_count_what_arrived_before_an_hour_closed(spark, base):
+    run, delay = _run_dir(), 7200
     files = _ledger_files(spark, base, run)
-    copy_files(files, os.path.join(run, "in"))
-    q = SH.start_hourly_throughput(ledger_stream(spark, os.path.join(run, "in"), 1), os.path.join(run, "tph"),
-                                   os.path.join(run, "ck"), 0, trigger=ONCE)
-    q.awaitTermination()
-    upto = SH.closed_through(q.lastProgress["eventTime"].get("watermark"))
-    got = {r.timestamp: r.tph for r in SH.read_hourly_throughput(spark, os.path.join(run, "tph"), upto).collect()}
-    batch = {r.timestamp: r.tph for r in jobs.misc_metrics_table(spark, base).collect()}
-    common = set(got) & set(batch)
-    assert common and len(got) == len(set(got))
-    # Rows arriving after their hour closed are not counted, so no hour counts more.
-    assert all(got[t] <= batch[t] for t in common)
-    assert sum(got[t] for t in common) > 0.9 * sum(batch[t] for t in common)
+    source, out, progress = (os.path.join(run, n) for n in ("in", "out", "ck"))
+    for some in (files[:4], files[4:]):
+        copy_files(some, source)
+        SH.start_hourly_metrics(ledger_stream(spark, source, 1), out, progress, delay, trigger=ONCE).awaitTermination()
+
+    seen, newest, want = set(), 0, Counter()
+    for file in files:
+        before, first = newest, {}
+        for r in spark.read.parquet(file).where("timestamp between 1560211200 and 1576368000").collect():
+            if r["index"] not in seen:
+                first[r["index"]] = min(first.get(r["index"], r), r, key=lambda x: (x.ingested_at, x.timestamp))
+        seen |= set(first)
+        for r in first.values():
+            newest = max(newest, r.timestamp)
+            t = r.timestamp // 3600 * 3600 + 3600
+            want[t, r.asset_id] += t >= 1560560400 and t + delay > before
+    want = {k: n for k, n in want.items() if n and k[0] + delay <= newest}
+    assert want and {(r.timestamp, r.asset_id): r["count"] for r in SH.read_asset_metrics(spark, out).collect()} == want
+    hours = {r.timestamp: r.tph for r in SH.read_hourly_throughput(spark, out, delay).collect()}
+    per_hour = Counter()
+    for (t, _), n in want.items():
+        per_hour[t] += n
+    assert hours == {t: per_hour[t] for t in range(1560560400, newest - delay + 1, 3600)}
+
+
+def test_hourly_streams_with_a_long_delay_equal_batch(spark, every_hour):
+    run, delay = _run_dir(), 20 * 86400
+    copy_files(_ledger_files(spark, every_hour, run), os.path.join(run, "in"))
+    out = os.path.join(run, "out")
+    SH.start_hourly_metrics(ledger_stream(spark, os.path.join(run, "in"), 1), out, os.path.join(run, "ck"), delay, trigger=ONCE).awaitTermination()
+    closed = F.col("timestamp") <= jobs.ledger_high_water_marks(spark, every_hour).first().max_timestamp - delay
+    for got, batch in ((SH.read_hourly_throughput(spark, out, delay), jobs.misc_metrics_table), (SH.read_asset_metrics(spark, out), jobs.asset_metrics_table)):
+        want = batch(spark, every_hour).where(closed)
+        assert want.count() > 3000 and rows(got, want.columns) == rows(want)
 
 
 def test_balance_stream_matches_upsert_of_latest_legs(spark, base):
