@@ -63,6 +63,8 @@ LARGE_OUTFLOW_COINS = 15_000_000
 COHORT_VALID_AFTER = {30: 1569715200, 60: 1574899200}
 # The streaming clean ledger is partitioned by index >> this many bits.
 INDEX_BLOCK_BITS = 40
+# The balance state is stored in so many parts by address; a run writes only those it changes.
+STATE_BUCKETS = 32
 # First midnight of the daily cohort series (2019-06-16).
 COHORT_DAILY_FIRST = 1560643200
 
@@ -91,6 +93,7 @@ class ChainConfig:
     trailing_seconds: int = TRAILING_SECONDS
     cohort_valid_after: dict = field(default_factory=lambda: dict(COHORT_VALID_AFTER))
     index_block_bits: int = INDEX_BLOCK_BITS
+    state_buckets: int = STATE_BUCKETS
 
     def with_now(self, now: int | None) -> "ChainConfig":
         if now is None or now == self.now:

@@ -98,7 +98,7 @@ def scan_ledger_range(spark: SparkSession, base_dir: str, since: int = GENESIS_T
         wanted &= F.col("type") == type
     if asset_id is not None:
         wanted &= F.col("asset_id") == asset_id
-    everything = since <= GENESIS_TIME and until >= DEFAULT.now and type is None and asset_id is None
+    everything = since <= GENESIS_TIME and until >= DEFAULT.now and asset_id is None
     return ctx.ledger.where(wanted) if everything else ctx.clean_where(wanted)
 
 
@@ -121,13 +121,11 @@ def resolve_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balance_legs(spark: SparkSession, base_dir: str, since: int = GENESIS_TIME, until: int = DEFAULT.now) -> DataFrame:
-    ctx = LedgerContext(spark, base_dir)
-    return L.balance_legs(ctx.ledger, ctx.accounts, since, until)
+    return L.balance_legs(scan_ledger_range(spark, base_dir, since, until, "pay"), Tables(spark, base_dir).accounts)
 
 
 def latest_balances(spark: SparkSession, base_dir: str, since: int = GENESIS_TIME, until: int = DEFAULT.now) -> DataFrame:
-    ctx = LedgerContext(spark, base_dir)
-    return L.latest_balances(ctx.ledger, ctx.accounts, since, until)
+    return L.latest_balances(scan_ledger_range(spark, base_dir, since, until, "pay"), Tables(spark, base_dir).accounts)
 
 
 def native_transfers_since(spark: SparkSession, base_dir: str, since_index: int = 0, until: int | None = None) -> DataFrame:
@@ -421,7 +419,7 @@ def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str
     import os
     import uuid
 
-    from chaintally.plans.hourly_job import read_output, run_hourly_job, snapshot_path
+    from chaintally.plans.hourly_job import read_output, read_state, run_hourly_job
     from chaintally.plans.profile import profile_tables
     from chaintally.plans.sinks import high_water_mark, scratch_path, write_if_empty
     out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
@@ -430,7 +428,7 @@ def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str
     write_if_empty(spark, registry, load_address_registry(spark, base_dir))
     last = high_water_mark(spark, os.path.join(out_dir, "balance_metrics"), "timestamp")
     written = {} if last is None else {
-        "stats_balances": spark.read.parquet(snapshot_path(out_dir, last)),
+        "stats_balances": read_state(spark, out_dir, last),
         "stats_balances_metrics": read_output(spark, out_dir, "balance_metrics"),
         "stats_misc_metrics": read_output(spark, out_dir, "misc_metrics"),
         "stats_assets_metrics": read_output(spark, out_dir, "asset_metrics"),
@@ -439,13 +437,30 @@ def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str
     return profile_tables(written | {"stats_exceptional_addresses": spark.read.parquet(registry)})
 
 
-def late_row_repair(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
-    """Hours and assets written before all their rows had arrived, with written and complete values.
+def late_row_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None, now: int | None = None) -> DataFrame:
+    """Repair the hourly tables of a live run; returns what it had written too early, with the complete values.
 
-    ``plans.repair.repair_late_hours`` replaces what was written.
+    Under ``out_dir`` (default: a fresh folder under the session's checkpoint folder) the
+    tables are written as a live run leaves them (``live``), without the rows that arrived
+    after their hour had closed, and repaired (``repaired``). Both values are read back.
     """
-    from chaintally.plans.repair import late_hours
-    return late_hours(spark, base_dir, now)
+    import os
+    import uuid
+
+    from chaintally.plans.hourly_job import read_output, run_hourly_job
+    from chaintally.plans.repair import add_late_rows, late_hours, rows_in_time
+    from chaintally.plans.sinks import materialize, scratch_path
+    out_dir = out_dir or scratch_path(spark, "repairs", uuid.uuid4().hex)
+    live, repaired = os.path.join(out_dir, "live"), os.path.join(out_dir, "repaired")
+    late = materialize(late_hours(spark, base_dir, now))
+    if late.isEmpty():
+        return late
+    run_hourly_job(spark, base_dir, live, now, clean_ledger=rows_in_time(spark, base_dir, now))
+    add_late_rows(spark, base_dir, live, repaired, now)
+    keys = ["timestamp", "asset_id"]
+    written = read_output(spark, live, "asset_metrics").select(*keys, F.col("count").alias("written_count"), F.col("volume").alias("written_volume"))
+    return late.select(*keys, "closed_at").join(written, keys, "left").join(read_output(spark, repaired, "asset_metrics"), keys).select(
+        *keys, "closed_at", F.coalesce("written_count", F.lit(0)).cast("long").alias("written_count"), "written_volume", "count", "volume")
 
 
 # ----------------------------------------------------------------------------

@@ -62,21 +62,28 @@ def asset_metrics(ledger: DataFrame, labels: DataFrame, cfg: ChainConfig = DEFAU
     )
 
 
-def late_asset_metrics(ledger: DataFrame, labels: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """What a live run wrote too early, per label and asset with late rows.
+def closing_times(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """When a live run writes each label: as soon as the ledger holds a row at or after its end.
 
-    A live run writes a label once the ledger holds a row at or after its end:
-    ``closed_at``, the smallest ``ingested_at`` of such rows. Rows of the label
-    stored after that are late. ``written_count`` and ``written_volume`` cover the
-    other rows, ``count`` and ``volume`` all of them. ``ledger`` is the clean ledger
-    with ``ingested_at``. The window runs over one row per hour.
+    Returns ``label`` and ``closed_at``, the smallest ``ingested_at`` of such rows. The
+    window runs over one row per hour.
     """
-    rows = in_label_span(ledger, cfg).withColumn("label", hour_label("timestamp"))
     later = Window.orderBy(F.desc("label")).rowsBetween(Window.unboundedPreceding, -1)
     # The newest rows may lie exactly on the last label, after the span of all labels.
     hours = ledger.groupBy(hour_label("timestamp").alias("label")).agg(F.min("ingested_at").alias("first_stored"))
-    closed = hours.select("label", F.min("first_stored").over(later).alias("closed_at")).join(
+    return hours.select("label", F.min("first_stored").over(later).alias("closed_at")).join(
         labels.select(F.col("timestamp").alias("label")), "label", "left_semi")
+
+
+def late_asset_metrics(ledger: DataFrame, labels: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """What a live run wrote too early, per label and asset with late rows.
+
+    Rows of a label stored after it closed (`closing_times`) are late. ``written_count``
+    and ``written_volume`` cover the other rows, ``count`` and ``volume`` all of them.
+    ``ledger`` is the clean ledger with ``ingested_at``.
+    """
+    rows = in_label_span(ledger, cfg).withColumn("label", hour_label("timestamp"))
+    closed = closing_times(ledger, labels)
     late = F.col("ingested_at") > F.col("closed_at")
     amount, close_amount = F.col("amount"), F.col("close_amount")
     per = rows.join(grid_side(closed, cfg), "label").groupBy("label", "asset_id", "closed_at").agg(

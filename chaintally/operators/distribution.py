@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from chaintally import schemas
 from chaintally.config import DEFAULT, ChainConfig
 
+
 def _by_address():
     return Window.partitionBy("address").orderBy("hour")
 
@@ -56,12 +58,15 @@ def state_terms(cfg: ChainConfig = DEFAULT) -> dict:
 
 
 def hourly_state_sums(history: DataFrame, listed: DataFrame, labels: DataFrame,
-                      cfg: ChainConfig = DEFAULT) -> DataFrame:
+                      cfg: ChainConfig = DEFAULT, start: dict | None = None) -> DataFrame:
     """Totals of every state term after each label.
 
     ``history`` is the version history (``hour`` plus the state columns),
     ``listed`` the exceptional addresses, ``labels`` the processed grid with
     its ``timestamp``. Returns one row per label with the running totals.
+
+    With ``start``, the totals just before the first label, ``history`` needs only the
+    addresses that change: their opening versions are part of ``start`` already.
     """
     terms = state_terms(cfg)
     h = flag_listed(history, listed).select("address", "hour", *[v.alias(k) for k, v in terms.items()])
@@ -70,13 +75,22 @@ def hourly_state_sums(history: DataFrame, listed: DataFrame, labels: DataFrame,
         "hour",
         *[(F.col(k) - F.coalesce(F.lag(k).over(_by_address()), F.lit(0))).alias(k) for k in terms],
     )
+    if start is not None:
+        changes = changes.where(F.col("hour") >= F.lit(cfg.first_label))
     per_hour = changes.groupBy("hour").agg(*[F.sum(k).alias(k) for k in terms])
     grid = labels.select(F.col("timestamp").alias("hour")).unionByName(
         per_hour.select("hour").where(F.col("hour") < F.lit(cfg.first_label))
     ).distinct()
     joined = grid.join(per_hour, "hour", "left")
+
+    def total(k: str):
+        kind = h.schema[k].dataType
+        kind = DecimalType(38, kind.scale) if isinstance(kind, DecimalType) else kind
+        changed = F.sum(F.coalesce(k, F.lit(0))).over(_running()).cast(kind)
+        return changed if start is None else (changed + F.lit(start[k])).cast(kind)
+
     running = joined.select(
-        "hour", *[F.sum(F.coalesce(k, F.lit(0))).over(_running()).alias(k) for k in terms]
+        "hour", *[total(k).alias(k) for k in terms]
     )
     return running.join(labels.select(F.col("timestamp").alias("hour")), "hour", "left_semi").withColumnRenamed(
         "hour", "timestamp"

@@ -110,6 +110,7 @@ class LedgerContext:
 
     @cached_property
     def state_sums(self) -> DataFrame:
+        """Totals over the balance state after every processed label."""
         return D.hourly_state_sums(self.history, self.tables.exceptional_list, self.processed, self.cfg)
 
     def state(self, at: int | None = None) -> DataFrame:

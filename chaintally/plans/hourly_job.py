@@ -9,14 +9,16 @@ label. A run stopped half-way therefore redoes the unfinished hours, and the
 keyed appends turn whatever it had already written into no-ops.
 
 The balance state is kept as its version table (one row per address and hour
-in which the address changed) plus a snapshot of the state after each run's
-last hour. A run that resumes after hour ``last`` starts from the snapshot at
-``last`` (or, without one, from the versions up to ``last``) and reads only
-the ledger from ``last - 3600`` on, so its cost follows the new hours and the
-number of addresses, not the length of the history. Rolling statistics that
-look back (the market-cap deviation over all earlier hours, the trailing
-native volume) take their earlier hours from the written tables; both are
-one row per hour.
+in which the address changed) and, for the next run, as the state itself in
+``ChainConfig.state_buckets`` parts by address. A run that resumes after hour
+``last`` reads the ledger from ``last - 3600`` on and only the parts of the state
+whose addresses moved, and writes those parts anew; the others stay where an
+earlier run has left them. Totals over all addresses go on from the saved totals
+of hour ``last`` by the changes alone. The cost of a run thus follows the addresses
+that moved, not the length of the history or the number of addresses. Rolling
+statistics that look back (the market-cap deviation over all earlier hours, the
+trailing native volume) take their earlier hours from the written tables; both
+are one row per hour.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally import schemas
 from chaintally.config import DEFAULT, HOUR, ChainConfig
 from chaintally.operators import activity as A
 from chaintally.operators import distribution as D
@@ -45,6 +46,7 @@ OUTPUTS = (
     ("asset_metrics", "timestamp", ["asset_id", "timestamp"]),
     ("transaction_metrics", "timestamp", ["timestamp"]),
     ("economics", "timestamp", ["timestamp"]),
+    ("state_totals", "timestamp", ["timestamp"]),
     ("balance_metrics", "timestamp", ["timestamp"]),
 )
 
@@ -66,13 +68,13 @@ class ResumedContext(LedgerContext):
     def _recent(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("timestamp") >= F.lit(self.last - HOUR))
 
+    def _copies(self, last_column: str | None = None) -> DataFrame:
+        # Copies of a transaction can carry other times, and an older one can be the one that counts.
+        return LG.clean_where(self.raw_ledger, F.col("timestamp") >= F.lit(self.last - HOUR), cfg=self.cfg, last_column=last_column)
+
     @cached_property
     def cleaned(self) -> LG.Cleaned:
-        # Copies of one transaction share its timestamp, so cleaning the
-        # recent rows alone keeps the same copy as cleaning the whole log.
-        if self._clean is not None:
-            return super().cleaned
-        return LG.clean_ledger(self._recent(self.raw_ledger), cfg=self.cfg)
+        return super().cleaned if self._clean is not None else LG.Cleaned(self._copies(), super().cleaned.quarantine)
 
     @property
     def ledger(self) -> DataFrame:
@@ -81,7 +83,7 @@ class ResumedContext(LedgerContext):
     def ledger_upto(self, column: str) -> DataFrame:
         if self._clean is not None:
             return self.ledger
-        return LG.clean_ledger(self._recent(self.raw_ledger), cfg=self.cfg, last_column=column).ledger
+        return self._copies(column)
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -92,18 +94,26 @@ class ResumedContext(LedgerContext):
     def processed(self) -> DataFrame:
         return materialize(super().processed.where(F.col("timestamp") > F.lit(self.last)))
 
+    @cached_property
+    def leg_versions(self) -> DataFrame:
+        return materialize(super().leg_versions)
+
     @cached_property
     def opening(self) -> DataFrame:
-        snap = snapshot_path(self.out_dir, self.last)
-        if table_exists(self.spark, snap):
-            return self.spark.read.parquet(snap)
-        history = read_output(self.spark, self.out_dir, "balance_history")
-        return S.state_at(history, self.last)
+        """The state after ``last`` in the parts whose addresses move; blocks move the system accounts in every hour."""
+        system = self.spark.createDataFrame([(self.cfg.rewards_pool,), (self.cfg.fee_sink,)], "address string")
+        moved = self.leg_versions.select("address").union(system).select(bucket_of(self.cfg)).distinct()
+        return read_state(self.spark, self.out_dir, self.last, [r[0] for r in moved.collect()])
 
     @cached_property
     def history(self) -> DataFrame:
         return S.balance_history(self.leg_versions, self.opening, self.system, self.processed, self.cfg)
 
+    @cached_property
+    def state_sums(self) -> DataFrame:
+        start = read_output(self.spark, self.out_dir, "state_totals").where(F.col("timestamp") == self.last).first().asDict()
+        return D.hourly_state_sums(self.history, self.tables.exceptional_list, self.processed, self.cfg, start)
+
     def earlier_native(self) -> DataFrame:
         """Native volume of written labels within the trailing window before the new ones."""
         lo = self.last - self.cfg.trailing_seconds
@@ -123,8 +133,31 @@ class ResumedContext(LedgerContext):
         return E.economics(self.state_sums, self.processed, self.trailing(), self.cfg, earlier_caps=earlier)
 
 
-def snapshot_path(out_dir: str, at: int) -> str:
-    return os.path.join(out_dir, "balance_state", f"at={at}")
+def bucket_of(cfg: ChainConfig = DEFAULT):
+    return F.pmod(F.xxhash64("address"), F.lit(cfg.state_buckets)).alias("bucket")
+
+
+def write_state(out_dir: str, state: DataFrame, at: int, cfg: ChainConfig = DEFAULT) -> None:
+    """Save the state after label ``at``: whole buckets, but only those that changed."""
+    state.select(*S.STATE_COLUMNS, bucket_of(cfg)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        os.path.join(out_dir, "balance_state", f"at={at}"))
+
+
+def read_state(spark: SparkSession, out_dir: str, at: int, buckets: list[int] | None = None) -> DataFrame:
+    """The balance state after label ``at``, the end of a run, in ``buckets`` (default: all).
+
+    Every bucket is read where it was written last. There is one condition per run that
+    some bucket comes from, on partitions alone, so no other files are opened.
+    """
+    saved = spark.read.parquet(os.path.join(out_dir, "balance_state")).where(F.col("at") <= at)
+    newest = {}
+    for bucket, written in saved.groupBy("bucket").agg(F.max("at")).collect():
+        if buckets is None or bucket in buckets:
+            newest.setdefault(written, []).append(bucket)
+    wanted = F.lit(False)
+    for written, some in newest.items():
+        wanted |= (F.col("at") == written) & F.col("bucket").isin(some)
+    return saved.where(wanted).select(*S.STATE_COLUMNS)
 
 
 def pending_range(ctx: LedgerContext, out_dir: str) -> tuple[int | None, int | None]:
@@ -152,6 +185,7 @@ def output_tables(ctx: LedgerContext) -> dict[str, DataFrame]:
         "asset_metrics": ctx.asset_rows,
         "transaction_metrics": A.transaction_metrics(ctx.ledger_upto("close_amount"), ctx.processed, ctx.cfg),
         "economics": econ,
+        "state_totals": ctx.state_sums,
         "balance_metrics": D.balance_metrics(ctx.state_sums, ctx.cfg),
     }
 
@@ -184,8 +218,7 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
         rows = tables[name].where(pending)
         if name == "balance_metrics":
             # The state after ``upto`` is saved before the progress record moves.
-            S.state_at(ctx.history, upto).select(*S.STATE_COLUMNS).write.mode("overwrite").parquet(
-                snapshot_path(out_dir, upto))
+            write_state(out_dir, S.state_at(ctx.history, upto), upto, cfg)
         counts[name] = append_absent(spark, os.path.join(out_dir, name), rows, keys, among=pending)
     return counts
 
@@ -193,10 +226,3 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One output table of the job."""
     return spark.read.parquet(os.path.join(out_dir, name))
-
-
-def read_state(spark: SparkSession, out_dir: str, at: int | None = None) -> DataFrame:
-    """The balance state after label ``at`` (default: the last written) from the version table."""
-    history = read_output(spark, out_dir, "balance_history")
-    return S.state_at(history, at).select(
-        *[F.col(c).cast(schemas.BALANCE_STATE[c].dataType) for c in S.STATE_COLUMNS])

@@ -1,9 +1,13 @@
 """Repairing the hourly tables after late deliveries.
 
 The hourly job writes an hour once the ledger has gone past it, and rows stored later
-are missing from it. As balances and rolling statistics carry on from hour to hour, the
-repair goes back to the last hour before any late row and runs the job again from there.
-It writes to a new folder: readers of the old one are not disturbed, and the job goes
+are missing from it. `add_late_rows` works out what these rows change and no more: the
+hours they belong to, the balance versions of their parties, and, as totals over the
+balance state carry on from hour to hour, the difference that those versions make to
+later totals. `repair_late_hours` trusts nothing written since the first late hour and runs
+the job again from there, for tables that are damaged in other ways too.
+
+Both write to a new folder: readers of the old one are not disturbed, and the job goes
 on in the new one.
 """
 
@@ -14,12 +18,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.config import DEFAULT, ChainConfig
-from chaintally.operators.activity import late_asset_metrics
+from chaintally.config import DEFAULT, HOUR, ChainConfig
+from chaintally.functions.columns import hour_label
+from chaintally.operators import activity as A
+from chaintally.operators import distribution as D
+from chaintally.operators import economics as E
+from chaintally.operators import state as S
+from chaintally.operators.activity import closing_times, late_asset_metrics
 from chaintally.plans.context import LedgerContext
-from chaintally.plans.hourly_job import OUTPUTS, read_output, run_hourly_job
-from chaintally.plans.sinks import table_exists
-from chaintally.sources.ledger import clean_ledger
+from chaintally.plans.hourly_job import OUTPUTS, read_output, read_state, run_hourly_job, write_state
+from chaintally.plans.joins import grid_side
+from chaintally.plans.sinks import materialize, table_exists
+from chaintally.schemas import LEDGER_COLUMNS
+from chaintally.sources.ledger import clean_ledger, clean_where
 
 
 def late_hours(spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
@@ -29,6 +40,84 @@ def late_hours(spark: SparkSession, base_dir: str, now: int | None = None, cfg:
     return late_asset_metrics(ledger, ctx.processed, ctx.cfg)
 
 
+def _with_closing_times(ctx: LedgerContext) -> DataFrame:
+    """The clean ledger with ``ingested_at`` and the time when each row's hour was written (NULL for hours that are not)."""
+    ledger = clean_ledger(ctx.raw_ledger, cfg=ctx.cfg, keep_ingested=True).ledger
+    return ledger.withColumn("label", hour_label("timestamp")).join(closing_times(ledger, ctx.processed), "label", "left")
+
+
+def rows_in_time(spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """The clean ledger as a live run sees it: without the rows stored after their hour had closed."""
+    rows = _with_closing_times(LedgerContext(spark, base_dir, now, cfg))
+    return rows.where(F.col("closed_at").isNull() | (F.col("ingested_at") <= F.col("closed_at"))).select(*LEDGER_COLUMNS)
+
+
+def _system_history(ctx: LedgerContext, processed: DataFrame) -> DataFrame:
+    """All versions of the system accounts, whose rows name their latest payment up to every hour."""
+    own = F.col("address").isin(ctx.cfg.rewards_pool, ctx.cfg.fee_sink)
+    ids = [r[0] for r in ctx.accounts.where(own).select("index").collect()]
+    parties = [F.col(f"{party}_address_index").isin(ids) for party in ("sender", "receiver", "close")]
+    rows = ctx.clean_where((F.col("type") == "pay") & (parties[0] | parties[1] | parties[2]))
+    legs = S.hourly_leg_versions(rows, ctx.accounts, processed, ctx.cfg).where(own)
+    return S.balance_history(legs, ctx.tables.genesis_balances.where(own), ctx.system, processed, ctx.cfg)
+
+
+def add_late_rows(spark: SparkSession, base_dir: str, out_dir: str, repaired_dir: str, now: int | None = None,
+                  cfg: ChainConfig = DEFAULT) -> int:
+    """Write the job's tables of ``out_dir`` to the new folder ``repaired_dir``, with the rows that came too late for it.
+
+    ``out_dir`` holds what live runs wrote. Afterwards the tables equal those of one run
+    over the whole ledger. Returns how many rows were late; if none, nothing is written.
+    """
+    if table_exists(spark, repaired_dir):
+        raise ValueError(f"{repaired_dir} exists already; a repair needs a new folder")
+    ctx, t = LedgerContext(spark, base_dir, now, cfg), F.col("timestamp")
+    cfg, last = ctx.cfg, read_output(spark, out_dir, "balance_metrics").agg(F.max("timestamp")).first()[0]
+    late = materialize(_with_closing_times(ctx).where((F.col("ingested_at") > F.col("closed_at")) & (F.col("label") <= last)))
+    count, first = late.agg(F.count(F.lit(1)), F.min("label")).first()
+    if not count:
+        return 0
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(repaired_dir, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    processed = ctx.processed.where(t <= last)
+    hours = materialize(processed.join(late.select(F.col("label").alias("timestamp")).distinct(), "timestamp", "left_semi"))
+    for name, metrics, column in (("misc_metrics", A.misc_metrics, "timestamp"), ("asset_metrics", A.asset_metrics, "close_amount"),
+                                  ("transaction_metrics", A.transaction_metrics, "close_amount")):
+        rows = clean_where(ctx.raw_ledger, t >= first - HOUR, cfg=cfg, last_column=column).withColumn("label", hour_label(t))
+        rows = rows.join(grid_side(hours.select(t.alias("label")), cfg), "label", "left_semi")
+        others = read_output(spark, out_dir, name).join(grid_side(hours.select(t), cfg), "timestamp", "left_anti")
+        write(name, others.unionByName(metrics(rows, hours, cfg)))
+
+    # A late payment gives its parties a new version of that hour, unless a later one did already.
+    system = F.col("address").isin(cfg.rewards_pool, cfg.fee_sink)
+    before = read_output(spark, out_dir, "balance_history")
+    legs = S.hourly_leg_versions(late, ctx.accounts, processed, cfg).where(~system)
+    versions = S.balance_history(legs, ctx.tables.genesis_balances.limit(0), ctx.system.limit(0), processed, cfg)
+    versions = versions.join(before.select("address", "hour", F.col("index").alias("had")), ["address", "hour"], "left")
+    versions = materialize(versions.where(F.col("had").isNull() | (F.col("index") > F.col("had"))).drop("had").unionByName(_system_history(ctx, processed)))
+    kept = before.where(~system).join(versions.select("address", "hour"), ["address", "hour"], "left_anti")
+    history = write("balance_history", kept.unionByName(versions))
+
+    moved = versions.select("address").distinct()
+    was, now_is = (D.hourly_state_sums(rows.join(moved, "address", "left_semi"), ctx.tables.exceptional_list, processed, cfg) for rows in (before, history))
+    totals = read_output(spark, out_dir, "state_totals")
+    terms = [c for c in totals.columns if c != "timestamp"]
+    changed = now_is.select(t, *(F.col(c).alias(f"new_{c}") for c in terms)).join(was.select(t, *(F.col(c).alias(f"old_{c}") for c in terms)), "timestamp")
+    totals = write("state_totals", totals.join(changed, "timestamp").select(
+        t, *((F.col(c) + F.col(f"new_{c}") - F.col(f"old_{c}")).cast(totals.schema[c].dataType).alias(c) for c in terms)))
+
+    volume = A.trailing_volume(A.native_volume(spark.read.parquet(os.path.join(repaired_dir, "asset_metrics")), processed, cfg), cfg=cfg)
+    write("economics", E.economics(totals, processed, volume, cfg))
+    state = read_state(spark, out_dir, last).join(moved, "address", "left_anti")
+    write_state(repaired_dir, state.unionByName(S.state_at(history.join(moved, "address", "left_semi"))), last, cfg)
+    write("balance_metrics", D.balance_metrics(totals, cfg))
+    return count
+
+
 def repair_late_hours(spark: SparkSession, base_dir: str, out_dir: str, repaired_dir: str, now: int | None = None,
                       cfg: ChainConfig = DEFAULT) -> int | None:
     """Write the job's tables of ``out_dir`` to the new folder ``repaired_dir``, with complete hours.
@@ -43,5 +132,7 @@ def repair_late_hours(spark: SparkSession, base_dir: str, out_dir: str, repaired
         raise ValueError(f"{repaired_dir} exists already; a repair needs a new folder")
     for name, hour, _ in OUTPUTS:
         read_output(spark, out_dir, name).where(F.col(hour) < first).write.parquet(os.path.join(repaired_dir, name))
+    history = read_output(spark, repaired_dir, "balance_history")
+    write_state(repaired_dir, S.state_at(history), first - HOUR, cfg)
     run_hourly_job(spark, base_dir, repaired_dir, now, cfg)
     return first

@@ -65,22 +65,43 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     return Cleaned(first, quarantine)
 
 
-def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
+#: Most ranges of the index that a scan is narrowed to.
+MAX_SPANS = 32
+
+
+def index_spans(indexes: DataFrame, cfg: ChainConfig = DEFAULT, most: int = MAX_SPANS):
+    """A condition on ``index``, of ``most`` ranges at most, that all of ``indexes`` meet.
+
+    Ranges reach the Parquet scan, which skips the row groups between them; a join would
+    read them all. The indexes are summed up to one row per block of about 18 hours of
+    ledger, so what comes to the driver follows the time span. The widest gaps stay open.
+    """
+    block = F.shiftright("index", cfg.index_block_bits)
+    spans = sorted(tuple(r) for r in indexes.groupBy(block.alias("block")).agg(F.min("index"), F.max("index")).drop("block").collect())
+    gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[:most - 1]
+    edges = [0, *sorted(gaps), len(spans)]
+    wanted = F.lit(False)
+    for low, high in zip(edges, edges[1:]):
+        if low < high:
+            wanted |= F.col("index").between(spans[low][0], spans[high - 1][1])
+    return wanted
+
+
+def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None) -> DataFrame:
     """``clean_ledger(raw).ledger.where(predicate)``, without deduplicating the whole log.
 
     Monitors keep a tiny fraction of the ledger. The indexes with at least one
     copy that passes ``predicate`` are found first, with the predicate pushed
     into the scan; only the copies of those indexes are deduplicated, and the
     predicate is applied again to the copy that wins. The kept copy of any
-    index in the full result has a passing copy, so nothing is missed, and
-    the large shuffle of the full deduplication becomes a scan plus a small
-    join (broadcast by adaptive execution once the candidate side is measured).
+    index in the full result has a passing copy, so nothing is missed. The second
+    scan reads only the ranges of the ledger that hold such indexes.
     """
     cfg = cfg.with_now(now)
     valid = valid_rows(raw, cfg=cfg)
     candidates = valid.where(predicate).select("index").distinct()
-    copies = valid.join(candidates, "index", "left_semi")
-    return clean_ledger(copies, cfg=cfg).ledger.where(predicate)
+    copies = valid.where(index_spans(candidates, cfg)).join(candidates, "index", "left_semi")
+    return clean_ledger(copies, cfg=cfg, last_column=last_column).ledger.where(predicate)
 
 
 def valid_rows(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:

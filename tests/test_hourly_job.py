@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally import jobs
-from chaintally.plans.hourly_job import OUTPUTS, read_output, run_hourly_job, snapshot_path
+from chaintally.plans.hourly_job import OUTPUTS, read_output, read_state, run_hourly_job
 
 
 def _same(a, b):
@@ -16,8 +16,8 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_split_runs_equal_a_single_run(spark, data_dir, scale):
-    base = os.path.join(data_dir, scale)
+def test_split_runs_equal_a_single_run(spark, data_dir, every_hour, scale):
+    base = every_hour if scale == "odd" else os.path.join(data_dir, scale)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = run_hourly_job(spark, base, out, now=1566000000)
     second = run_hourly_job(spark, base, out, now=1571000000)
@@ -33,5 +33,4 @@ def test_split_runs_equal_a_single_run(spark, data_dir, scale):
     assert _same(read_output(spark, out, "balance_history"), jobs.balance_history(spark, base))
     assert {name for name, _, _ in OUTPUTS} | {"balance_state"} == set(os.listdir(out))
     last = read_output(spark, out, "balance_metrics").agg(F.max("timestamp")).first()[0]
-    snap = spark.read.parquet(snapshot_path(out, last))
-    assert _same(snap, jobs.balance_state_table(spark, base))
+    assert _same(read_state(spark, out, last), jobs.balance_state_table(spark, base))

@@ -7,9 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chaintally import jobs
-from chaintally.plans.hourly_job import read_output, run_hourly_job
+from chaintally.plans.hourly_job import read_output, read_state, run_hourly_job
 from chaintally.plans.profile import column_profile
-from chaintally.plans.repair import late_hours, repair_late_hours
+from chaintally.plans.repair import add_late_rows, late_hours, repair_late_hours
 from chaintally.sources.ledger import clean_ledger
 from chaintally.sources.tables import Tables
 from chaintally.streaming import ledger as SL
@@ -70,6 +70,22 @@ def test_repaired_tables_equal_one_run_over_the_whole_ledger(spark, data_dir):
     assert _rows(read_output(spark, out, "misc_metrics")) != _rows(read_output(spark, repaired, "misc_metrics"))
 
 
+def test_late_rows_added_to_a_live_run_give_the_tables_of_a_whole_run(spark, every_hour):
+    base, folder = every_hour, _new_folder()
+    found = _rows(jobs.late_row_repair(spark, base, folder))
+    assert found and found == _rows(late_hours(spark, base))
+    live, repaired = os.path.join(folder, "live"), os.path.join(folder, "repaired")
+    for name, batch in (("misc_metrics", jobs.misc_metrics_table), ("asset_metrics", jobs.asset_metrics_table),
+                        ("transaction_metrics", jobs.transaction_metrics_table), ("balance_history", jobs.balance_history),
+                        ("balance_metrics", jobs.balance_metrics_table), ("economics", jobs.economics_table)):
+        want = _rows(batch(spark, base))
+        assert _rows(read_output(spark, repaired, name), batch(spark, base).columns) == want, name
+        assert _rows(read_output(spark, live, name), batch(spark, base).columns) != want, name
+    last = read_output(spark, repaired, "balance_metrics").agg(F.max("timestamp")).first()[0]
+    assert _rows(read_state(spark, repaired, last)) == _rows(jobs.balance_state_table(spark, base))
+    assert not any(run_hourly_job(spark, base, repaired).values())
+
+
 def test_compaction_keeps_rows_and_lets_the_stream_go_on(spark, data_dir):
     base, run = os.path.join(data_dir, "odd"), _new_folder()
     raw = Tables(spark, base).ledger_txns
