@@ -273,3 +273,23 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, folder), name)
         assert docs.count() > 0 and (name == "pack" or docs.columns == columns)
+
+
+def test_rare_words_join_the_class_of_like_neighbours():
+    pairs = np.full((class_lm.CLASSES, class_lm.CLASSES), 5.0)
+    pairs[3, 7] = pairs[7, 3] = 900
+    pairs[4, 9] = pairs[9, 4] = 900
+    counts = np.zeros((2, 2 * class_lm.CLASSES))
+    counts[0, [3, class_lm.CLASSES + 3]] = 2  # stands between words of class 3, like those of class 7
+    counts[1, [4, class_lm.CLASSES + 4]] = 1
+    assert class_lm.best_classes(counts, pairs).tolist() == [7, 9]
+
+
+def test_rare_words_get_classes_by_context_not_by_spelling(spark):
+    r = random.Random(12)
+    rare = [[f"{k}{i}" for i in range(1500)] for k in ("ra", "ta")]  # both kinds have equal endings
+    common = [[f"{k}{i}" for i in range(5)] for k in "xy"]
+    rows = [(i, " ".join(r.choice((common if r.random() < 0.5 else rare)[i % 2]) for _ in range(100)), "a") for i in range(300)]
+    found = class_lm.class_model_scores(documents(spark, rows), F.col("doc_id") >= 250).where("held_out").collect()
+    gain = sum(x.score - x.base_score for x in found) / sum(x.n_tokens for x in found)
+    assert gain > 0.2  # to know the kind of every word is worth log10(2)
