@@ -292,4 +292,5 @@ def test_rare_words_get_classes_by_context_not_by_spelling(spark):
     rows = [(i, " ".join(r.choice((common if r.random() < 0.5 else rare)[i % 2]) for _ in range(100)), "a") for i in range(300)]
     found = class_lm.class_model_scores(documents(spark, rows), F.col("doc_id") >= 250).where("held_out").collect()
     gain = sum(x.score - x.base_score for x in found) / sum(x.n_tokens for x in found)
-    assert gain > 0.2  # to know the kind of every word is worth log10(2)
+    # To know the kind of every word is worth log10(2); with classes for common words alone, a quarter of that.
+    assert gain > 0.15
