@@ -427,13 +427,22 @@ def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str
     registry = os.path.join(out_dir, "exceptional_registry")
     write_if_empty(spark, registry, load_address_registry(spark, base_dir))
     last = high_water_mark(spark, os.path.join(out_dir, "balance_metrics"), "timestamp")
-    written = {} if last is None else {
-        "stats_balances": read_state(spark, out_dir, last),
-        "stats_balances_metrics": read_output(spark, out_dir, "balance_metrics"),
-        "stats_misc_metrics": read_output(spark, out_dir, "misc_metrics"),
-        "stats_assets_metrics": read_output(spark, out_dir, "asset_metrics"),
-        "stats_economics": read_output(spark, out_dir, "economics"),
-    }
+    if last is None:  # no hour is processed, so the tables are empty
+        written = {
+            "stats_balances": spark.createDataFrame([], schemas.BALANCE_STATE),
+            "stats_balances_metrics": balance_metrics_table(spark, base_dir, now).limit(0),
+            "stats_misc_metrics": misc_metrics_table(spark, base_dir, now).limit(0),
+            "stats_assets_metrics": asset_metrics_table(spark, base_dir, now).limit(0),
+            "stats_economics": economics_table(spark, base_dir, now).limit(0),
+        }
+    else:
+        written = {
+            "stats_balances": read_state(spark, out_dir, last),
+            "stats_balances_metrics": read_output(spark, out_dir, "balance_metrics"),
+            "stats_misc_metrics": read_output(spark, out_dir, "misc_metrics"),
+            "stats_assets_metrics": read_output(spark, out_dir, "asset_metrics"),
+            "stats_economics": read_output(spark, out_dir, "economics"),
+        }
     return profile_tables(written | {"stats_exceptional_addresses": spark.read.parquet(registry)})
 
 

@@ -115,6 +115,11 @@ def test_profile_of_written_tables(spark, data_dir):
     assert len(found) == 7 + 9 + 2 + 4 + 10 + 3
 
 
+def test_profile_names_all_columns_when_no_hour_is_processed(spark, data_dir):
+    found = jobs.hourly_indicator_job_tables(spark, os.path.join(data_dir, "odd"), now=1560500000).collect()
+    assert len(found) == 7 + 9 + 2 + 4 + 10 + 3 and {r["rows"] for r in found if r.table_name != "stats_exceptional_addresses"} == {0}
+
+
 def test_profile_sums_beyond_a_long(spark):
     table = spark.createDataFrame([(2**62, "a"), (2**62, None), (2**62, "b"), (None, "c")], "n long, s string")
     assert [tuple(r) for r in column_profile("t", table).collect()] == [("t", "n", "long", 4, 3, 3.0 * 2**62), ("t", "s", "string", 4, 3, None)]
