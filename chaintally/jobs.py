@@ -9,6 +9,7 @@ parameters with the defaults of the hourly job, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from chaintally.operators import legs as L
 from chaintally.operators import reports as RP
 from chaintally.operators import state as S
 from chaintally.plans.context import LedgerContext
-from chaintally.plans.inflow_runs import reporting_runs
+from chaintally.plans.inflow_runs import reporting_runs, save_cursors
+from chaintally.plans.sinks import keep_report, scratch_path
 from chaintally.sources import ledger as LG
 from chaintally.sources import prices as P
 from chaintally.sources import registry as R
@@ -269,18 +271,19 @@ def market_cap_expanding_stddev(spark: SparkSession, base_dir: str, now: int | N
     return E.market_cap_stddev(E.supply_and_caps(ctx.state_sums, ctx.processed, ctx.cfg))
 
 
-def supply_age_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
-    """Supply that last moved under 30, 30 to 60 or over 60 days ago, for every processed hour."""
+def supply_age_table(spark: SparkSession, base_dir: str, now: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Supply that last moved under 30, 30 to 60 or over 60 days ago, for every processed hour; kept as a table."""
     ctx = LedgerContext(spark, base_dir, now)
-    return RP.supply_by_age(ctx.history, ctx.processed, ctx.cfg)
+    return keep_report(spark, RP.supply_by_age(ctx.history, ctx.processed, ctx.cfg), ["timestamp", "band"], "supply_age", out_dir)
 
 
-def daily_network_report(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
-    """Transactions, active and new addresses, volume, price and market cap of every day."""
+def daily_network_report(spark: SparkSession, base_dir: str, now: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Transactions, active and new addresses, volume, price and market cap of every day; kept as a table."""
     ctx = LedgerContext(spark, base_dir, now)
     economics = E.economics(ctx.state_sums, ctx.processed, ctx.trailing(), ctx.cfg)
     throughput = A.misc_metrics(ctx.ledger_upto("timestamp"), ctx.processed, ctx.cfg)
-    return RP.daily_network(ctx.processed, throughput, ctx.native, economics, ctx.leg_versions, ctx.history, ctx.cfg)
+    days = RP.daily_network(ctx.processed, throughput, ctx.native, economics, ctx.leg_versions, ctx.history, ctx.cfg)
+    return keep_report(spark, days, ["date"], "daily_network", out_dir)
 
 
 # ----------------------------------------------------------------------------
@@ -294,15 +297,22 @@ def exchange_inflow_monitor(spark: SparkSession, base_dir: str, since_index: int
     return FL.exchange_inflows(rows, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
 
 
-def exchange_monitor_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily monitor run that reports each large exchange inflow, if any does."""
-    return reporting_runs(exchange_inflow_monitor(spark, base_dir), LedgerContext(spark, base_dir).valid)
+def exchange_monitor_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily monitor run that reports each large exchange inflow, if any does.
+
+    Every run saves its cursor under ``out_dir`` (default: a fresh folder under the
+    session's checkpoint folder), and the next one starts from there.
+    """
+    valid = LedgerContext(spark, base_dir).valid
+    cursors = save_cursors(valid, out_dir or scratch_path(spark, "monitor-runs", uuid.uuid4().hex))
+    return reporting_runs(exchange_inflow_monitor(spark, base_dir), valid, cursors)
 
 
-def exchange_flow_table(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
-    """Native coins into and out of exchanges in every processed hour."""
+def exchange_flow_table(spark: SparkSession, base_dir: str, now: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Native coins into and out of exchanges in every processed hour; kept as a table."""
     ctx = LedgerContext(spark, base_dir, now)
-    return RP.exchange_flows(ctx.ledger_upto("close_amount"), ctx.accounts, ctx.tables.exchange_list, ctx.processed, ctx.cfg)
+    flows = RP.exchange_flows(ctx.ledger_upto("close_amount"), ctx.accounts, ctx.tables.exchange_list, ctx.processed, ctx.cfg)
+    return keep_report(spark, flows, ["timestamp"], "exchange_flows", out_dir)
 
 
 def large_outflows(spark: SparkSession, base_dir: str, min_coins: int | None = None,
@@ -400,10 +410,7 @@ def hourly_indicator_job(spark: SparkSession, base_dir: str, out_dir: str | None
     Without ``out_dir`` the job writes to a fresh folder under the session's
     checkpoint folder, which a cluster shares between executors.
     """
-    import uuid
-
     from chaintally.plans.hourly_job import read_output, run_hourly_job
-    from chaintally.plans.sinks import scratch_path
     out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
     run_hourly_job(spark, base_dir, out_dir, now)
     return read_output(spark, out_dir, "economics")
@@ -417,11 +424,10 @@ def hourly_indicator_job_tables(spark: SparkSession, base_dir: str, out_dir: str
     Without ``out_dir`` a fresh folder under the session's checkpoint folder is used.
     """
     import os
-    import uuid
 
     from chaintally.plans.hourly_job import read_output, read_state, run_hourly_job
     from chaintally.plans.profile import profile_tables
-    from chaintally.plans.sinks import high_water_mark, scratch_path, write_if_empty
+    from chaintally.plans.sinks import high_water_mark, write_if_empty
     out_dir = out_dir or scratch_path(spark, "hourly-job", uuid.uuid4().hex)
     run_hourly_job(spark, base_dir, out_dir, now)
     registry = os.path.join(out_dir, "exceptional_registry")
@@ -454,11 +460,10 @@ def late_row_repair(spark: SparkSession, base_dir: str, out_dir: str | None = No
     after their hour had closed, and repaired (``repaired``). Both values are read back.
     """
     import os
-    import uuid
 
     from chaintally.plans.hourly_job import read_output, run_hourly_job
     from chaintally.plans.repair import add_late_rows, late_hours, rows_in_time
-    from chaintally.plans.sinks import materialize, scratch_path
+    from chaintally.plans.sinks import materialize
     out_dir = out_dir or scratch_path(spark, "repairs", uuid.uuid4().hex)
     live, repaired = os.path.join(out_dir, "live"), os.path.join(out_dir, "repaired")
     late = materialize(late_hours(spark, base_dir, now))
@@ -472,6 +477,19 @@ def late_row_repair(spark: SparkSession, base_dir: str, out_dir: str | None = No
         *keys, "closed_at", F.coalesce("written_count", F.lit(0)).cast("long").alias("written_count"), "written_volume", "count", "volume")
 
 
+def indicator_restatement(spark: SparkSession, base_dir: str, out_dir: str | None = None, now: int | None = None) -> DataFrame:
+    """The hourly indicators as live runs first wrote them, beside those with all late rows; kept as a table."""
+    import os
+
+    from chaintally.plans.hourly_job import run_hourly_job
+    from chaintally.plans.repair import add_late_rows, restated_hours, rows_in_time
+    out_dir = out_dir or scratch_path(spark, "restatements", uuid.uuid4().hex)
+    live, repaired = os.path.join(out_dir, "live"), os.path.join(out_dir, "repaired")
+    run_hourly_job(spark, base_dir, live, now, clean_ledger=rows_in_time(spark, base_dir, now))
+    late = add_late_rows(spark, base_dir, live, repaired, now)
+    return keep_report(spark, restated_hours(spark, live, repaired if late else live), ["timestamp"], "restatement", out_dir)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables as views) for queries defined above.
 

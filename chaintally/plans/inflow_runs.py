@@ -2,7 +2,7 @@
 
 The cursor is the greatest ledger index that any run has read, whether or not it
 was reported. A payment stored only after the cursor has passed its index is
-therefore reported by no run; ``reporting_runs`` shows which ones those are.
+therefore reported by no run; `reporting_runs` shows which ones those are.
 """
 
 from __future__ import annotations
@@ -38,17 +38,27 @@ def run_inflow_monitor(spark: SparkSession, base_dir: str, out_dir: str, run_at:
     return read.first()[0]
 
 
-def reporting_runs(inflows: DataFrame, valid_ledger: DataFrame) -> DataFrame:
-    """The midnight run that reports each payment, and the cursor it started from; both NULL if none does.
+def save_cursors(valid_ledger: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cursor that every midnight run leaves under ``out_dir/cursors`` and read the table back.
 
-    A run reads all rows stored before it, so its cursor is the greatest index stored
-    on any earlier day. Later copies of a row cannot raise it, so no copies are removed.
+    A run reads all rows stored before it, so its cursor is the greatest index stored on
+    any earlier day. Later copies of a row cannot raise it, so no copies are removed. Runs
+    saved before keep their cursor.
     """
-    day = (F.floor(F.unix_seconds("ingested_at") / DAY) + 1).alias("day")
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
-    runs = valid_ledger.groupBy(day).agg(F.max("index").alias("top")).select("day", F.coalesce(F.max("top").over(before), F.lit(0)).alias("cursor"))
+    spark, path = valid_ledger.sparkSession, os.path.join(out_dir, "cursors")
+    run_at = ((F.floor(F.unix_seconds("ingested_at") / DAY) + 1) * DAY).cast("long").alias("run_at")
+    upto = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    runs = valid_ledger.groupBy(run_at).agg(F.max("index").alias("top")).select("run_at", F.max("top").over(upto).alias("since_index"))
+    append_absent(spark, path, runs, ["run_at"])
+    return read_or_empty(spark, path, _CURSORS)
+
+
+def reporting_runs(inflows: DataFrame, valid_ledger: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The midnight run that reports each payment, and the saved cursor it started from; both NULL if none does."""
+    run_at = ((F.floor(F.unix_seconds("ingested_at") / DAY) + 1) * DAY).cast("long").alias("run_at")
+    runs = cursors.select("run_at", F.lag("since_index", 1, 0).over(Window.orderBy("run_at")).alias("cursor"))
     stored = (valid_ledger.join(inflows.select("index").distinct(), "index", "left_semi")
-              .groupBy("index").agg(F.min("ingested_at").alias("ingested_at")).select("index", day))
+              .groupBy("index").agg(F.min("ingested_at").alias("ingested_at")).select("index", run_at))
     read = F.col("index") > F.col("cursor")
-    return inflows.join(stored, "index").join(runs, "day").select(
-        "index", "owner", "txid", F.when(read, F.timestamp_seconds(F.col("day") * DAY)).alias("run_at"), F.when(read, F.col("cursor")).cast("long").alias("since_index"))
+    return inflows.join(stored, "index").join(runs, "run_at").select(
+        "index", "owner", "txid", F.when(read, F.timestamp_seconds("run_at")).alias("run_at"), F.when(read, F.col("cursor")).cast("long").alias("since_index"))

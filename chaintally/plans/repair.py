@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.config import DEFAULT, HOUR, ChainConfig
@@ -136,3 +136,32 @@ def repair_late_hours(spark: SparkSession, base_dir: str, out_dir: str, repaired
     write_state(repaired_dir, S.state_at(history), first - HOUR, cfg)
     run_hourly_job(spark, base_dir, repaired_dir, now, cfg)
     return first
+
+
+def restated_hours(spark: SparkSession, live_dir: str, repaired_dir: str) -> DataFrame:
+    """For every hour the indicators that live runs wrote beside the repaired ones, and how many addresses differ.
+
+    An address differs from the hour in which one of its versions does until a later version
+    is the same again, so the count is a running sum over the hours where that changes.
+    """
+    version = F.struct(*(c for c in S.STATE_COLUMNS if c != "address"))
+    tables = [read_output(spark, folder, "balance_history").select("address", "hour", version.alias("version"), F.lit(side).alias("side"))
+              for side, folder in enumerate((live_dir, repaired_dir))]
+    both = tables[0].union(tables[1]).groupBy("address", "hour").agg(
+        *(F.max(F.when(F.col("side") == side, F.col("version"))).alias(name) for side, name in enumerate(("live", "whole"))))
+    order = Window.partitionBy("address").orderBy("hour")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    live, whole = (F.last(c, ignorenulls=True).over(upto) for c in ("live", "whole"))
+    differs = both.select("address", "hour", (~live.eqNullSafe(whole)).cast("long").alias("differs"))
+    changes = differs.select("hour", (F.col("differs") - F.lag("differs", 1, 0).over(order)).alias("change")).groupBy("hour").agg(F.sum("change").alias("change"))
+
+    def indicators(folder: str, prefix: str) -> DataFrame:
+        counts = read_output(spark, folder, "balance_metrics").select("timestamp", F.col("addresses_count").alias(f"{prefix}addresses_count"))
+        values = read_output(spark, folder, "economics").select("timestamp", *(F.col(c).alias(prefix + c) for c in ("tradeable_supply", "realized_cap", "market_cap")))
+        return counts.join(values, "timestamp")
+
+    hours = indicators(repaired_dir, "").join(indicators(live_dir, "written_"), "timestamp", "left").join(changes.withColumnRenamed("hour", "timestamp"), "timestamp", "left")
+    running = Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)  # one row per hour
+    names = ("addresses_count", "tradeable_supply", "realized_cap", "market_cap")
+    return hours.select("timestamp", F.sum(F.coalesce("change", F.lit(0))).over(running).alias("changed_addresses"),
+                        *(c for name in names for c in (f"written_{name}", name)))

@@ -8,6 +8,7 @@ goes to a path the caller names; nothing here deletes a path it did not make.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,16 @@ def append_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
     return n
 
 
+def keep_report(spark: SparkSession, rows: DataFrame, keys: list[str], name: str, out_dir: str | None = None) -> DataFrame:
+    """Add the rows of a report whose key is new to the table ``name`` under ``out_dir``, and return the table.
+
+    Without ``out_dir`` the report gets a fresh folder under the session's checkpoint folder.
+    """
+    path = os.path.join(out_dir or scratch_path(spark, "reports", uuid.uuid4().hex), name)
+    append_absent(spark, path, rows, keys)
+    return read_or_empty(spark, path, rows.schema)
+
+
 def write_if_empty(spark: SparkSession, path: str, rows: DataFrame) -> bool:
     """Create the table at ``path`` from ``rows`` only when it has no row yet."""
     if table_exists(spark, path) and spark.read.parquet(path).limit(1).count() > 0:

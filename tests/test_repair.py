@@ -7,9 +7,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from chaintally import jobs
+from chaintally.operators.state import STATE_COLUMNS
 from chaintally.plans.hourly_job import read_output, read_state, run_hourly_job
 from chaintally.plans.profile import column_profile
-from chaintally.plans.repair import add_late_rows, late_hours, repair_late_hours
+from chaintally.plans.repair import late_hours, repair_late_hours, restated_hours
 from chaintally.sources.ledger import clean_ledger
 from chaintally.sources.tables import Tables
 from chaintally.streaming import ledger as SL
@@ -85,6 +86,24 @@ def test_late_rows_added_to_a_live_run_give_the_tables_of_a_whole_run(spark, eve
     assert _rows(read_state(spark, repaired, last)) == _rows(jobs.balance_state_table(spark, base))
     assert not any(run_hourly_job(spark, base, repaired).values())
 
+    versions, states, differ, changed = {}, ({}, {}), set(), {}
+    for side, folder in enumerate((live, repaired)):
+        for r in read_output(spark, folder, "balance_history").select("hour", *STATE_COLUMNS).collect():
+            versions.setdefault(r.hour, []).append((side, r.address, tuple(r)[2:]))
+    for hour in sorted(versions):
+        for side, address, version in versions[hour]:
+            states[side][address] = version
+        for address in {a for _, a, _ in versions[hour]}:
+            (differ.discard if states[0].get(address) == states[1].get(address) else differ.add)(address)
+        changed[hour] = len(differ)
+    restated = restated_hours(spark, live, repaired).orderBy("timestamp").collect()
+    count, written = 0, {r.timestamp: r for r in read_output(spark, live, "economics").collect()}
+    assert len(restated) == len(written)
+    for r in restated:
+        count = changed.get(r.timestamp, count)
+        assert r.changed_addresses == count and r.written_realized_cap == written[r.timestamp].realized_cap
+    assert any(r.written_realized_cap != r.realized_cap for r in restated)
+
 
 def test_compaction_keeps_rows_and_lets_the_stream_go_on(spark, data_dir):
     base, run = os.path.join(data_dir, "odd"), _new_folder()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chaintally import jobs, schemas
 from chaintally.config import DAY, DEFAULT, HOUR
 from chaintally.operators.reports import EXCHANGE_FLOWS_SQL
-from chaintally.plans.inflow_runs import reporting_runs, run_inflow_monitor
+from chaintally.plans.inflow_runs import reporting_runs, run_inflow_monitor, save_cursors
 from chaintally.sources.prices import load_daily_prices, parse_price_pages, price_quarantine
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -106,5 +106,17 @@ def test_daily_runs_of_the_inflow_monitor_continue_from_their_cursor(spark):
     reported = {(r["index"], r.run_at) for r in spark.read.parquet(os.path.join(out, "inflows")).collect()}
     assert reported == {(10, runs[0]), (40, runs[2])}
     ledger = spark.read.parquet(os.path.join(folder, "ledger_txns.parquet"))
-    found = reporting_runs(jobs.exchange_inflow_monitor(spark, folder), ledger).withColumn("run_at", F.unix_seconds("run_at"))
+    cursors = save_cursors(ledger, out)  # those of the runs above
+    assert cursors.count() == 4
+    found = reporting_runs(jobs.exchange_inflow_monitor(spark, folder), ledger, cursors).withColumn("run_at", F.unix_seconds("run_at"))
     assert {(r["index"], r.run_at, r.since_index) for r in found.collect()} == {(10, runs[0], 0), (15, None, None), (40, runs[2], 30)}
+    assert sorted(found.collect()) == sorted(reporting_runs(jobs.exchange_inflow_monitor(spark, folder), ledger, save_cursors(ledger, os.path.join(out, "new"))).withColumn(
+        "run_at", F.unix_seconds("run_at")).collect())
+
+
+def test_reports_are_kept_as_tables_and_replays_add_nothing(spark, data_dir):
+    base, out = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for job, name in ((jobs.exchange_flow_table, "exchange_flows"), (jobs.supply_age_table, "supply_age"), (jobs.daily_network_report, "daily_network")):
+        early = job(spark, base, now=1560600000, out_dir=out).count()
+        rows = job(spark, base, out_dir=out).count()
+        assert 0 < early <= rows == job(spark, base, out_dir=out).count() == spark.read.parquet(os.path.join(out, name)).count()
