@@ -30,6 +30,7 @@ from chaintally.operators import state as S
 from chaintally.plans.context import LedgerContext
 from chaintally.plans.inflow_runs import reporting_runs, save_cursors
 from chaintally.plans.sinks import keep_report, scratch_path
+from chaintally.plans.watchlist_runs import read_alerts, run_watchlist
 from chaintally.sources import ledger as LG
 from chaintally.sources import prices as P
 from chaintally.sources import registry as R
@@ -345,6 +346,17 @@ def watchlist_alerts_in_order(spark: SparkSession, base_dir: str, min_coins: int
     return FL.tracked_at(transfers, tracked, min_coins)
 
 
+def watchlist_alert_revisions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The watch-list alerts of daily runs, with the run that raised each and the one that withdrew it.
+
+    Continues from the runs saved under ``out_dir`` (default: a fresh folder under the
+    session's checkpoint folder) and catches up to the first midnight after all rows are stored.
+    """
+    out_dir = out_dir or scratch_path(spark, "watchlist-runs", uuid.uuid4().hex)
+    run_watchlist(spark, base_dir, out_dir)
+    return read_alerts(spark, out_dir)
+
+
 def tracked_registry_report(spark: SparkSession, base_dir: str, until: int | None = None) -> DataFrame:
     """Owner, status, latest balance, account index and last txid of every tracked address."""
     ctx = LedgerContext(spark, base_dir)

@@ -87,7 +87,8 @@ def index_spans(indexes: DataFrame, cfg: ChainConfig = DEFAULT, most: int = MAX_
     return wanted
 
 
-def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None) -> DataFrame:
+def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None,
+                keep_ingested: bool = False) -> DataFrame:
     """``clean_ledger(raw).ledger.where(predicate)``, without deduplicating the whole log.
 
     Monitors keep a tiny fraction of the ledger. The indexes with at least one
@@ -95,13 +96,14 @@ def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainCon
     into the scan; only the copies of those indexes are deduplicated, and the
     predicate is applied again to the copy that wins. The kept copy of any
     index in the full result has a passing copy, so nothing is missed. The second
-    scan reads only the ranges of the ledger that hold such indexes.
+    scan reads only the ranges of the ledger that hold such indexes. With ``keep_ingested``
+    the rows also have ``ingested_at``, and ``predicate`` may use it.
     """
     cfg = cfg.with_now(now)
     valid = valid_rows(raw, cfg=cfg)
     candidates = valid.where(predicate).select("index").distinct()
     copies = valid.where(index_spans(candidates, cfg)).join(candidates, "index", "left_semi")
-    return clean_ledger(copies, cfg=cfg, last_column=last_column).ledger.where(predicate)
+    return clean_ledger(copies, cfg=cfg, last_column=last_column, keep_ingested=keep_ingested).ledger.where(predicate)
 
 
 def valid_rows(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
