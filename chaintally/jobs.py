@@ -23,6 +23,7 @@ from chaintally.operators import cohorts as CO
 from chaintally.operators import distribution as D
 from chaintally.operators import economics as E
 from chaintally.operators import flows as FL
+from chaintally.operators import holders as HO
 from chaintally.operators import hours as H
 from chaintally.operators import legs as L
 from chaintally.operators import reports as RP
@@ -287,6 +288,36 @@ def daily_network_report(spark: SparkSession, base_dir: str, now: int | None = N
     return keep_report(spark, days, ["date"], "daily_network", out_dir)
 
 
+def realized_profit_table(spark: SparkSession, base_dir: str, now: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Profit, loss and age of the coins spent in every processed hour; kept as a table."""
+    ctx = LedgerContext(spark, base_dir, now)
+    return keep_report(spark, HO.realized_profit(ctx.history, ctx.tables.exceptional_list, ctx.processed, ctx.cfg), ["timestamp"], "realized_profit", out_dir)
+
+
+def exchange_reserves_table(spark: SparkSession, base_dir: str, now: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Native coins held by every exchange after each processed hour; kept as a table, to which an hour is added whole."""
+    ctx = LedgerContext(spark, base_dir, now)
+    return keep_report(spark, HO.exchange_reserves(ctx.history, ctx.tables.exchange_list, ctx.processed, ctx.cfg), ["timestamp"], "exchange_reserves", out_dir)
+
+
+def address_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly cohorts of new addresses, with those still active in every later week."""
+    ctx = LedgerContext(spark, base_dir)
+    return HO.address_retention(ctx.ledger, ctx.accounts, ctx.tables.genesis_balances)
+
+
+def exchange_deposit_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unlisted addresses that only pass coins on to one exchange, to complete the exchange list."""
+    ctx = LedgerContext(spark, base_dir)
+    return HO.deposit_addresses(ctx.transfers(), ctx.tables.exchange_list, ctx.tables.exceptional_list)
+
+
+def balance_audit(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """The computed balance state beside every valid account lookup."""
+    ctx = LedgerContext(spark, base_dir, now)
+    return HO.balance_audit(R.valid_lookups(ctx.tables.account_snapshots), ctx.history, ctx.ledger, ctx.accounts, ctx.processed, ctx.cfg)
+
+
 # ----------------------------------------------------------------------------
 # Flow monitors
 

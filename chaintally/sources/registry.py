@@ -28,12 +28,11 @@ def _type_of(v, path: str):
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def account_snapshots(snapshots: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
-    """Latest valid status and balance (in coins) of each looked-up address.
+def valid_lookups(snapshots: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """Every valid account lookup: ``address``, ``fetched_at``, ``status`` and ``balance`` in coins.
 
     A lookup is valid when its body is a JSON object with an integer
-    ``balance`` and a string ``status``; error replies are skipped. Among the
-    valid lookups of an address the newest wins.
+    ``balance`` and a string ``status``; error replies are skipped.
     """
     v = F.try_parse_json(F.col("body"))
     parsed = snapshots.select("address", "fetched_at", v.alias("v"))
@@ -43,19 +42,19 @@ def account_snapshots(snapshots: DataFrame, cfg: ChainConfig = DEFAULT) -> DataF
         & _type_of(F.col("v"), "$.balance").rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$")
         & (_type_of(F.col("v"), "$.status") == "STRING")
     )
-    valid = parsed.where(ok).select(
+    return parsed.where(ok).select(
         "address", "fetched_at",
         F.try_variant_get("v", "$.status", "string").alias("status"),
-        F.try_variant_get("v", "$.balance", "decimal(38,0)").alias("base"),
-    )
-    latest = valid.groupBy("address").agg(
-        F.max_by(F.struct("status", "base", "fetched_at"), "fetched_at").alias("r")
+        (F.try_variant_get("v", "$.balance", "decimal(38,0)") / F.lit(cfg.unit)).cast(T.DecimalType(24, 6)).alias("balance"),
     )
-    return latest.select(
-        "address", "r.status",
-        (F.col("r.base") / F.lit(cfg.unit)).cast(T.DecimalType(24, 6)).alias("balance"),
-        F.col("r.fetched_at").alias("fetched_at"),
+
+
+def account_snapshots(snapshots: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """Latest valid status and balance (in coins) of each looked-up address; the newest lookup wins."""
+    latest = valid_lookups(snapshots, cfg).groupBy("address").agg(
+        F.max_by(F.struct("status", "balance", "fetched_at"), "fetched_at").alias("r")
     )
+    return latest.select("address", "r.status", "r.balance", "r.fetched_at")
 
 
 def only_if_empty(existing: DataFrame, seed: DataFrame) -> DataFrame:
