@@ -31,6 +31,8 @@ OPEN_SEQUENCES = 32_768
 #: Pieces are packed in groups of about so many, each by one task.
 GROUP = 50_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's special token, which stands for its text wherever a document has it.
+SPECIAL = {"<|endoftext|>": 50256}
 
 #: Words with the space before them, numbers, marks and white space: no token crosses these.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -50,18 +52,22 @@ def encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL), sizes
 
 
-def token_ids(texts: list[str], vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: list[str], vocabulary: str, special: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and where each text's ids end.
 
+    With ``special`` the text of a special token becomes its one id; otherwise it is plain text.
+
     No token reaches over the space before a word. So the distinct words are strung
     together and encoded once, and their ids copied to wherever the words stand.
     """
     tokenizer, sizes = encoding(vocabulary)
     encode = tokenizer.encode_ordinary
     whole = {i: encode(t) for i, t in enumerate(texts) if _AMID_SPACE.search(t)}
+    if special:
+        whole |= {i: tokenizer.encode(t, allowed_special="all") for i, t in enumerate(texts) if any(token in t for token in SPECIAL)}
     hashes, owners, words, buffers = [], [], [], []
     for first, raws in batches(["" if i in whole else t for i, t in enumerate(texts)]):
         joined = b" ".join(raws) + b" "
@@ -127,7 +133,7 @@ def _piece_rows(vocabulary: str, most: int):
         for part in parts:
             texts, docs = part.column("text").to_pylist(), part.column("doc_id")
             for low, high in _groups(texts) if texts else ():
-                ids, ends = token_ids(texts[low:high], vocabulary)
+                ids, ends = token_ids(texts[low:high], vocabulary, special=True)
                 owner, rows, at = [], [], 0
                 for k, end in enumerate(ends.tolist()):
                     for piece, (start, length) in enumerate(cut(end - at + 1, most)):

@@ -131,7 +131,8 @@ def test_fill_reaches_the_best_sum():
 def test_packed_pieces_hold_every_token_without_gaps(spark, odd_rows):
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = odd_rows + [(300, "a  b \n c　 d   e ", "a"), (301, " x\n \ny", "b")]
+    rows = odd_rows + [(300, "a  b \n c　 d   e ", "a"), (301, " x\n \ny", "b"),
+                       (302, "<|endoftext|>", "a"), (303, "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n <|endoftext |> three", "a")]
     want = collections.Counter()
     for i, text, _ in rows:
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, packing.CLOSING_ID]
