@@ -44,7 +44,12 @@ class LedgerContext:
         if self._clean is not None:
             ok = LG.valid_time(self._clean["timestamp"], self.cfg.now, self.cfg.genesis_time)
             return LG.Cleaned(self._clean.where(ok), self._clean.where(~ok))
-        return LG.clean_ledger(self.raw_ledger, cfg=self.cfg)
+        return LG.clean_ledger(self.raw_ledger, cfg=self.cfg, repeated=self.repeated)
+
+    @cached_property
+    def repeated(self) -> DataFrame | None:
+        """The few rows of the log that were chosen among copies, computed once for all readers of the ledger."""
+        return LG.repeated_rows(self.raw_ledger, cfg=self.cfg)
 
     @property
     def ledger(self) -> DataFrame:
@@ -54,7 +59,7 @@ class LedgerContext:
         """The clean ledger without the columns after ``column``, for jobs that read only the first ones."""
         if self._clean is not None:
             return self.ledger
-        return LG.clean_ledger(self.raw_ledger, cfg=self.cfg, last_column=column).ledger
+        return LG.clean_ledger(self.raw_ledger, cfg=self.cfg, last_column=column, repeated=self.repeated).ledger
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -53,7 +53,8 @@ def append_absent(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
         current = current if among is None else current.where(among)
         fresh = rows.join(current.select(*keys), keys, "left_anti")
     else:
-        fresh = rows
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path).count()
     # Kept for the count and the write, so the plan above runs once.
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     n = fresh.count()
@@ -93,13 +94,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder (``spark.checkpoint.dir``, shared by the cluster)
-    this is a reliable checkpoint, which survives lost executors. Without one
+    the rows are written there as Parquet, which survives lost executors, is compressed
+    and lets later steps read only their columns. Without one
     the rows are persisted (memory, then disk), and a lost block is recomputed
     from its lineage.
     """
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint()
+        path = scratch_path(spark, "tables", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept

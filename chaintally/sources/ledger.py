@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.config import DEFAULT, ChainConfig
+from chaintally.plans.sinks import materialize
 from chaintally.schemas import LEDGER_COLUMNS
 
+#: Indexes are broadcast to the readers of a ledger up to this number.
+MAX_BROADCAST_INDEXES = 1_000_000
+
 
 class Cleaned(NamedTuple):
     ledger: DataFrame
@@ -35,8 +39,28 @@ def valid_time(ts, now: int, genesis_time: int):
     return ts.between(F.lit(genesis_time), F.lit(now))
 
 
+def first_copies(rows: DataFrame, payload=LEDGER_COLUMNS[1:]) -> DataFrame:
+    """One row per index: the smallest (ingested_at, columns...) struct, which is the copy
+    ingested first, and a fixed choice among copies ingested at the same instant."""
+    return rows.groupBy("index").agg(F.min(F.struct("ingested_at", *payload)).alias("r")).select("index", "r.*")
+
+
+def repeated_rows(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame | None:
+    """The kept copy, with ``ingested_at``, of every index that is stored more than once.
+
+    Only the indexes are shuffled to find these, and only their copies to choose among them.
+    None if they are too many to be broadcast.
+    """
+    valid = valid_rows(raw, now, cfg)
+    repeated = materialize(valid.groupBy("index").count().where("count > 1 and index is not null").select("index"))
+    if repeated.count() > MAX_BROADCAST_INDEXES:
+        return None
+    copies = valid.join(F.broadcast(repeated), "index", "left_semi").unionByName(valid.where("index is null"))
+    return materialize(first_copies(copies))
+
+
 def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFAULT, last_column: str | None = None,
-                 keep_ingested: bool = False) -> Cleaned:
+                 keep_ingested: bool = False, repeated: DataFrame | None = None) -> Cleaned:
     """Validate and deduplicate the raw transaction log.
 
     Rows with a timestamp above ``now`` or before genesis go to the quarantine
@@ -47,6 +71,8 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     ``last_column`` leaves out the ledger columns after it, which then are
     neither read nor shuffled; the values of the others stay the same.
     ``keep_ingested`` adds ``ingested_at``, when the kept copy was stored.
+    With ``repeated``, the `repeated_rows` of the log, all other rows stay where they are
+    read, and nothing is shuffled.
     """
     cfg = cfg.with_now(now)
     ts = F.col("timestamp")
@@ -55,14 +81,11 @@ def clean_ledger(raw: DataFrame, now: int | None = None, cfg: ChainConfig = DEFA
     )
     valid = raw.where(valid_time(ts, cfg.now, cfg.genesis_time))
     payload = list(LEDGER_COLUMNS[1:LEDGER_COLUMNS.index(last_column or LEDGER_COLUMNS[-1]) + 1])
-    # The smallest (ingested_at, columns...) struct: the first-ingested copy,
-    # and a fixed choice among copies ingested at the same instant.
-    first = (
-        valid.groupBy("index")
-        .agg(F.min(F.struct("ingested_at", *payload)).alias("r"))
-        .select("index", *[F.col(f"r.{c}").alias(c) for c in payload + ["ingested_at"] * keep_ingested])
-    )
-    return Cleaned(first, quarantine)
+    columns = ["index", *payload, *["ingested_at"] * keep_ingested]
+    if repeated is None:
+        return Cleaned(first_copies(valid, payload).select(*columns), quarantine)
+    once = valid.where("index is not null").join(F.broadcast(repeated.select("index")), "index", "left_anti")
+    return Cleaned(once.select(*columns).unionByName(repeated.select(*columns)), quarantine)
 
 
 #: Most ranges of the index that a scan is narrowed to.
@@ -96,13 +119,17 @@ def clean_where(raw: DataFrame, predicate, now: int | None = None, cfg: ChainCon
     into the scan; only the copies of those indexes are deduplicated, and the
     predicate is applied again to the copy that wins. The kept copy of any
     index in the full result has a passing copy, so nothing is missed. The second
-    scan reads only the ranges of the ledger that hold such indexes. With ``keep_ingested``
+    scan reads only the ranges of the ledger that hold such indexes, and they are broadcast
+    to it. Where too many rows pass for that, the whole log is cleaned. With ``keep_ingested``
     the rows also have ``ingested_at``, and ``predicate`` may use it.
     """
     cfg = cfg.with_now(now)
     valid = valid_rows(raw, cfg=cfg)
-    candidates = valid.where(predicate).select("index").distinct()
-    copies = valid.where(index_spans(candidates, cfg)).join(candidates, "index", "left_semi")
+    candidates = materialize(valid.where(predicate).select("index").distinct())
+    if candidates.count() > MAX_BROADCAST_INDEXES:
+        whole = clean_ledger(raw, cfg=cfg, last_column=last_column, keep_ingested=keep_ingested, repeated=repeated_rows(raw, cfg=cfg))
+        return whole.ledger.where("index is not null").where(predicate)
+    copies = valid.where(index_spans(candidates, cfg)).join(F.broadcast(candidates), "index", "left_semi")
     return clean_ledger(copies, cfg=cfg, last_column=last_column, keep_ingested=keep_ingested).ledger.where(predicate)
 
 
