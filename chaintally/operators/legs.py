@@ -124,7 +124,7 @@ def latest_legs(legs: DataFrame, accounts: DataFrame, keys: list[str], payload:
     """
     per_id = _latest(["address_index", *keys], legs, ["timestamp", "txid", "role", "balance", *payload])
     flat = per_id.select("address_index", *keys, "v.*")
-    named = flat.join(_lookup(accounts, "address_index", "address"), "address_index", "inner")
+    named = flat.join(_lookup(accounts, "address_index", "address"), "address_index", "inner").repartition("address")
     per_addr = _latest(["address", *keys], named, ["timestamp", "txid", "role", "balance", "address_index", *payload])
     return per_addr.select("address", *keys, "v.*").drop("rank")
 

@@ -107,11 +107,13 @@ def balance_history(leg_versions: DataFrame, genesis: DataFrame, system: DataFra
     sysv = system_versions(leg_versions, genesis, system, cfg).select(
         "address", "hour", "index", F.col("timestamp").cast("long"), "txid", "balance", F.lit(_SYSTEM).alias("kind"),
     )
-    hourly = legs.unionByName(sysv)
-    # A system version and a leg of the same hour: the system version wins.
-    hourly = hourly.groupBy("address", "hour").agg(
+    # A system version and a leg of the same hour: the system version wins. All other
+    # addresses have one leg an hour already.
+    system_leg = F.coalesce(F.col("address").isin(cfg.rewards_pool, cfg.fee_sink), F.lit(False))
+    own = legs.where(system_leg).unionByName(sysv).groupBy("address", "hour").agg(
         F.max_by(F.struct("index", "timestamp", "txid", "balance"), "kind").alias("v")
     ).select("address", "hour", "v.*")
+    hourly = legs.where(~system_leg).drop("kind").unionByName(own)
     p = grid_side(processed.select(F.col("timestamp").alias("hour"), F.col("price").alias("p")), cfg)
     valued = hourly.join(p, "hour", "inner").select(
         F.col("hour").cast("long"), "address", "index", "timestamp", "txid", "balance",
