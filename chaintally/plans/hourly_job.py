@@ -206,13 +206,21 @@ def run_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, now: int |
         ctx = probe
     else:
         ctx = ResumedContext(spark, base_dir, out_dir, last, now, cfg, clean_ledger=clean_ledger)
-    # The new versions and their hourly sums feed several tables, so both are kept in the
-    # shared checkpoint folder. The ledger is not: each table reads only its own columns.
-    ctx.history = materialize(ctx.history)
+    # The new versions and their hourly sums feed several tables, so both are written first.
+    # The ledger is not: each table reads only its own columns.
+    counts = {}
+    if last is None:
+        # No version lies after ``upto``, so all belong to the written history, and the other tables read it.
+        path = os.path.join(out_dir, "balance_history")
+        counts["balance_history"] = append_absent(spark, path, ctx.history, ["address", "hour"])
+        ctx.history = read_output(spark, out_dir, "balance_history")
+    else:
+        ctx.history = materialize(ctx.history)
     ctx.state_sums = materialize(ctx.state_sums)
     tables = output_tables(ctx)
-    counts = {}
     for name, hour, keys in OUTPUTS:
+        if name in counts:
+            continue
         h = F.col(hour)
         pending = (h <= upto) if last is None else ((h > last) & (h <= upto))
         rows = tables[name].where(pending)
