@@ -36,14 +36,15 @@ from chaintally.sources.ledger import clean_ledger, clean_where
 def late_hours(spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Hours and assets that a live run wrote before all their rows had arrived."""
     ctx = LedgerContext(spark, base_dir, now, cfg)
-    ledger = clean_ledger(ctx.raw_ledger, cfg=ctx.cfg, last_column="close_amount", keep_ingested=True).ledger
+    ledger = clean_ledger(ctx.raw_ledger, cfg=ctx.cfg, last_column="close_amount", keep_ingested=True, repeated=ctx.repeated).ledger
     return late_asset_metrics(ledger, ctx.processed, ctx.cfg)
 
 
 def _with_closing_times(ctx: LedgerContext) -> DataFrame:
     """The clean ledger with ``ingested_at`` and the time when each row's hour was written (NULL for hours that are not)."""
-    ledger = clean_ledger(ctx.raw_ledger, cfg=ctx.cfg, keep_ingested=True).ledger
-    return ledger.withColumn("label", hour_label("timestamp")).join(closing_times(ledger, ctx.processed), "label", "left")
+    ledger = clean_ledger(ctx.raw_ledger, cfg=ctx.cfg, keep_ingested=True, repeated=ctx.repeated).ledger
+    closing = materialize(closing_times(ledger, ctx.processed))
+    return ledger.withColumn("label", hour_label("timestamp")).join(grid_side(closing, ctx.cfg), "label", "left")
 
 
 def rows_in_time(spark: SparkSession, base_dir: str, now: int | None = None, cfg: ChainConfig = DEFAULT) -> DataFrame:
