@@ -30,7 +30,7 @@ from chaintally.operators import reports as RP
 from chaintally.operators import state as S
 from chaintally.plans.context import LedgerContext
 from chaintally.plans.inflow_runs import reporting_runs, save_cursors
-from chaintally.plans.sinks import keep_report, scratch_path
+from chaintally.plans.sinks import keep_report, materialize, scratch_path
 from chaintally.plans.watchlist_runs import read_alerts, run_watchlist
 from chaintally.sources import ledger as LG
 from chaintally.sources import prices as P
@@ -325,8 +325,8 @@ def balance_audit(spark: SparkSession, base_dir: str, now: int | None = None) ->
 def exchange_inflow_monitor(spark: SparkSession, base_dir: str, since_index: int = 0,
                             min_coins: int | None = None) -> DataFrame:
     ctx = LedgerContext(spark, base_dir)
-    rows = ctx.clean_where(FL.inflow_filter(since_index, min_coins, ctx.cfg))
-    return FL.exchange_inflows(rows, ctx.accounts, ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
+    rows = materialize(ctx.clean_where(FL.inflow_filter(since_index, min_coins, ctx.cfg)))
+    return FL.exchange_inflows(rows, L.accounts_of(rows, ctx.accounts), ctx.tables.exchange_list, since_index, min_coins, ctx.cfg)
 
 
 def exchange_monitor_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -506,7 +506,6 @@ def late_row_repair(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     from chaintally.plans.hourly_job import read_output, run_hourly_job
     from chaintally.plans.repair import add_late_rows, late_hours, rows_in_time
-    from chaintally.plans.sinks import materialize
     out_dir = out_dir or scratch_path(spark, "repairs", uuid.uuid4().hex)
     live, repaired = os.path.join(out_dir, "live"), os.path.join(out_dir, "repaired")
     late = materialize(late_hours(spark, base_dir, now))

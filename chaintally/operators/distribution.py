@@ -69,8 +69,9 @@ def hourly_state_sums(history: DataFrame, listed: DataFrame, labels: DataFrame,
     addresses that change: their opening versions are part of ``start`` already.
     """
     terms = state_terms(cfg)
-    h = flag_listed(history, listed).select("address", "hour", *[v.alias(k) for k, v in terms.items()])
-    h = h.repartition("address")
+    # The terms are worked out after the shuffle, which so carries two amounts for each version.
+    h = flag_listed(history, listed).select("address", "hour", "balance", "realized_cap", "listed").repartition("address")
+    h = h.select("address", "hour", *[v.alias(k) for k, v in terms.items()])
     changes = h.select(
         "hour",
         *[(F.col(k) - F.coalesce(F.lag(k).over(_by_address()), F.lit(0))).alias(k) for k in terms],
@@ -78,10 +79,9 @@ def hourly_state_sums(history: DataFrame, listed: DataFrame, labels: DataFrame,
     if start is not None:
         changes = changes.where(F.col("hour") >= F.lit(cfg.first_label))
     per_hour = changes.groupBy("hour").agg(*[F.sum(k).alias(k) for k in terms])
-    grid = labels.select(F.col("timestamp").alias("hour")).unionByName(
-        per_hour.select("hour").where(F.col("hour") < F.lit(cfg.first_label))
-    ).distinct()
-    joined = grid.join(per_hour, "hour", "left")
+    # Changes before the first label, from the opening balances, count in all totals.
+    grid = labels.select(F.col("timestamp").alias("hour"), F.lit(True).alias("_label"))
+    joined = grid.join(per_hour, "hour", "full_outer").where(F.col("_label") | (F.col("hour") < F.lit(cfg.first_label)))
 
     def total(k: str):
         kind = h.schema[k].dataType
@@ -89,12 +89,8 @@ def hourly_state_sums(history: DataFrame, listed: DataFrame, labels: DataFrame,
         changed = F.sum(F.coalesce(k, F.lit(0))).over(_running()).cast(kind)
         return changed if start is None else (changed + F.lit(start[k])).cast(kind)
 
-    running = joined.select(
-        "hour", *[total(k).alias(k) for k in terms]
-    )
-    return running.join(labels.select(F.col("timestamp").alias("hour")), "hour", "left_semi").withColumnRenamed(
-        "hour", "timestamp"
-    )
+    running = joined.select("hour", "_label", *[total(k).alias(k) for k in terms])
+    return running.where("_label").drop("_label").withColumnRenamed("hour", "timestamp")
 
 
 def balance_metrics(sums: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:

@@ -10,17 +10,22 @@ sender id has one very large key. The balance path therefore reduces legs to
 one row per (account id, bucket) *before* looking addresses up, and decides
 whether a sender resolves by anti-joining the few unresolved sender ids
 (computed from distinct ids, which aggregate map-side) instead of joining the
-wide ledger to the account table on the sender.
+wide ledger to the account table on the sender. These ids are computed first and
+broadcast, so the ledger is not shuffled to find them.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally import schemas
 from chaintally.config import DEFAULT, ChainConfig
 from chaintally.functions.columns import to_coins
+from chaintally.plans.joins import counted_side
+from chaintally.plans.sinks import materialize
 from chaintally.schemas import LEDGER_COLUMNS
 
 
@@ -52,6 +57,17 @@ def resolve_addresses(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return out.select(*LEDGER_COLUMNS, "sender", "receiver", "close")
 
 
+def accounts_of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that are a party of ``rows``, computed at once.
+
+    For the few rows that a monitor keeps: looking addresses up in these does not shuffle
+    the account table, which grows with the ledger.
+    """
+    parties = F.array("sender_address_index", "receiver_address_index", "close_address_index")
+    ids = rows.select(F.explode(parties).alias("index")).where("index is not null").distinct()
+    return materialize(accounts.join(counted_side(ids), "index", "left_semi"))
+
+
 def resolvable_senders(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """``rows`` whose sender id has an account.
 
@@ -63,7 +79,7 @@ def resolvable_senders(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     unresolved = ids.join(
         accounts.select(F.col("index").alias("sender_address_index")), "sender_address_index", "left_anti"
     )
-    return rows.join(unresolved, "sender_address_index", "left_anti")
+    return rows.join(counted_side(unresolved), "sender_address_index", "left_anti")
 
 
 def legs_by_id(pay: DataFrame) -> DataFrame:
@@ -107,26 +123,44 @@ def balance_legs(ledger: DataFrame, accounts: DataFrame, since: int | None = Non
     )
 
 
-def _latest(keys: list[str], legs: DataFrame, payload: list[str]) -> DataFrame:
+def _latest(keys: list[str], legs: DataFrame, columns: list[str], newest: str | None = None) -> DataFrame:
     """Per key, the leg with the greatest (index, rank): later payments win and,
-    within one payment, close beats receiver beats sender."""
-    v = F.struct(*[F.col(c) for c in ["index", "rank", *payload]])
-    return legs.groupBy(*keys).agg(F.max_by(v, F.struct("index", "rank")).alias("v"))
+    within one payment, close beats receiver beats sender. ``newest`` is a column that counts before both.
+
+    The order is one exact number and every column has an aggregate of its own, so columns
+    that nobody reads are not shuffled, and without text among them no rows are sorted.
+    """
+    order = F.coalesce("index", F.lit(-(1 << 63))).cast("decimal(20,0)") * 4 + F.col("rank")
+    if newest:
+        order += F.col(newest).cast("decimal(14,0)") * F.lit(Decimal(10**21))
+    return legs.withColumn("_order", order).groupBy(*keys).agg(*(F.max_by(c, "_order").alias(c) for c in columns))
+
+
+def shared_addresses(accounts: DataFrame) -> DataFrame:
+    """``address_index`` and ``owner`` of accounts whose address has another account with a smaller id, the ``owner``."""
+    key = F.xxhash64("address")
+    repeated = counted_side(accounts.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key"))
+    several = accounts.withColumn("_key", key).join(repeated, "_key", "left_semi")
+    first = several.groupBy("address").agg(F.min("index").alias("owner"), F.collect_set("index").alias("ids"))
+    return first.select(F.explode("ids").alias("address_index"), "owner").where("address_index != owner")
 
 
-def latest_legs(legs: DataFrame, accounts: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+def latest_legs(legs: DataFrame, accounts: DataFrame, keys: list[str], payload: list[str], newest: str | None = None) -> DataFrame:
     """Latest leg per address (and any further keys, such as the hour).
 
-    Legs are first reduced per account id, with map-side partial aggregation,
-    so the hot wallet contributes one row per key before any shuffle. Only then
-    are addresses looked up, and a second reduction per address string covers
-    two ids sharing an address.
+    Legs are reduced per account id, with map-side partial aggregation, so the hot wallet
+    contributes one row per key before any shuffle. Only then are addresses looked up. Of
+    several ids with one address, the smallest stands for all, so one reduction is enough.
+    ``newest`` names a column whose greatest value counts before the order in the ledger.
     """
-    per_id = _latest(["address_index", *keys], legs, ["timestamp", "txid", "role", "balance", *payload])
-    flat = per_id.select("address_index", *keys, "v.*")
-    named = flat.join(_lookup(accounts, "address_index", "address"), "address_index", "inner").repartition("address")
-    per_addr = _latest(["address", *keys], named, ["timestamp", "txid", "role", "balance", "address_index", *payload])
-    return per_addr.select("address", *keys, "v.*").drop("rank")
+    owner = F.col("address_index")
+    shared = counted_side(shared_addresses(accounts))
+    if not shared.isEmpty():
+        legs, owner = legs.join(shared, "address_index", "left"), F.coalesce("owner", "address_index")
+    columns = ["index", "timestamp", "txid", "role", "balance", "address_index", *payload]
+    per_owner = _latest(["_owner", *keys], legs.withColumn("_owner", owner), columns, newest)
+    addresses = _lookup(accounts, "_owner", "address").repartition("_owner").distinct()
+    return per_owner.join(addresses, "_owner", "inner").select("address", *keys, *columns)
 
 
 def latest_balances(ledger: DataFrame, accounts: DataFrame, since: int | None = None, until: int | None = None) -> DataFrame:

@@ -21,9 +21,6 @@ from chaintally.plans.joins import grid_side
 
 STATE_COLUMNS = ("address", "index", "timestamp", "txid", "balance", "price", "realized_cap")
 
-# Version kinds, by precedence within one (address, hour).
-_LEG, _SYSTEM = 1, 2
-
 
 def priced(balance, price):
     """Stored price (half-up, 4 places) and realized value (unrounded price)."""
@@ -34,19 +31,30 @@ def priced(balance, price):
 
 
 def hourly_leg_versions(ledger: DataFrame, accounts: DataFrame, processed: DataFrame,
-                        cfg: ChainConfig = DEFAULT) -> DataFrame:
+                        cfg: ChainConfig = DEFAULT, only_newest: bool = False) -> DataFrame:
     """Latest payment leg per address and processed hour, unpriced.
 
     Returns ``address, hour, index, timestamp, txid, role, balance, address_index``.
+    With ``only_newest``, just the one of the last hour in which each address has any.
     """
     t = F.col("timestamp")
     pay = L.payments(ledger).where((t >= cfg.first_label - 3600) & (t < cfg.now))
     pay = L.resolvable_senders(pay, accounts)
     legs = L.legs_by_id(pay).withColumn("hour", hour_label("timestamp"))
     legs = legs.join(grid_side(processed.select(F.col("timestamp").alias("hour")), cfg), "hour", "left_semi")
+    if only_newest:
+        return L.latest_legs(legs, accounts, [], ["hour"], newest="hour")
     return L.latest_legs(legs, accounts, ["hour"], [])
 
 
+def system_leg_versions(ledger: DataFrame, accounts: DataFrame, processed: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
+    """``hourly_leg_versions`` of the system accounts, from their own payments alone."""
+    own = F.col("address").isin(cfg.rewards_pool, cfg.fee_sink)
+    ids = [r[0] for r in accounts.where(own).select("index").distinct().collect()]
+    sender, receiver, close = (F.col(f"{party}_address_index").isin(ids) for party in ("sender", "receiver", "close"))
+    return hourly_leg_versions(ledger.where(sender | receiver | close), accounts, processed, cfg).where(own)
+
+
 def mark_to_price(leg_versions: DataFrame, processed: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
     """Value each hour's latest legs at that hour's price (unrounded, 6 places)."""
     p = grid_side(processed.select(F.col("timestamp").alias("hour"), "price"), cfg)
@@ -93,27 +101,24 @@ def system_versions(leg_versions: DataFrame, genesis: DataFrame, system: DataFra
 
 
 def balance_history(leg_versions: DataFrame, genesis: DataFrame, system: DataFrame, processed: DataFrame,
-                    cfg: ChainConfig = DEFAULT) -> DataFrame:
+                    cfg: ChainConfig = DEFAULT, system_legs: DataFrame | None = None) -> DataFrame:
     """Every version of the balance state: genesis rows, then per processed hour
     each active address's latest leg and the system accounts' block balances,
     valued at the hour's price. A system version overrides that hour's leg.
+    ``system_legs`` are the ``leg_versions`` of the system accounts, if they are at hand:
+    then all others are read only once.
 
     Columns: ``hour`` and the seven state columns.
     """
     legs = leg_versions.select(
         "address", "hour", F.col("index").cast("long"), F.col("timestamp").cast("long"), "txid",
-        F.col("balance").cast(schemas.BASE), F.lit(_LEG).alias("kind"),
+        F.col("balance").cast(schemas.BASE),
     )
-    sysv = system_versions(leg_versions, genesis, system, cfg).select(
-        "address", "hour", "index", F.col("timestamp").cast("long"), "txid", "balance", F.lit(_SYSTEM).alias("kind"),
+    sysv = system_versions(leg_versions if system_legs is None else system_legs, genesis, system, cfg).select(
+        "address", "hour", "index", F.col("timestamp").cast("long"), "txid", "balance",
     )
-    # A system version and a leg of the same hour: the system version wins. All other
-    # addresses have one leg an hour already.
-    system_leg = F.coalesce(F.col("address").isin(cfg.rewards_pool, cfg.fee_sink), F.lit(False))
-    own = legs.where(system_leg).unionByName(sysv).groupBy("address", "hour").agg(
-        F.max_by(F.struct("index", "timestamp", "txid", "balance"), "kind").alias("v")
-    ).select("address", "hour", "v.*")
-    hourly = legs.where(~system_leg).drop("kind").unionByName(own)
+    # A system version and a leg of the same hour: the system version wins. There are two an hour at most.
+    hourly = legs.join(grid_side(sysv.select("address", "hour"), cfg), ["address", "hour"], "left_anti").unionByName(sysv)
     p = grid_side(processed.select(F.col("timestamp").alias("hour"), F.col("price").alias("p")), cfg)
     valued = hourly.join(p, "hour", "inner").select(
         F.col("hour").cast("long"), "address", "index", "timestamp", "txid", "balance",
@@ -130,8 +135,7 @@ def balance_history(leg_versions: DataFrame, genesis: DataFrame, system: DataFra
 def state_at(history: DataFrame, at: int | None = None) -> DataFrame:
     """The balance state after label ``at`` (default: after every version)."""
     h = history if at is None else history.where(F.col("hour") <= at)
-    v = F.struct(*[c for c in STATE_COLUMNS if c != "address"])
-    return h.groupBy("address").agg(F.max_by(v, "hour").alias("v")).select("address", "v.*")
+    return h.groupBy("address").agg(*(F.max_by(c, "hour").alias(c) for c in STATE_COLUMNS if c != "address"))
 
 
 def upsert_balances(current: DataFrame, updates: DataFrame) -> DataFrame:

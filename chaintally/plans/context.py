@@ -1,8 +1,9 @@
 """Shared building blocks of the jobs: clean ledger, hour grid, prices, state.
 
 A ``LedgerContext`` holds the lazily built DataFrames one job needs, so a job
-that reports several tables builds each input plan once. Only the hour grid is
-computed at once, when first used; all else waits for an action.
+that reports several tables builds each input plan once. Only small tables that many
+others need (the hour grid, the totals of every hour) are computed at once, when first used;
+all else waits for an action.
 """
 
 from __future__ import annotations
@@ -110,21 +111,30 @@ class LedgerContext:
     @cached_property
     def history(self) -> DataFrame:
         return S.balance_history(
-            self.leg_versions, self.tables.genesis_balances, self.system, self.processed, self.cfg
+            self.leg_versions, self.tables.genesis_balances, self.system, self.processed, self.cfg, self.system_legs
         )
 
+    @cached_property
+    def system_legs(self) -> DataFrame:
+        return materialize(S.system_leg_versions(self.ledger, self.accounts, self.processed, self.cfg))
+
     @cached_property
     def state_sums(self) -> DataFrame:
-        """Totals over the balance state after every processed label."""
-        return D.hourly_state_sums(self.history, self.tables.exceptional_list, self.processed, self.cfg)
+        """Totals over the balance state after every processed label, computed once: a row per hour."""
+        return materialize(D.hourly_state_sums(self.history, self.tables.exceptional_list, self.processed, self.cfg))
 
     def state(self, at: int | None = None) -> DataFrame:
         """Balance state after label ``at``; by default after the last processed label.
 
         Every version lies at a processed label, so the state after the last
-        one is simply the newest version of each address.
+        one is simply the newest version of each address. Earlier ones are not built: a
+        system account's version at the last label names its latest payment all the same.
         """
-        return S.state_at(self.history, at)
+        labels, system = self.processed, self.system
+        if at is not None:
+            labels, system = labels.where(F.col("timestamp") <= at), system.where(F.col("timestamp") <= at)
+        legs = S.hourly_leg_versions(self.ledger, self.accounts, labels, self.cfg, only_newest=True)
+        return S.state_at(S.balance_history(legs, self.tables.genesis_balances, system, labels, self.cfg), at)
 
     # Activity -------------------------------------------------------------------
     @cached_property
@@ -153,7 +163,8 @@ class LedgerContext:
             F.col("close_address_index").isNotNull()
             | (F.col("amount") > F.lit(min_coins * self.cfg.unit).cast("decimal(38,0)"))
         )
-        return L.native_transfers(self.clean_where(keep), self.accounts, 0, until, self.cfg)
+        rows = materialize(self.clean_where(keep))
+        return L.native_transfers(rows, L.accounts_of(rows, self.accounts), 0, until, self.cfg)
 
     def native_legs(self, until: int | None = None) -> DataFrame:
         return L.native_legs(self.ledger, self.accounts, until, self.cfg)

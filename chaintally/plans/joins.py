@@ -5,7 +5,9 @@ span (``ChainConfig.max_labels``), which is known before any data is read.
 Every other small side (address lists, unresolved ids) is left to Spark, which
 broadcasts it only after measuring it (file statistics, or the materialized
 shuffle stage under adaptive execution) and otherwise falls back to a
-sort-merge join whose skewed partitions adaptive execution splits.
+sort-merge join whose skewed partitions adaptive execution splits. Spark measures a side that
+it still has to compute only after both sides are shuffled, so where the other side
+is the ledger, ``counted_side`` computes the small one first.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.config import DEFAULT, ChainConfig
+from chaintally.plans.sinks import materialize
 
+#: A computed side with so many rows at most is broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
 # Largest hour grid broadcast by hint (about 114 years of hours).
 MAX_BROADCAST_LABELS = 1_000_000
 
@@ -24,3 +29,9 @@ def grid_side(labels: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
     if cfg.max_labels <= MAX_BROADCAST_LABELS:
         return F.broadcast(labels)
     return labels
+
+
+def counted_side(rows: DataFrame) -> DataFrame:
+    """Compute ``rows``, of a few numbers each, once, and broadcast them unless they are too many."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.config import DAY, DEFAULT, LARGE_OUTFLOW_COINS, ChainConfig
-from chaintally.operators.legs import native_transfer_filter, native_transfers
+from chaintally.operators.legs import accounts_of, native_transfer_filter, native_transfers
 from chaintally.plans.sinks import high_water_mark, materialize, read_or_empty, write_if_empty
 from chaintally.sources.ledger import clean_where
 from chaintally.sources.tables import Tables
@@ -44,7 +44,7 @@ def stored_transfers(tables: Tables, since: int, until: int, min_coins: int = LA
               & (stored >= F.timestamp_seconds(F.lit(since))) & (stored < F.timestamp_seconds(F.lit(until))))
     rows = materialize(clean_where(tables.ledger_txns, wanted, cfg=cfg, keep_ingested=True))
     runs = rows.select("index", F.coalesce(large, F.lit(False)).alias("large"), next_midnight("ingested_at").alias("run_at"))
-    return native_transfers(rows, tables.accounts, cfg=cfg).join(runs, "index").select("index", "txid", "sender", "receiver", "close", "large", "run_at")
+    return native_transfers(rows, accounts_of(rows, tables.accounts), cfg=cfg).join(runs, "index").select("index", "txid", "sender", "receiver", "close", "large", "run_at")
 
 
 def new_facts(facts: DataFrame, edges: DataFrame, new_edges: DataFrame, seeds: DataFrame | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, delay: int = 0,
     before = _of_batch(spark, out_dir, "newest", batch_id - 1, "newest long").first()
     before = before[0] if before else 0
     # A copy that replaces another was counted when that one arrived.
-    kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg).where("not replaces")
+    rows = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
+    kept = rows.where("not replaces")
     newest = max(before, kept.agg(F.max(t)).first()[0] or 0)
 
     new = kept.where(t >= cfg.first_label - HOUR).withColumn("timestamp", hour_label(t)).where(t > before - delay)
@@ -50,6 +51,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, delay: int = 0,
     write_batch(sums.where(t > newest - delay), os.path.join(out_dir, "open"), batch_id)
     write_batch(sums.where(t <= newest - delay), os.path.join(out_dir, "hours"), batch_id)
     write_batch(spark.range(1).select(F.lit(newest).cast("long").alias("newest")), os.path.join(out_dir, "newest"), batch_id)
+    rows.unpersist()
 
 
 def start_hourly_metrics(stream: DataFrame, out_dir: str, checkpoint: str, delay: int = 0, now: int | None = None,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -63,16 +64,20 @@ def keep_copies(batch: DataFrame, batch_id: int, table: str, cfg: ChainConfig =
     ``replaces`` tells whether an earlier batch had kept another copy. The decision is
     written to ``table`` with the ledger columns ``columns``; a stream that only needs to
     know which copies count leaves them out. Of copies ingested at the same time the one
-    smallest in ``columns`` is kept, or else the one that arrives first.
+    smallest in ``columns`` is kept, or else the one that arrives first. Without ``columns`` the
+    rows are persisted, as the caller will read them several times; it releases them when done.
     """
     spark = batch.sparkSession
     rows = first_copies(valid_batch(batch, cfg)).withColumn("block", block_of(F.col("index"), cfg))
     blocks = [r[0] for r in valid_batch(batch, cfg).select(block_of(F.col("index"), cfg)).distinct().collect()]
     order = F.struct("ingested_at", *columns)
     held = read_kept(spark, table, columns).where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks))
-    held = held.groupBy("block", "index").agg(F.min(order).alias("held"))
-    rows = rows.join(held, ["block", "index"], "left").where(F.col("held").isNull() | (order < F.col("held")))
+    # Both sides are grouped by index already, so they meet without another shuffle.
+    held = held.groupBy("index").agg(F.min(order).alias("held"))
+    rows = rows.join(held, "index", "left").where(F.col("held").isNull() | (order < F.col("held")))
     rows = rows.withColumn("replaces", F.col("held").isNotNull()).drop("held")
+    if not columns:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     # A live batch lies in one or two blocks, so each is written by several tasks.
     spread = rows.select("block", "index", "ingested_at", *columns, "replaces").repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK)))
     write_batch(spread, table, batch_id, ["block"])

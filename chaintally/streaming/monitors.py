@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.config import DEFAULT, LARGE_OUTFLOW_COINS, ChainConfig
-from chaintally.operators.flows import close_edges, exchange_inflows, propagate_tracked, tracked_at
-from chaintally.operators.legs import native_transfers
+from chaintally.operators.flows import close_edges, exchange_inflows, inflow_filter, propagate_tracked, tracked_at
+from chaintally.operators.legs import accounts_of, native_transfer_filter, native_transfers
 from chaintally.plans.sinks import table_exists
 from chaintally.streaming.common import current, start, write_batch
 from chaintally.streaming.ledger import keep_copies, read_kept, without_replaced
@@ -38,7 +38,9 @@ INFLOW_SCHEMA = ("index long, timestamp long, txid string, sender string, receiv
 def inflows_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, exchanges: DataFrame, out_dir: str,
                   min_coins: int | None, cfg: ChainConfig) -> None:
     kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
-    write_batch(exchange_inflows(kept, accounts, exchanges, 0, min_coins, cfg), os.path.join(out_dir, "alerts"), batch_id)
+    large = kept.where(inflow_filter(0, min_coins, cfg))
+    write_batch(exchange_inflows(large, accounts_of(large, accounts), exchanges, 0, min_coins, cfg), os.path.join(out_dir, "alerts"), batch_id)
+    kept.unpersist()
 
 
 def start_exchange_inflows(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], exchanges: DataFrame,
@@ -68,7 +70,9 @@ def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds:
                     min_coins: int, until: int | None, cfg: ChainConfig) -> None:
     spark = batch.sparkSession
     rows = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
-    transfers = native_transfers(rows, accounts, 0, until, cfg).persist()
+    large = F.col("amount") > F.lit(min_coins * cfg.unit).cast("decimal(38,0)")
+    wanted = rows.where(native_transfer_filter(0, until, cfg) & (F.col("close_address_index").isNotNull() | large))
+    transfers = native_transfers(wanted, accounts_of(wanted, accounts), 0, until, cfg).persist()
     edges = close_edges(transfers)
     big = transfers.where((F.col("amount") > F.lit(min_coins)) & F.col("receiver").isNotNull()).select(
         "index", "txid", "sender", "receiver", "amount"
@@ -78,6 +82,7 @@ def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds:
     # The tracked set changes only with new close-outs, or when one is replaced.
     changed = not edges.isEmpty() or not rows.where("replaces").isEmpty()
     transfers.unpersist()
+    rows.unpersist()
     if changed or not table_exists(spark, os.path.join(out_dir, "tracked")):
         all_edges = _current(spark, out_dir, "edges").select("sender", "close", "index")
         tracked = propagate_tracked(all_edges.dropDuplicates(), seeds)
