@@ -46,7 +46,7 @@ def balances_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, out_dir
     """Write the latest legs of the kept copies in one micro-batch."""
     kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
     write_batch(batch_latest(kept, accounts), os.path.join(out_dir, "changes"), batch_id)
-    kept.unpersist()
+    batch.unpersist()
 
 
 def start_balances(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], out_dir: str, checkpoint: str,

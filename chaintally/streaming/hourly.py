@@ -51,7 +51,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, delay: int = 0,
     write_batch(sums.where(t > newest - delay), os.path.join(out_dir, "open"), batch_id)
     write_batch(sums.where(t <= newest - delay), os.path.join(out_dir, "hours"), batch_id)
     write_batch(spark.range(1).select(F.lit(newest).cast("long").alias("newest")), os.path.join(out_dir, "newest"), batch_id)
-    rows.unpersist()
+    batch.unpersist()
 
 
 def start_hourly_metrics(stream: DataFrame, out_dir: str, checkpoint: str, delay: int = 0, now: int | None = None,

@@ -1,8 +1,8 @@
 """The clean ledger kept current from the raw log read as a stream.
 
 Copies of one index can differ, and the one ingested first counts, in whatever order they
-arrive. `keep_copies` makes that decision for every stream: it reduces a micro-batch to
-one row per index, looks up what earlier batches hold of these indexes, and keeps a row if
+arrive. `keep_copies` makes that decision for every stream: it finds the indexes with more than one
+copy in a micro-batch or in what earlier batches hold, and keeps a row if
 its index is new or held from a later ingestion. The row written before stays where it
 is; readers leave out what a later batch replaces. Replacements are few, so that costs a
 small join, and none where there are no replacements.
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from chaintally.config import DAY, DEFAULT, ChainConfig
-from chaintally.plans.sinks import table_exists
+from chaintally.plans.sinks import materialize, table_exists
 from chaintally.schemas import LEDGER_COLUMNS, LEDGER_TXNS
-from chaintally.sources.ledger import time_reason, valid_time
+from chaintally.sources.ledger import first_copies, time_reason, valid_time
 from chaintally.streaming.common import start, write_batch
 
 WRITERS_PER_BLOCK = 4
@@ -46,11 +46,6 @@ def valid_batch(batch: DataFrame, cfg: ChainConfig = DEFAULT) -> DataFrame:
     return batch.where(valid_time(F.col("timestamp"), cfg.now, cfg.genesis_time))
 
 
-def first_copies(batch: DataFrame) -> DataFrame:
-    """One row per index of a micro-batch: the smallest (ingested_at, columns...) copy."""
-    return batch.groupBy("index").agg(F.min(F.struct("ingested_at", *PAYLOAD)).alias("r")).select("index", "r.*")
-
-
 def read_kept(spark: SparkSession, table: str, columns=PAYLOAD) -> DataFrame:
     """Everything that `keep_copies` wrote, with its ``batch_id`` and ``block``; empty if there is no table yet."""
     fields = [LEDGER_TXNS[c] for c in ("index", "ingested_at", *columns)]
@@ -64,24 +59,36 @@ def keep_copies(batch: DataFrame, batch_id: int, table: str, cfg: ChainConfig =
     ``replaces`` tells whether an earlier batch had kept another copy. The decision is
     written to ``table`` with the ledger columns ``columns``; a stream that only needs to
     know which copies count leaves them out. Of copies ingested at the same time the one
-    smallest in ``columns`` is kept, or else the one that arrives first. Without ``columns`` the
-    rows are persisted, as the caller will read them several times; it releases them when done.
+    smallest in ``columns`` is kept, or else the one that arrives first. ``batch`` is persisted, as
+    it is read several times here and by the caller, who releases it when done.
+
+    Only indexes are shuffled to find those that have another copy, in the batch or in an earlier
+    one. They are few, and a choice is made among their copies alone; all other rows stay where they are.
     """
     spark = batch.sparkSession
-    rows = first_copies(valid_batch(batch, cfg)).withColumn("block", block_of(F.col("index"), cfg))
-    blocks = [r[0] for r in valid_batch(batch, cfg).select(block_of(F.col("index"), cfg)).distinct().collect()]
+    rows = valid_batch(batch.persist(StorageLevel.MEMORY_AND_DISK), cfg).select("index", "ingested_at", *PAYLOAD)
+    blocks = [r[0] for r in rows.select(block_of(F.col("index"), cfg)).distinct().collect()]
     order = F.struct("ingested_at", *columns)
     held = read_kept(spark, table, columns).where((F.col("batch_id") < batch_id) & F.col("block").isin(blocks))
-    # Both sides are grouped by index already, so they meet without another shuffle.
-    held = held.groupBy("index").agg(F.min(order).alias("held"))
-    rows = rows.join(held, "index", "left").where(F.col("held").isNull() | (order < F.col("held")))
-    rows = rows.withColumn("replaces", F.col("held").isNotNull()).drop("held")
-    if not columns:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    seen = rows.select("index", F.lit(1).alias("new")).unionByName(held.select("index", F.lit(0).alias("new")))
+    several = materialize(seen.where("index is not null").groupBy("index").agg(F.sum("new").alias("new"), F.count(F.lit(1)).alias("all"))
+                          .where("new > 0 and all > 1").select("index"))
+    if several.count() <= MAX_BROADCAST_INDEXES:
+        several = F.broadcast(several)
+        once = rows.where("index is not null").join(several, "index", "left_anti")
+        copies = rows.join(several.withColumn("several", F.lit(True)), "index", "left").where("several or index is null").drop("several")
+    else:
+        once, copies = None, rows
+    held = held.join(several, "index", "left_semi").groupBy("index").agg(F.min(order).alias("held"))
+    chosen = first_copies(copies).join(held, "index", "left").where(F.col("held").isNull() | (order < F.col("held")))
+    kept = materialize(chosen.withColumn("replaces", F.col("held").isNotNull()).drop("held"))
+    if once is not None:
+        kept = once.withColumn("replaces", F.lit(False)).unionByName(kept)
+    kept = kept.withColumn("block", block_of(F.col("index"), cfg))
     # A live batch lies in one or two blocks, so each is written by several tasks.
-    spread = rows.select("block", "index", "ingested_at", *columns, "replaces").repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK)))
+    spread = kept.select("block", "index", "ingested_at", *columns, "replaces").repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK)))
     write_batch(spread, table, batch_id, ["block"])
-    return rows
+    return kept
 
 
 def without_replaced(rows: DataFrame, kept: DataFrame) -> DataFrame:
@@ -97,9 +104,11 @@ def without_replaced(rows: DataFrame, kept: DataFrame) -> DataFrame:
 def clean_ledger_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: ChainConfig = DEFAULT) -> None:
     """Quarantine and keep the rows of one micro-batch of the raw log."""
     ts = F.col("timestamp")
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
     bad = batch.where(~valid_time(ts, cfg.now, cfg.genesis_time) | ts.isNull())
     write_batch(bad.withColumn("reason", time_reason(ts, cfg.now, cfg.genesis_time)), os.path.join(out_dir, "quarantine"), batch_id)
     keep_copies(batch, batch_id, os.path.join(out_dir, "ledger"), cfg, PAYLOAD)
+    batch.unpersist()
 
 
 def start_clean_ledger(stream: DataFrame, out_dir: str, checkpoint: str, now: int | None = None,

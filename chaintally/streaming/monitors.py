@@ -40,7 +40,7 @@ def inflows_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, exchange
     kept = keep_copies(batch, batch_id, os.path.join(out_dir, "kept"), cfg)
     large = kept.where(inflow_filter(0, min_coins, cfg))
     write_batch(exchange_inflows(large, accounts_of(large, accounts), exchanges, 0, min_coins, cfg), os.path.join(out_dir, "alerts"), batch_id)
-    kept.unpersist()
+    batch.unpersist()
 
 
 def start_exchange_inflows(stream: DataFrame, accounts: DataFrame | Callable[[], DataFrame], exchanges: DataFrame,
@@ -82,7 +82,7 @@ def watchlist_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, seeds:
     # The tracked set changes only with new close-outs, or when one is replaced.
     changed = not edges.isEmpty() or not rows.where("replaces").isEmpty()
     transfers.unpersist()
-    rows.unpersist()
+    batch.unpersist()
     if changed or not table_exists(spark, os.path.join(out_dir, "tracked")):
         all_edges = _current(spark, out_dir, "edges").select("sender", "close", "index")
         tracked = propagate_tracked(all_edges.dropDuplicates(), seeds)

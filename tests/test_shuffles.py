@@ -11,6 +11,7 @@ from chaintally import schemas
 from chaintally.operators import legs as L
 from chaintally.operators import state as S
 from chaintally.plans import joins
+from chaintally.streaming import ledger as SL
 
 START = 1_565_000_000
 
@@ -76,3 +77,31 @@ def test_newest_version_follows_the_hour_before_the_index(spark, accounts):
     hours = spark.createDataFrame([(h,) for h in range(START - START % 3600, START + 20_000, 3600)], "timestamp long")
     legs = S.hourly_leg_versions(rows, accounts, hours, only_newest=True)
     assert {(r.address, r["index"]) for r in legs.collect()} == {("A", 6), ("C", 6)}
+
+
+@pytest.fixture
+def two_batches(spark, tmp_path):
+    """The kept copies of a second batch that repeats rows of the first and of its own; all are made up for the test."""
+    def batch(*rows):
+        fields = schemas.LEDGER_TXNS.fieldNames()
+        return spark.createDataFrame([tuple({**dict(zip(fields, _row(index, 1, 2))), "txid": txid, "ingested_at": dt.datetime(2019, 8, day)}.values())
+                                      for index, txid, day in rows], schemas.LEDGER_TXNS)
+
+    def kept(columns=()):
+        table = str(tmp_path / f"kept{len(columns)}")
+        SL.keep_copies(batch((1, "late", 8), (2, "first", 7)), 0, table, columns=columns)
+        return SL.keep_copies(batch((1, "early", 6), (2, "again", 9), (3, "second", 9), (3, "first", 8), (3, "first", 8), (4, "only", 9)), 1, table, columns=columns)
+
+    return kept
+
+
+@pytest.mark.parametrize("most", [1_000_000, 0])
+@pytest.mark.parametrize("columns", [(), SL.PAYLOAD])
+def test_streams_keep_the_copy_ingested_first(two_batches, monkeypatch, most, columns):
+    monkeypatch.setattr(SL, "MAX_BROADCAST_INDEXES", most)
+    rows = [(r["index"], r.txid, r.replaces) for r in two_batches(columns).collect()]
+    assert sorted(rows) == [(1, "early", True), (3, "first", False), (4, "only", False)]
+
+
+def test_streams_do_not_shuffle_rows_to_find_copies(two_batches, nothing_fits):
+    assert "Exchange hashpartitioning" not in _plan(two_batches())
