@@ -27,7 +27,7 @@ from chaintally.operators import state as S
 from chaintally.operators.activity import closing_times, late_asset_metrics
 from chaintally.plans.context import LedgerContext
 from chaintally.plans.hourly_job import OUTPUTS, read_output, read_state, run_hourly_job, write_state
-from chaintally.plans.joins import grid_side
+from chaintally.plans.joins import grid_side, with_key_in
 from chaintally.plans.sinks import materialize, table_exists
 from chaintally.schemas import LEDGER_COLUMNS
 from chaintally.sources.ledger import clean_ledger, clean_where
@@ -97,14 +97,17 @@ def add_late_rows(spark: SparkSession, base_dir: str, out_dir: str, repaired_dir
     system = F.col("address").isin(cfg.rewards_pool, cfg.fee_sink)
     before = read_output(spark, out_dir, "balance_history")
     legs = S.hourly_leg_versions(late, ctx.accounts, processed, cfg).where(~system)
-    versions = S.balance_history(legs, ctx.tables.genesis_balances.limit(0), ctx.system.limit(0), processed, cfg)
-    versions = versions.join(before.select("address", "hour", F.col("index").alias("had")), ["address", "hour"], "left")
+    versions = materialize(S.balance_history(legs, ctx.tables.genesis_balances.limit(0), ctx.system.limit(0), processed, cfg))
+    same_hour, others = with_key_in(before, versions, "address", "hour")
+    same_hour = materialize(same_hour)
+    versions = versions.join(same_hour.select("address", "hour", F.col("index").alias("had")), ["address", "hour"], "left")
     versions = materialize(versions.where(F.col("had").isNull() | (F.col("index") > F.col("had"))).drop("had").unionByName(_system_history(ctx, processed)))
-    kept = before.where(~system).join(versions.select("address", "hour"), ["address", "hour"], "left_anti")
+    kept = others.unionByName(same_hour.join(versions.select("address", "hour"), ["address", "hour"], "left_anti")).where(~system)
     history = write("balance_history", kept.unionByName(versions))
 
-    moved = versions.select("address").distinct()
-    was, now_is = (D.hourly_state_sums(rows.join(moved, "address", "left_semi"), ctx.tables.exceptional_list, processed, cfg) for rows in (before, history))
+    # An address that did not move is the same before and after, so it does no harm among the moved ones.
+    (moved_before, _), (moved_after, _) = (with_key_in(rows, versions, "address") for rows in (before, history))
+    was, now_is = (D.hourly_state_sums(rows, ctx.tables.exceptional_list, processed, cfg) for rows in (moved_before, moved_after))
     totals = read_output(spark, out_dir, "state_totals")
     terms = [c for c in totals.columns if c != "timestamp"]
     changed = now_is.select(t, *(F.col(c).alias(f"new_{c}") for c in terms)).join(was.select(t, *(F.col(c).alias(f"old_{c}") for c in terms)), "timestamp")
@@ -113,8 +116,8 @@ def add_late_rows(spark: SparkSession, base_dir: str, out_dir: str, repaired_dir
 
     volume = A.trailing_volume(A.native_volume(spark.read.parquet(os.path.join(repaired_dir, "asset_metrics")), processed, cfg), cfg=cfg)
     write("economics", E.economics(totals, processed, volume, cfg))
-    state = read_state(spark, out_dir, last).join(moved, "address", "left_anti")
-    write_state(repaired_dir, state.unionByName(S.state_at(history.join(moved, "address", "left_semi"))), last, cfg)
+    _, state = with_key_in(read_state(spark, out_dir, last), versions, "address")
+    write_state(repaired_dir, state.unionByName(S.state_at(moved_after)), last, cfg)
     write("balance_metrics", D.balance_metrics(totals, cfg))
     return count
 

@@ -105,3 +105,14 @@ def test_streams_keep_the_copy_ingested_first(two_batches, monkeypatch, most, co
 
 def test_streams_do_not_shuffle_rows_to_find_copies(two_batches, nothing_fits):
     assert "Exchange hashpartitioning" not in _plan(two_batches())
+
+
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_rows_are_parted_by_key_where_they_are(spark, monkeypatch, nothing_fits, most):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most)
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1), ("B", None)], "address string, hour long")
+    met, others = joins.with_key_in(rows, rows.where("hour = 1 and address = 'A' or hour is null"), "address", "hour")
+    if most:
+        assert "Exchange hashpartitioning" not in _plan(met) + _plan(others)
+    assert {tuple(r) for r in met.collect()} == {("A", 1), ("B", None)}
+    assert {tuple(r) for r in others.collect()} == {("A", 2), ("B", 1)}
