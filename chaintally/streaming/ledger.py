@@ -29,7 +29,6 @@ from chaintally.schemas import LEDGER_COLUMNS, LEDGER_TXNS
 from chaintally.sources.ledger import first_copies, time_reason, valid_time
 from chaintally.streaming.common import start, write_batch
 
-WRITERS_PER_BLOCK = 4
 #: Replaced indexes are broadcast to the readers of a ledger up to this number.
 MAX_BROADCAST_INDEXES = 1_000_000
 #: The batch that compacted rows belong to, before all others.
@@ -85,9 +84,8 @@ def keep_copies(batch: DataFrame, batch_id: int, table: str, cfg: ChainConfig =
     if once is not None:
         kept = once.withColumn("replaces", F.lit(False)).unionByName(kept)
     kept = kept.withColumn("block", block_of(F.col("index"), cfg))
-    # A live batch lies in one or two blocks, so each is written by several tasks.
-    spread = kept.select("block", "index", "ingested_at", *columns, "replaces").repartition("block", F.pmod(F.xxhash64("index"), F.lit(WRITERS_PER_BLOCK)))
-    write_batch(spread, table, batch_id, ["block"])
+    # Not shuffled: a task writes a file for each block that its rows lie in, and a live batch lies in one or two.
+    write_batch(kept.select("block", "index", "ingested_at", *columns, "replaces"), table, batch_id, ["block"])
     return kept
 
 

@@ -116,3 +116,10 @@ def test_rows_are_parted_by_key_where_they_are(spark, monkeypatch, nothing_fits,
         assert "Exchange hashpartitioning" not in _plan(met) + _plan(others)
     assert {tuple(r) for r in met.collect()} == {("A", 1), ("B", None)}
     assert {tuple(r) for r in others.collect()} == {("A", 2), ("B", 1)}
+
+
+def test_streams_do_not_shuffle_rows_to_write_them(two_batches, monkeypatch, nothing_fits):
+    plans, write = [], SL.write_batch
+    monkeypatch.setattr(SL, "write_batch", lambda df, *args: (plans.append(_plan(df)), write(df, *args)))
+    two_batches(SL.PAYLOAD)
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
